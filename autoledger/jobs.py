@@ -12,7 +12,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from autoledger.plans import curate, quality, reports
+from autoledger.operators.merge import TableStore
+from autoledger.plans import curate, erp, inventory, quality, reports
 from autoledger.sources import sinks
 from autoledger.sources.tables import Tables
 
@@ -263,3 +264,66 @@ def sales_document_flattening(spark: SparkSession, base: str) -> DataFrame:
         raise RuntimeError(f"technical columns missing from the written table: {missing}")
     log.info("sales_documents rows written: %d", table.count())
     return table
+
+
+# --------------------------------------------------------------------------- ERP
+
+def customer_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return erp.customer_revenue_by_country(t.erp_doc_items, t.erp_doc_headers, t.erp_customers)
+
+
+def material_sales_ranking(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return erp.material_sales_ranking(t.erp_doc_items, t.erp_doc_headers, t.erp_materials, k=10)
+
+
+def order_to_delivery_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    return erp.order_to_delivery_lead_time(_t(spark, base).erp_doc_headers, late_after_days=30)
+
+
+def customer_name_standardization(spark: SparkSession, base: str) -> DataFrame:
+    return erp.customer_name_standardization(_t(spark, base).erp_customers)
+
+
+def header_item_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return erp.header_item_reconciliation(t.erp_doc_headers, t.erp_doc_items)
+
+
+def _new_store(spark: SparkSession, layer: str, name: str) -> TableStore:
+    db = sinks.layer_db(layer)
+    return TableStore(spark, f"{sinks.storage_root(spark)}/{db}.db/{name}/store-{sinks.run_id()}")
+
+
+def customer_history_scd2(spark: SparkSession, base: str) -> DataFrame:
+    store = _new_store(spark, "silver", "customer_history")
+    return erp.merge_customer_history(store, _t(spark, base).erp_customers)
+
+
+def erp_documents_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    store = _new_store(spark, "silver", "erp_documents")
+    return erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers, t.erp_customers,
+                                         t.erp_materials)
+
+
+def erp_items_from_headers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    n_materials = t.erp_materials.select("matnr").distinct().count()
+    return erp.items_from_headers(t.erp_doc_headers, material_count=max(1, n_materials), seed=70)
+
+
+# --------------------------------------------------------------------------- inventory
+
+def inventory_reorder_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.inventory_reorder_alerts(_t(spark, base).parts_stock)
+
+
+def inventory_value_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.inventory_value_by_category(_t(spark, base).parts_stock)
+
+
+def obsolete_stock_exposure(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inventory.obsolete_stock_exposure(t.parts_stock, t.dealerships)
