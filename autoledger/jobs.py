@@ -11,9 +11,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from autoledger.operators.merge import TableStore
-from autoledger.plans import curate, erp, inventory, quality, reports
+from autoledger.plans import curate, erp, generate, inventory, quality, reports
 from autoledger.sources import sinks
 from autoledger.sources.tables import Tables
 
@@ -327,3 +328,51 @@ def inventory_value_by_category(spark: SparkSession, base: str) -> DataFrame:
 def obsolete_stock_exposure(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return inventory.obsolete_stock_exposure(t.parts_stock, t.dealerships)
+
+
+# --------------------------------------------------------------------------- generation and defects
+
+def dealer_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    return generate.inject_dealer_defects(_t(spark, base).dealerships)
+
+
+def sales_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    return generate.inject_sales_defects(_t(spark, base).vehicle_sales, seed=19)
+
+
+def service_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    return generate.inject_service_defects(_t(spark, base).service_orders, seed=27)
+
+
+def inventory_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    return generate.inject_stock_contradiction(_t(spark, base).parts_stock, seed=38)
+
+
+def seeded_table_generation(spark: SparkSession, base: str) -> DataFrame:
+    """Generate a network as large as the tables under ``base``, publish and describe it.
+
+    Returns one row per generated table with its layer, name and written row count.
+    """
+    t = _t(spark, base)
+    counts = {
+        "dealers": t.dealerships.select("dealer_id").distinct(),
+        "vehicle_sales": t.vehicle_sales,
+        "service_orders": t.service_orders,
+        "parts_stock": t.parts_stock,
+        "customers": t.erp_customers.select("mandt", "kunnr").distinct(),
+        "materials": t.erp_materials,
+        "headers": t.erp_doc_headers.select("mandt", "vbeln").distinct(),
+    }
+    sizes = {k: df.count() for k, df in counts.items()}
+    tables = generate.generate_network(spark, sizes, seed=42)
+    sinks.ensure_layers(spark)
+    rows = []
+    for name, df in tables.items():
+        layer, comment = generate.GENERATED_TABLES[name]
+        written = sinks.publish_table(df, layer, f"generated_{name}", comment)
+        rows.append(written.agg(F.lit(layer).alias("layer"), F.lit(f"generated_{name}").alias("table_name"),
+                                F.count(F.lit(1)).alias("row_count")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
