@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autoledger.operators.merge import TableStore
-from autoledger.plans import curate, erp, generate, inventory, quality, reports
+from autoledger.plans import curate, erp, generate, inventory, ml, quality, reports
 from autoledger.sources import sinks
 from autoledger.sources.tables import Tables
 
@@ -376,3 +376,49 @@ def seeded_table_generation(spark: SparkSession, base: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+# --------------------------------------------------------------------------- features and models
+
+def service_demand_features(spark: SparkSession, base: str) -> DataFrame:
+    return ml.demand_features(_t(spark, base).service_orders, lag=7, window=7)
+
+
+def one_hot_service_types(spark: SparkSession, base: str) -> DataFrame:
+    return ml.one_hot_service_types(_t(spark, base).service_orders)
+
+
+def seeded_train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    return ml.train_test_split(_t(spark, base).service_orders, seed=42, test_fraction=0.2)
+
+
+def regression_metrics_baseline(spark: SparkSession, base: str) -> DataFrame:
+    return ml.regression_metrics_baseline(_t(spark, base).service_orders)
+
+
+def service_total_regression(spark: SparkSession, base: str) -> DataFrame:
+    return ml.service_total_regression(_t(spark, base).service_orders, trees=80, depth=10, seed=42)
+
+
+def service_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return ml.service_model_comparison(_t(spark, base).service_orders)
+
+
+def batch_scoring_publication(spark: SparkSession, base: str) -> DataFrame:
+    scored, r2 = ml.batch_score(_t(spark, base).service_orders, model_version="service-total-rf-v1")
+    log.info("held-out r2 of the published model: %s", r2)
+    return sinks.publish_table(scored, "gold", "service_total_predictions",
+                               "Predicted service order totals with model version and scoring time")
+
+
+def feature_drift_psi(spark: SparkSession, base: str) -> DataFrame:
+    return ml.feature_drift_psi(_t(spark, base).service_orders)
+
+
+def service_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return ml.service_demand_forecast(_t(spark, base).service_orders)
+
+
+def dealer_segmentation(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ml.dealer_segmentation(t.vehicle_sales, t.service_orders, t.dealerships, k=4, seed=42)
