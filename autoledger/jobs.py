@@ -13,10 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autoledger.operators import merge, relational
 from autoledger.operators.merge import TableStore
 from autoledger.plans import curate, erp, generate, inventory, ml, quality, reports
-from autoledger.sources import sinks
-from autoledger.sources.tables import Tables
+from autoledger.sources import sinks, streams
+from autoledger.sources.tables import Tables, table_path
+from autoledger.streaming import jobs as streaming
 
 log = logging.getLogger("autoledger.jobs")
 
@@ -422,3 +424,93 @@ def service_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
 def dealer_segmentation(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ml.dealer_segmentation(t.vehicle_sales, t.service_orders, t.dealerships, k=4, seed=42)
+
+
+# --------------------------------------------------------------------------- upserts and current state
+
+def sales_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    store = _new_store(spark, "silver", "sales_current")
+    return merge.upsert_latest(store, "sales_current", _t(spark, base).vehicle_sales, "sale_id", "recorded_at",
+                               batch_id="vehicle_sales")
+
+
+def service_order_current_state(spark: SparkSession, base: str) -> DataFrame:
+    store = _new_store(spark, "silver", "service_orders_current")
+    return merge.upsert_latest(store, "service_orders_current", _t(spark, base).service_orders,
+                               "service_order_id", "updated_at", batch_id="service_orders")
+
+
+def sales_dedup_by_key(spark: SparkSession, base: str) -> DataFrame:
+    return relational.earliest_by(_t(spark, base).vehicle_sales, "sale_id", "recorded_at")
+
+
+# --------------------------------------------------------------------------- catalog and export
+
+def report_export(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    report = reports.revenue_by_country(t.vehicle_sales, t.dealerships)
+    target = f"{sinks.storage_root(spark)}/exports/revenue_by_country"
+    return sinks.export_report(report, target, fmt="csv")
+
+
+def layer_catalog_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Create the layers, register the source tables in the raw layer with descriptions, list them."""
+    t = _t(spark, base)
+    sinks.ensure_layers(spark)
+    raw = sinks.layer_db("raw")
+    counts = []
+    for name in TABLE_DESCRIPTIONS:
+        table = sinks.register_table(spark, f"{raw}.{name}", table_path(base, name), "parquet",
+                                     TABLE_DESCRIPTIONS[name])
+        counts.append(table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    sized = counts[0]
+    for c in counts[1:]:
+        sized = sized.unionByName(c)
+    listing = sinks.list_layer_tables(spark)
+    return listing.join(sized, "table_name", "left").select(
+        "layer", "database", "table_name", "table_type", "description", "row_count").orderBy("layer", "table_name")
+
+
+# Descriptions attached to the source tables when they are registered in the raw layer.
+TABLE_DESCRIPTIONS = {
+    "dealerships": "Dealer dimension: one row per dealer with location, type and brand",
+    "vehicle_sales": "Vehicle sales as captured, with corrections and re-sent rows",
+    "service_orders": "Aftersales service orders, one row per order version",
+    "parts_stock": "Parts stock snapshots per dealer and part",
+    "erp_customers": "ERP customer master extracts",
+    "erp_materials": "ERP material master",
+    "erp_doc_headers": "ERP sales-document header extracts",
+    "erp_doc_items": "ERP sales-document item extracts",
+}
+
+
+# --------------------------------------------------------------------------- streaming
+
+def _stream_state(spark: SparkSession, name: str) -> tuple[TableStore, str, str]:
+    run = sinks.run_id()
+    root = f"{sinks.state_root(spark)}/streaming/{name}/{run}"
+    return TableStore(spark, f"{root}/store"), f"{root}/checkpoint", root
+
+
+def streaming_dealer_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    store, checkpoint, root = _stream_state(spark, "dealer_daily_revenue")
+    stream = streams.stream_table(spark, base, "vehicle_sales")
+    return streaming.run_dealer_daily_revenue(stream, store, checkpoint, f"{root}/finalized")
+
+
+def streaming_sales_dedup(spark: SparkSession, base: str) -> DataFrame:
+    store, checkpoint, _ = _stream_state(spark, "sales_dedup")
+    return streaming.run_sales_dedup(streams.stream_table(spark, base, "vehicle_sales"), store, checkpoint)
+
+
+def streaming_csi_alerts(spark: SparkSession, base: str) -> DataFrame:
+    store, checkpoint, _ = _stream_state(spark, "csi_alerts")
+    return streaming.run_csi_alerts(streams.stream_table(spark, base, "service_orders"), store, checkpoint)
+
+
+def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    store, checkpoint, root = _stream_state(spark, "daily_kpis")
+    service_store = TableStore(spark, f"{root}/service_store")
+    return streaming.run_daily_kpis(
+        streams.stream_table(spark, base, "vehicle_sales"), streams.stream_table(spark, base, "service_orders"),
+        _t(spark, base).dealerships, store, service_store, checkpoint)

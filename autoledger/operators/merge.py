@@ -113,3 +113,19 @@ def upsert_latest(store: TableStore, name: str, batch: DataFrame, key: str | Seq
         meta[f"{name}.batches"] = sorted(applied | {batch_id})
     store.commit({name: merged}, meta)
     return store.read(name)
+
+
+LATEST_SALES_SQL = """
+SELECT * FROM vehicle_sales
+QUALIFY ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY recorded_at DESC) = 1
+"""
+
+LATEST_SERVICE_ORDERS_SQL = """
+SELECT * FROM service_orders
+QUALIFY ROW_NUMBER() OVER (PARTITION BY service_order_id ORDER BY updated_at DESC) = 1
+"""
+
+FIRST_CAPTURED_SALES_SQL = """
+SELECT * FROM vehicle_sales
+QUALIFY ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY recorded_at ASC) = 1
+"""

@@ -761,3 +761,12 @@ def vehicle_service_lifetime(sales: DataFrame, service: DataFrame) -> DataFrame:
         service_total.alias("service_total_usd"),
         (F.col("sale_price_usd") + service_total).alias("lifetime_value_usd"),
     )
+
+
+REPORT_EXPORT_SQL = """
+WITH v AS (SELECT * FROM vehicle_sales WHERE dealer_id <> 99999 AND sale_price_usd > 0),
+d AS (SELECT DISTINCT dealer_id, country FROM dealerships)
+SELECT d.country, CAST(SUM(v.units) AS BIGINT) AS units, SUM(v.sale_price_usd) AS revenue_usd
+FROM v JOIN d ON v.dealer_id = d.dealer_id
+GROUP BY d.country
+"""
