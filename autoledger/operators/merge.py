@@ -34,7 +34,10 @@ _COMMIT_SCHEMA = T.StructType([
 
 
 class TableStore:
-    """A folder of versioned tables sharing one commit log."""
+    """A folder of versioned tables sharing one commit log.
+
+    A store has a single writer at a time: concurrent loads must use separate stores.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -61,6 +61,11 @@ def on_time(sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFra
     return sales.where(F.col("recorded_at") <= _day_start_utc("sale_date", 1 + late_after_days))
 
 
+def late_store(store: TableStore) -> TableStore:
+    """The store holding the late-row counts that belong to the dealer daily revenue ``store``."""
+    return TableStore(store.spark, f"{store.root}/late")
+
+
 def dealer_daily_revenue_queries(sales_stream: DataFrame, store: TableStore, checkpoint: str,
                                  finalized_path: str, late_after_days: int = LATE_AFTER_DAYS,
                                  trigger: dict | None = None) -> list[StreamingQuery]:
@@ -69,7 +74,10 @@ def dealer_daily_revenue_queries(sales_stream: DataFrame, store: TableStore, che
     * ``current``: running totals per (dealer, day), upserted into ``store`` each batch;
     * ``finalized``: the same totals appended once a day can no longer change, i.e. when
       the watermark (latest sale day seen minus the lateness allowance) has passed it;
-    * ``late``: rows captured too late, counted per sale day, upserted into ``store``.
+    * ``late``: rows captured too late, counted per sale day, upserted into the store
+      ``late_store(store)``.
+
+    Every query writes its own store, as a store has exactly one writer.
     """
     trigger = trigger or {"availableNow": True}
     valid = sales_stream.where(valid_sale()).withColumn("_day", _day_start_utc("sale_date"))
@@ -93,7 +101,7 @@ def dealer_daily_revenue_queries(sales_stream: DataFrame, store: TableStore, che
     late = (
         late_rows.groupBy("sale_date").agg(F.count(F.lit(1)).alias("late_rows"))
         .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(store, "late_rows", ["sale_date"], "late"))
+        .foreachBatch(_batch_writer(late_store(store), "late_rows", ["sale_date"], "late"))
         .option("checkpointLocation", f"{checkpoint}/late").trigger(**trigger).start()
     )
     return [current, finalized, late]
