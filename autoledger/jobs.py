@@ -184,7 +184,9 @@ def data_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     sources = {name: (lambda n=name: t.read(n))
                for name in ("vehicle_sales", "service_orders", "dealerships", "parts_stock")}
-    card = quality.data_quality_scorecard(spark, sources)
+    sinks.state_root(spark)
+    # The scorecard is computed once into the checkpoint folder; the summary reads that copy.
+    card = quality.data_quality_scorecard(spark, sources).checkpoint(eager=True)
     log.info("scorecard summary: %s", quality.scorecard_summary(card).first())
     return card
 

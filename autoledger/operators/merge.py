@@ -42,13 +42,25 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: dict[str, Any] | None = None
+        self._loaded = False
 
     @property
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
     def latest_commit(self) -> dict[str, Any] | None:
-        """The newest commit record, or None before the first commit."""
+        """The newest commit record, or None before the first commit.
+
+        The log is read once per store object; later commits through this object update
+        the cached record (a store has a single writer).
+        """
+        if not self._loaded:
+            self._latest = self._read_latest()
+            self._loaded = True
+        return self._latest
+
+    def _read_latest(self) -> dict[str, Any] | None:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(self._commits)
             row = log.orderBy(F.col("seq").desc()).limit(1).collect()
@@ -90,6 +102,8 @@ class TableStore:
             _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits}/c-{seq:012d}-{rid}")
+        self._latest = {"seq": seq, "tables": versions, "meta": json.loads(json.dumps(dict(meta), default=str))}
+        self._loaded = True
         return versions
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autoledger.functions.exprs import hash_key, known_dealer, margin_pct, month_start, pct, round_half_up, valid_sale
@@ -91,22 +91,23 @@ def daily_kpis(sales: DataFrame, service: DataFrame, dealers: DataFrame, null_sa
         F.coalesce("v.parts_revenue_usd", F.lit(0.0)).alias("parts_revenue_usd"),
         F.col("v.csi_avg").alias("csi_avg"),
     )
-    # Previous-year revenue by key: unique per (date, country, region) for non-NULL
-    # regions, and for NULL regions too when they are matched null-safe.
-    prev_src = merged if null_safe else merged.where(F.col("region").isNotNull())
-    prev = prev_src.select(
-        F.col("kpi_date").alias("_d"), F.col("country").alias("_c"),
-        F.col("region").alias("_r"), F.col("vehicle_revenue_usd").alias("_prev"),
-    )
-    cur = merged.withColumn("_year_ago", F.add_months("kpi_date", -12)).alias("cur")
-    region_eq = cur["region"].eqNullSafe(prev["_r"]) if null_safe else cur["region"] == prev["_r"]
-    joined = cur.join(
-        prev, (cur["_year_ago"] == prev["_d"]) & (cur["country"] == prev["_c"]) & region_eq, "left"
-    )
-    return joined.select(
-        *[F.col(f"cur.{c}") for c in merged.columns],
-        pct(F.col("vehicle_revenue_usd") - F.col("_prev"), F.col("_prev")).alias("yoy_growth_pct"),
-    )
+    return merged.withColumn("yoy_growth_pct", _year_over_year(null_safe))
+
+
+def _year_over_year(null_safe: bool) -> Column:
+    """Growth over the same country and region one calendar year earlier, as a window.
+
+    The date is keyed as yyyymmdd, so "one year earlier" is a range frame of exactly
+    -10000; 29 February looks back to 28 February (-10001), as calendar arithmetic does.
+    The window runs over the KPI rows, not the facts, and needs no self-join.
+    """
+    key = F.year("kpi_date") * 10000 + F.month("kpi_date") * 100 + F.dayofmonth("kpi_date")
+    w = Window.partitionBy("country", "region").orderBy(key)
+    prev = F.when((F.month("kpi_date") == 2) & (F.dayofmonth("kpi_date") == 29),
+                  F.sum("vehicle_revenue_usd").over(w.rangeBetween(-10001, -10001))) \
+        .otherwise(F.sum("vehicle_revenue_usd").over(w.rangeBetween(-10000, -10000)))
+    growth = pct(F.col("vehicle_revenue_usd") - prev, prev)
+    return growth if null_safe else F.when(F.col("region").isNotNull(), growth)
 
 
 DAILY_KPI_ROLLUP_SQL = """

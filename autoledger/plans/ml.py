@@ -188,12 +188,27 @@ def total_feature_names(levels: Sequence[str]) -> list[str]:
     return [f"type_{i}" for i in range(len(levels) - 1)] + ["labor_hours", "parts_cost_usd", "dealer_num", "dow"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per task slot, so training uses every core.
+
+    Small inputs (one file, one partition) would otherwise train on a single core; large
+    inputs already have more partitions than slots and are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int, depth: int, seed: int,
-               max_bins: int = 64) -> PipelineModel:
-    """Random-forest regression on ``features``; every feature is tried at every split."""
+               max_bins: int = 32) -> PipelineModel:
+    """Random-forest regression on ``features``; every feature is tried at every split.
+
+    Node ids are cached between levels and each pass may split up to 1 GiB of node
+    statistics, which cuts the number of passes over the data for deep trees.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
-                                   seed=seed, featureSubsetStrategy="all", maxBins=max_bins)
+                                   seed=seed, featureSubsetStrategy="all", maxBins=max_bins,
+                                   maxMemoryInMB=1024, cacheNodeIds=True)
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 
@@ -203,7 +218,7 @@ def prepared_total_rows(service: DataFrame, split_seed: int, test_fraction: floa
     levels = category_levels(clean, "service_type")
     rows = total_features(clean, levels).withColumn("split", split_column(clean, split_seed, test_fraction,
                                                                           cols=clean.columns))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     return rows, total_feature_names(levels)
 
 
@@ -232,7 +247,7 @@ def service_model_comparison(service: DataFrame, variants: Sequence[tuple[str, i
                              split_seed: int = 1, seed: int = 1, threshold: float = 0.7) -> DataFrame:
     """Fit each forest variant on hours and parts cost over one shared split; report R2."""
     clean = clean_orders(service)
-    rows = clean.withColumn("split", split_column(clean, split_seed, 0.2, cols=clean.columns)).persist(
+    rows = spread(clean.withColumn("split", split_column(clean, split_seed, 0.2, cols=clean.columns))).persist(
         StorageLevel.MEMORY_AND_DISK)
     features = ["labor_hours", "parts_cost_usd"]
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")

@@ -392,36 +392,55 @@ def _render(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _distinct_text(c: Column, dtype: T.DataType) -> Column:
+    """A text form of a value that is equal exactly when the values are equal."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return (c + F.lit(0.0)).cast("string")
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    if isinstance(dtype, T.BinaryType):
+        return F.base64(c)
+    return c.cast("string")
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, row count, nulls, exact distinct count, minimum and maximum.
 
-    All columns are profiled in one aggregation pass; min and max use each column's own
-    ordering and are rendered as text afterwards.
+    Nulls, minimum and maximum of all columns come from one aggregation pass; min and max
+    use each column's own ordering and are rendered as text afterwards. Distinct counts
+    come from a second pass over (column, value) pairs, de-duplicated on the map side
+    before the shuffle, instead of one distinct aggregate per column.
     """
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
     wide = df.agg(*aggs)
     rows = [
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.typeName() if not isinstance(f.dataType, T.DecimalType) else f.dataType.simpleString())
             .alias("data_type"),
             F.col("_rows").alias("row_count"),
             F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
             _render(F.col(f"lo{i}"), f.dataType).alias("min_value"),
             _render(F.col(f"hi{i}"), f.dataType).alias("max_value"),
         )
-        for i, f in enumerate(df.schema.fields)
+        for i, f in enumerate(fields)
     ]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    stats = wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), _distinct_text(F.col(f"`{f.name}`"), f.dataType).alias("v"))
+        for i, f in enumerate(fields)
+    ])).alias("x")).select("x._i", "x.v").where(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return stats.join(distinct, "_i", "left").orderBy("_i").select(
+        "column_name", "data_type", "row_count", "null_count",
+        F.coalesce("distinct_count", F.lit(0).cast("bigint")).alias("distinct_count"),
+        "min_value", "max_value",
+    )
 
 
 # --------------------------------------------------------------------------- row counts

@@ -215,9 +215,12 @@ def test_clustered_copy_has_disjoint_file_ranges(spark):
 def test_report_export_round_trip(spark, scratch):
     t = Tables(spark, data("sf0.01"))
     report = reports.revenue_by_country(t.vehicle_sales, t.dealerships)
+    expected = sorted(map(tuple, report.collect()))
     for fmt in ("csv", "parquet"):
-        back = sinks.export_report(report, f"{scratch}/exports", fmt)
-        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
+        back = sorted(map(tuple, sinks.export_report(report, f"{scratch}/exports", fmt).collect()))
+        assert [(c, u) for c, u, _ in back] == [(c, u) for c, u, _ in expected]
+        # The report is recomputed for the export; sums of doubles may differ in the last bit.
+        assert all(math.isclose(a[2], b[2], rel_tol=1e-12) for a, b in zip(back, expected))
 
 
 def test_forest_models_reach_quality_gate(spark):
