@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autoledger.functions.exprs import hash_key, known_dealer, margin_pct, month_start, pct, round_half_up, valid_sale
-from autoledger.operators.relational import one_per_key
+from autoledger.operators.relational import lookup_join, one_per_key
 
 KPI_KEYS = ("kpi_date", "country", "region")
 
@@ -262,8 +262,8 @@ def flatten_sales_documents(items: DataFrame, headers: DataFrame, customers: Dat
     h = headers.select("mandt", "vbeln", "erdat", "auart", "kunnr", "vkorg")
     c = customers.select("mandt", "kunnr", "name1", "land1")
     m = materials.select("mandt", F.col("matnr").alias("material_id"), "maktx")
-    flat = i.join(h, ["mandt", "vbeln"]).join(c, ["mandt", "kunnr"], "left").join(
-        m, ["mandt", "material_id"], "left")
+    flat = lookup_join(lookup_join(i.join(h, ["mandt", "vbeln"]), c, ["mandt", "kunnr"], "left"),
+                       m, ["mandt", "material_id"], "left")
     return flat.select(
         F.col("vbeln").alias("document_id"),
         F.col("posnr").alias("position"),

@@ -71,7 +71,7 @@ def customer_revenue_by_country(items: DataFrame, headers: DataFrame, customers:
     )
     h = latest_headers(headers.select(*HEADER_KEY, "erdat", "kunnr", "extracted_at"))
     c = latest_customers(customers.select(*CUSTOMER_KEY, "land1", "extracted_at")).select(*CUSTOMER_KEY, "land1")
-    docs = per_doc.join(h, list(HEADER_KEY)).join(c, list(CUSTOMER_KEY), "left")
+    docs = lookup_join(per_doc.join(h, list(HEADER_KEY)), c, list(CUSTOMER_KEY), "left")
     return docs.groupBy(F.col("land1").alias("customer_country"), month_start("erdat").alias("month")).agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.sum("n_items").cast("bigint").alias("n_items"),
@@ -113,7 +113,7 @@ def material_sales_ranking(items: DataFrame, headers: DataFrame, materials: Data
     ).where(F.col("rank_in_org") <= k)
     desc = materials.where(F.col("mandt") == description_client).select(
         "matnr", F.col("maktx").alias("material_description")).dropDuplicates(["matnr"])
-    return ranked.join(desc, "matnr", "left").select(
+    return lookup_join(ranked, desc, "matnr", "left").select(
         "vkorg", F.col("rank_in_org").cast("int"), "matnr", "material_description", "net_value", "quantity"
     )
 
@@ -304,7 +304,7 @@ def flat_documents(items: DataFrame, headers: DataFrame, customers: DataFrame, m
     h = headers.select(*HEADER_KEY, "erdat", "auart", "kunnr", "vkorg", F.col("extracted_at").alias("_he"))
     c = customers.select(*CUSTOMER_KEY, "name1", "land1")
     m = materials.select(*MATERIAL_KEY, "maktx").dropDuplicates(list(MATERIAL_KEY))
-    j = i.join(h, list(HEADER_KEY)).join(c, list(CUSTOMER_KEY), "left")
+    j = lookup_join(i.join(h, list(HEADER_KEY)), c, list(CUSTOMER_KEY), "left")
     j = lookup_join(j, m, list(MATERIAL_KEY), "left")
     return j.select(
         "mandt", F.col("vbeln").alias("document_id"), F.col("posnr").alias("position"),

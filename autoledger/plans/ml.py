@@ -73,12 +73,20 @@ def demand_features(service: DataFrame, lag: int = 7, window: int = 7, include_c
 
 # --------------------------------------------------------------------------- one-hot
 
-def category_levels(df: DataFrame, col: str) -> list[str]:
+# Most categories a one-hot encoded column may have.
+MAX_LEVELS = 10_000
+
+
+def category_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list[str]:
     """Distinct non-NULL values of a low-cardinality column, by code point.
 
-    Only the distinct values reach the driver (the same as fitting a string indexer).
+    Only the distinct values reach the driver (as when fitting a string indexer), and at
+    most ``max_levels`` of them: a column with more is not categorical and is rejected.
     """
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+    levels = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_levels + 1).collect()
+    if len(levels) > max_levels:
+        raise ValueError(f"{col} has more than {max_levels} distinct values; not a categorical column")
+    return sorted(r[0] for r in levels)
 
 
 def one_hot(col: str, levels: Sequence[str], drop_first: bool = True) -> Column:

@@ -656,9 +656,13 @@ LEFT JOIN k ON d.dealer_id = k.dealer_id
 
 
 def stock_at_latest_snapshot(stock: DataFrame) -> DataFrame:
-    """Stock rows of each dealer's latest snapshot date."""
+    """Stock rows of each dealer's latest snapshot date.
+
+    The latest dates form one row per dealer; that small table is broadcast (after a size
+    check) into a semi join, so the stock itself is filtered in place without a shuffle.
+    """
     latest = stock.groupBy("dealer_id").agg(F.max("snapshot_date").alias("snapshot_date"))
-    return stock.join(latest, ["dealer_id", "snapshot_date"], "left_semi")
+    return lookup_join(stock, latest, ["dealer_id", "snapshot_date"], "left_semi")
 
 
 def dealer_scorecard(dealers: DataFrame, sales: DataFrame, service: DataFrame,

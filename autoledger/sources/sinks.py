@@ -83,8 +83,15 @@ def publish_table(df: DataFrame, layer: str, name: str, comment: str | None = No
 
 def register_table(spark: SparkSession, full_name: str, path: str, fmt: str = "parquet",
                    comment: str | None = None) -> DataFrame:
-    """Point the catalog entry ``full_name`` at the data in ``path`` (an external table)."""
-    spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    """Point the catalog entry ``full_name`` at the data in ``path`` (an external table).
+
+    An existing external entry is replaced (its files stay); an existing managed table is
+    never dropped, since that would delete data this run did not write.
+    """
+    if spark.catalog.tableExists(full_name):
+        if spark.catalog.getTable(full_name).tableType.upper() == "MANAGED":
+            raise ValueError(f"{full_name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {full_name}")
     spark.catalog.createTable(full_name, path=path, source=fmt, description=comment)
     if comment:
         comment_table(spark, full_name, comment)
