@@ -516,3 +516,15 @@ def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     return streaming.run_daily_kpis(
         streams.stream_table(spark, base, "vehicle_sales"), streams.stream_table(spark, base, "service_orders"),
         _t(spark, base).dealerships, store, service_store, checkpoint)
+
+
+# --------------------------------------------------------------------------- added checks and reports
+
+def kpi_layer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    kpis = curate.daily_kpis(t.vehicle_sales, t.service_orders, t.dealerships)
+    return quality.kpi_layer_reconciliation(kpis, t.vehicle_sales, t.dealerships)
+
+
+def open_service_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return reports.open_service_backlog(_t(spark, base).service_orders)

@@ -173,6 +173,13 @@ FROM k LEFT JOIN k p
 """
 
 
+def kpi_layer_reconciliation_sql() -> str:
+    """Reference SQL of the KPI layer reconciliation, over the default KPI rollup."""
+    from autoledger.plans.quality import kpi_layer_reconciliation_sql as build
+
+    return build(DAILY_KPI_ROLLUP_SQL)
+
+
 # --------------------------------------------------------------------------- dealer monthly
 
 DEALER_MONTHLY_DATA_PRODUCT_SQL = """

@@ -153,10 +153,21 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-def normalize_name(c: Column) -> Column:
-    """Trim, collapse inner white space to one space, compose to NFC and upper-case."""
+def jvm_nfc(c: Column) -> Column:
+    """Unicode NFC composition on the JVM, with the ICU library that Spark ships for collations."""
+    composed = F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c,
+                               F.lit(False))
+    return F.when(c.isNotNull(), composed)
+
+
+def normalize_name(c: Column, python_nfc: bool = False) -> Column:
+    """Trim, collapse inner white space to one space, compose to NFC and upper-case.
+
+    Composition runs on the JVM by default; ``python_nfc`` uses the Arrow-batched Python
+    function instead, for runtimes without the ICU library.
+    """
     collapsed = F.trim(F.regexp_replace(c, r"[\s\p{Z}]+", " "))
-    return F.upper(nfc(collapsed))
+    return F.upper(nfc(collapsed) if python_nfc else jvm_nfc(collapsed))
 
 
 CUSTOMER_NAME_STANDARDIZATION_SQL = """
@@ -170,7 +181,7 @@ FROM n
 """
 
 
-def customer_name_standardization(customers: DataFrame) -> DataFrame:
+def customer_name_standardization(customers: DataFrame, python_nfc: bool = False) -> DataFrame:
     """Normalized names of the latest customer rows, with the count of customers sharing one.
 
     Customers sharing (client, normalized name, country) are counted with a grouped
@@ -178,7 +189,7 @@ def customer_name_standardization(customers: DataFrame) -> DataFrame:
     than sorted whole in one window partition.
     """
     c = latest_customers(customers.select(*CUSTOMER_KEY, "name1", "land1", "extracted_at"))
-    n = c.select(*CUSTOMER_KEY, normalize_name(F.col("name1")).alias("name_norm"), "land1")
+    n = c.select(*CUSTOMER_KEY, normalize_name(F.col("name1"), python_nfc).alias("name_norm"), "land1")
     counts = n.groupBy("mandt", "name_norm", "land1").agg(F.count(F.lit(1)).alias("n_same")).select(
         F.col("mandt").alias("_m"), F.col("name_norm").alias("_n"), F.col("land1").alias("_l"), "n_same")
     joined = n.join(counts, (n["mandt"] == counts["_m"]) & n["name_norm"].eqNullSafe(counts["_n"])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from autoledger.operators.relational import anti_join_missing
+from autoledger.operators.relational import anti_join_missing, lookup_join
 
 # Cutoff from which movement of an obsolete part is a contradiction.
 OBSOLETE_MOVEMENT_SINCE = "2026-06-01"
@@ -537,3 +537,90 @@ def zero_coordinates_count(dealers: DataFrame) -> DataFrame:
     """Number of dealer rows at (0, 0)."""
     return dealers.agg(F.count_if((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)).alias("n"))
 
+
+
+# --------------------------------------------------------------------------- reconciliation
+
+
+def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str], measures: Sequence[str],
+              tolerance: float = 0.0, scale: int = 2) -> DataFrame:
+    """Compare two layers per key: missing keys on either side and differences of sums.
+
+    Both sides are aggregated to one row per key (NULL keys form groups and match each
+    other) before the full outer join, so the join sees reduced data. ``status`` is
+    ``missing_in_target``, ``missing_in_source``, ``match`` when every measure differs by
+    at most ``tolerance`` after rounding to ``scale`` places, else ``mismatch``.
+    """
+    keys = list(keys)
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"{tag}_rows"),
+            *[F.sum(m).alias(f"{tag}_{m}") for m in measures],
+        ).withColumn(f"_{tag}", F.lit(True))
+
+    s, t = side(source, "source").alias("s"), side(target, "target").alias("t")
+    cond = None
+    for k in keys:
+        c = s[k].eqNullSafe(t[k])
+        cond = c if cond is None else cond & c
+    j = s.join(t, cond, "full_outer")
+    diffs = {m: F.round(F.col(f"source_{m}") - F.col(f"target_{m}"), scale) for m in measures}
+    within = F.lit(True)
+    for d in diffs.values():
+        within = within & (F.abs(F.coalesce(d, F.lit(0.0))) <= F.lit(tolerance))
+    status = (F.when(F.col("_target").isNull(), F.lit("missing_in_target"))
+              .when(F.col("_source").isNull(), F.lit("missing_in_source"))
+              .when(within, F.lit("match")).otherwise(F.lit("mismatch")))
+    return j.select(
+        *[F.coalesce(s[k], t[k]).alias(k) for k in keys],
+        F.coalesce("source_rows", F.lit(0).cast("bigint")).alias("source_rows"),
+        F.coalesce("target_rows", F.lit(0).cast("bigint")).alias("target_rows"),
+        *[c for m in measures for c in (F.col(f"source_{m}"), F.col(f"target_{m}"), diffs[m].alias(f"diff_{m}"))],
+        status.alias("status"),
+    )
+
+
+def kpi_layer_reconciliation_sql(kpi_sql: str) -> str:
+    """Reference SQL of ``kpi_layer_reconciliation`` over the KPI table defined by ``kpi_sql``."""
+    return f"""
+WITH k AS ({kpi_sql}),
+d AS (SELECT DISTINCT dealer_id, country FROM dealerships),
+src AS (SELECT v.sale_date AS kpi_date, d.country, COUNT(*) AS source_rows,
+               SUM(v.sale_price_usd) AS source_revenue, CAST(SUM(v.units) AS DOUBLE) AS source_units
+        FROM vehicle_sales v JOIN d ON v.dealer_id = d.dealer_id WHERE v.dealer_id <> 99999 GROUP BY 1, 2),
+tgt AS (SELECT kpi_date, country, COUNT(*) AS target_rows, SUM(vehicle_revenue_usd) AS target_revenue,
+               CAST(SUM(units_sold) AS DOUBLE) AS target_units
+        FROM k GROUP BY 1, 2)
+SELECT COALESCE(s.kpi_date, t.kpi_date) AS kpi_date, COALESCE(s.country, t.country) AS country,
+       COALESCE(s.source_rows, 0) AS source_rows, COALESCE(t.target_rows, 0) AS target_rows,
+       s.source_revenue, t.target_revenue, ROUND(s.source_revenue - t.target_revenue, 2) AS diff_revenue,
+       s.source_units, t.target_units, ROUND(s.source_units - t.target_units, 2) AS diff_units,
+       CASE WHEN t.kpi_date IS NULL THEN 'missing_in_target' WHEN s.kpi_date IS NULL THEN 'missing_in_source'
+            WHEN ABS(COALESCE(ROUND(s.source_revenue - t.target_revenue, 2), 0)) <= 0.01
+             AND ABS(COALESCE(ROUND(s.source_units - t.target_units, 2), 0)) <= 0.01 THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM src s FULL OUTER JOIN tgt t ON s.kpi_date = t.kpi_date AND s.country = t.country
+"""
+
+
+def kpi_layer_reconciliation(kpis: DataFrame, sales: DataFrame, dealers: DataFrame,
+                             tolerance: float = 0.01) -> DataFrame:
+    """Reconcile the daily KPI table's vehicle revenue and units with the sales they came from.
+
+    Both sides are compared per (date, country): the source is vehicle sales of known
+    dealers, matched to one dealer row each; the target is the KPI table. Days with only
+    service activity appear in the KPI table with zero sales and therefore as
+    ``missing_in_source`` with zero revenue.
+    """
+    d = dealers.select("dealer_id", "country").dropDuplicates(["dealer_id"])
+    source = lookup_join(
+        sales.where(F.col("dealer_id") != 99999).select(
+            "dealer_id", F.col("sale_date").alias("kpi_date"), F.col("sale_price_usd").alias("revenue"),
+            F.col("units").cast("double").alias("units")),
+        d, "dealer_id")
+    target = kpis.select("kpi_date", "country", F.col("vehicle_revenue_usd").alias("revenue"),
+                         F.col("units_sold").cast("double").alias("units"))
+    out = reconcile(source, target, ["kpi_date", "country"], ["revenue", "units"], tolerance)
+    return out.select("kpi_date", "country", "source_rows", "target_rows", "source_revenue", "target_revenue",
+                      "diff_revenue", "source_units", "target_units", "diff_units", "status")

@@ -774,3 +774,45 @@ SELECT d.country, CAST(SUM(v.units) AS BIGINT) AS units, SUM(v.sale_price_usd) A
 FROM v JOIN d ON v.dealer_id = d.dealer_id
 GROUP BY d.country
 """
+
+
+# --------------------------------------------------------------------------- service backlog
+
+OPEN_SERVICE_BACKLOG_SQL = """
+WITH l AS (SELECT * FROM service_orders
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY service_order_id ORDER BY updated_at DESC) = 1),
+a AS (SELECT MAX(order_date) AS as_of FROM service_orders),
+o AS (SELECT l.dealer_id, l.order_date, DATEDIFF('day', l.order_date, a.as_of) AS age
+      FROM l, a WHERE l.status = 'Open')
+SELECT dealer_id, COUNT(*) AS n_open,
+       COUNT(*) FILTER (WHERE age <= 7) AS age_0_7, COUNT(*) FILTER (WHERE age BETWEEN 8 AND 30) AS age_8_30,
+       COUNT(*) FILTER (WHERE age BETWEEN 31 AND 90) AS age_31_90, COUNT(*) FILTER (WHERE age > 90) AS age_over_90,
+       MIN(order_date) AS oldest_order_date, CAST(MAX(age) AS INTEGER) AS max_age_days
+FROM o GROUP BY dealer_id
+"""
+
+
+def open_service_backlog(service: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Open service orders per dealer (NULL dealer its own row) by age band, in their latest version.
+
+    Age is days from the order date to ``as_of``; by default ``as_of`` is the latest order
+    date in the table, so the report is repeatable on a given extract.
+    """
+    latest = latest_service_orders(service.select("service_order_id", "updated_at", "dealer_id", "order_date",
+                                                  "status"))
+    if as_of is None:
+        anchor = service.agg(F.max("order_date").alias("_as_of"))
+        # A one-row table of the anchor date, attached to every open order.
+        opened = latest.where(F.col("status") == "Open").join(F.broadcast(anchor), how="inner")
+    else:
+        opened = latest.where(F.col("status") == "Open").withColumn("_as_of", F.lit(as_of).cast("date"))
+    age = F.datediff("_as_of", "order_date")
+    return opened.withColumn("_age", age).groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("n_open"),
+        F.count_if(F.col("_age") <= 7).alias("age_0_7"),
+        F.count_if(F.col("_age").between(8, 30)).alias("age_8_30"),
+        F.count_if(F.col("_age").between(31, 90)).alias("age_31_90"),
+        F.count_if(F.col("_age") > 90).alias("age_over_90"),
+        F.min("order_date").alias("oldest_order_date"),
+        F.max("_age").cast("int").alias("max_age_days"),
+    )

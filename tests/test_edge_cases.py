@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import unicodedata
 
 from helpers import D, TS, dealer, frame, order, sale, stock
 
@@ -155,12 +156,15 @@ def test_name_standardization_ignores_case_and_spaces(spark):
         ("100", "3", "Distribuidora del Valle", None, "x", "01", "000001", TS(2024, 1, 1)),
         ("100", "4", "Distribuidora del Valle", None, "x", "01", "000001", TS(2024, 1, 1)),
         ("100", "5", "Café Sur", "MV", "x", "01", "000001", TS(2024, 1, 1)),
-        ("100", "6", "Café Sur", "MV", "x", "01", "000001", TS(2024, 1, 1)),
+        ("100", "6", unicodedata.normalize("NFD", "Café Sur"), "MV", "x", "01", "000001", TS(2024, 1, 1)),
+        ("100", "7", None, "MV", "x", "01", "000001", TS(2024, 1, 1)),
     ], "mandt string, kunnr string, name1 string, land1 string, ort01 string, regio string, pstlz string, "
        "extracted_at timestamp")
-    out = {r["kunnr"]: (r["name_norm"], r["n_same"]) for r in erp.customer_name_standardization(customers).collect()}
-    assert out["1"] == ("DISTRIBUIDORA DEL VALLE", 2) and out["3"][1] == 2
-    assert out["5"] == ("CAFÉ SUR", 2)
+    for python_nfc in (False, True):
+        out = {r["kunnr"]: (r["name_norm"], r["n_same"])
+               for r in erp.customer_name_standardization(customers, python_nfc).collect()}
+        assert out["1"] == ("DISTRIBUIDORA DEL VALLE", 2) and out["3"][1] == 2
+        assert out["5"] == ("CAFÉ SUR", 2) and out["6"][0] == "CAFÉ SUR"
 
 
 def test_vehicle_lifetime_counts_only_later_service(spark):
@@ -198,3 +202,26 @@ def test_psi_is_zero_for_equal_periods(spark):
     out = ml.feature_drift_psi(service, ("2024-01-01", "2024-12-31"), ("2025-01-01", "2025-12-31")).collect()
     assert {r["feature"] for r in out} == {"labor_hours", "parts_cost_usd"}
     assert all(r["psi"] >= 0 for r in out)
+
+
+def test_spark_sql_report_equals_dataframe_report(spark):
+    from conftest import data
+
+    from autoledger.sources.sql import brand_share_by_country_sql
+    from autoledger.sources.tables import Tables
+
+    t = Tables(spark, data("sf0.01"))
+    a = sorted(map(tuple, reports.brand_share_by_country(t.vehicle_sales, t.dealerships).collect()))
+    b = sorted(map(tuple, brand_share_by_country_sql(t.vehicle_sales, t.dealerships).collect()))
+    assert [r[:3] for r in a] == [r[:3] for r in b]
+    assert all(math.isclose(x[3], y[3], rel_tol=1e-9) and x[4] == y[4] for x, y in zip(a, b))
+
+
+def test_reconcile_finds_missing_keys_and_differences(spark):
+    source = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 5.0), (None, 1.0)], "k string, v double")
+    target = spark.createDataFrame([("a", 3.0), ("b", 4.0), ("c", 1.0), (None, 1.0)], "k string, v double")
+    out = {r["k"]: r for r in quality.reconcile(source, target, ["k"], ["v"]).collect()}
+    assert out["a"]["status"] == "match" and out["b"]["status"] == "mismatch" and out["b"]["diff_v"] == 1.0
+    assert out["c"]["status"] == "missing_in_source" and out[None]["status"] == "match"
+    source2 = source.union(spark.createDataFrame([("d", 1.0)], "k string, v double"))
+    assert quality.reconcile(source2, target, ["k"], ["v"]).where("status = 'missing_in_target'").count() == 1

@@ -67,6 +67,8 @@ CASES = [
     (jobs.streaming_sales_dedup, merge.LATEST_SALES_SQL),
     (jobs.streaming_csi_alerts, streaming.CSI_ALERTS_SQL),
     (jobs.streaming_daily_kpis, streaming.DAILY_COUNTRY_KPIS_SQL),
+    (jobs.kpi_layer_reconciliation, curate.kpi_layer_reconciliation_sql()),
+    (jobs.open_service_backlog, reports.OPEN_SERVICE_BACKLOG_SQL),
 ]
 
 
