@@ -409,10 +409,12 @@ def service_model_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batch_scoring_publication(spark: SparkSession, base: str) -> DataFrame:
-    scored, r2 = ml.batch_score(_t(spark, base).service_orders, model_version="service-total-rf-v1")
-    log.info("held-out r2 of the published model: %s", r2)
-    return sinks.publish_table(scored, "gold", "service_total_predictions",
-                               "Predicted service order totals with model version and scoring time")
+    batch = ml.batch_score(_t(spark, base).service_orders, model_version="service-total-rf-v1")
+    log.info("held-out r2 of the published model: %s", batch.r2)
+    table = sinks.publish_table(batch.predictions, "gold", "service_total_predictions",
+                                "Predicted service order totals with model version and scoring time")
+    batch.release()
+    return table
 
 
 def feature_drift_psi(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ WITH s AS (SELECT DISTINCT * FROM parts_stock),
 l AS (SELECT dealer_id, MAX(snapshot_date) AS snap FROM s GROUP BY dealer_id),
 p AS (SELECT s.* FROM s JOIN l ON s.dealer_id = l.dealer_id AND s.snapshot_date = l.snap
       QUALIFY ROW_NUMBER() OVER (PARTITION BY s.dealer_id, s.part_number
-                                 ORDER BY s.on_hand_qty ASC, s.reorder_point DESC) = 1)
+                                 ORDER BY s.on_hand_qty ASC, s.reorder_point DESC, s.obsolete_flag ASC) = 1)
 SELECT dealer_id, snapshot_date, part_number, on_hand_qty, reorder_point,
        reorder_point - on_hand_qty AS shortfall
 FROM p WHERE on_hand_qty <= reorder_point AND NOT obsolete_flag
@@ -36,11 +36,12 @@ def inventory_reorder_alerts(stock: DataFrame) -> DataFrame:
     """Parts at or below their reorder point in each dealer's latest snapshot.
 
     Within the snapshot, exact repeated rows collapse and one row per (dealer, part) is
-    kept: the smallest quantity, ties by the largest reorder point.
+    kept: the smallest quantity, ties by the largest reorder point, then a non-obsolete
+    row before an obsolete one.
     """
     latest = stock_at_latest_snapshot(stock).dropDuplicates()
     order = F.struct(
-        (-F.col("on_hand_qty")).alias("q"), F.col("reorder_point").alias("r"),
+        (-F.col("on_hand_qty")).alias("q"), F.col("reorder_point").alias("r"), (~F.col("obsolete_flag")).alias("o"),
     )
     picked = (
         latest.groupBy("dealer_id", "part_number")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from dataclasses import dataclass
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from autoledger.functions.exprs import clean_service, margin_pct, uniform, valid_sale
 from autoledger.operators.relational import lookup_join
+from autoledger.sources.sinks import state_root
 
 # --------------------------------------------------------------------------- demand features
 
@@ -211,8 +213,11 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int
     """Random-forest regression on ``features``; every feature is tried at every split.
 
     Node ids are cached between levels and each pass may split up to 1 GiB of node
-    statistics, which cuts the number of passes over the data for deep trees.
+    statistics, which cuts the number of passes over the data for deep trees. The node-id
+    cache is checkpointed to the session's checkpoint folder every 10 levels, so a lost
+    executor does not replay the whole training lineage.
     """
+    state_root(train.sparkSession)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                    seed=seed, featureSubsetStrategy="all", maxBins=max_bins,
@@ -270,9 +275,22 @@ def service_model_comparison(service: DataFrame, variants: Sequence[tuple[str, i
         out, "variant string, trees int, depth int, r2 double, passed boolean")
 
 
+@dataclass
+class ScoredBatch:
+    """Predictions of one scoring run, the held-out R2, and the cached rows behind them."""
+
+    predictions: DataFrame
+    r2: float | None
+    cached: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached training and scoring rows once the predictions are written."""
+        self.cached.unpersist()
+
+
 def batch_score(service: DataFrame, model_version: str = "service-total-rf-v1",
                 as_of: _dt.date | str | None = None, trees: int = 80, depth: int = 10, seed: int = 42,
-                split_seed: int = 42) -> tuple[DataFrame, float | None]:
+                split_seed: int = 42) -> ScoredBatch:
     """Train the total model, score every clean order and return the predictions with the test R2."""
     rows, features = prepared_total_rows(service, split_seed)
     model = fit_forest(rows.where(F.col("split") == "train"), features, "total_usd", trees, depth, seed)
@@ -285,7 +303,7 @@ def batch_score(service: DataFrame, model_version: str = "service-total-rf-v1",
         F.lit(model_version).alias("model_version"), F.current_timestamp().alias("_scored_at"),
         batch_date.alias("_batch_date"),
     )
-    return out, r2
+    return ScoredBatch(out, r2, rows)
 
 
 # --------------------------------------------------------------------------- drift
