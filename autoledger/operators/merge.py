@@ -44,6 +44,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._latest: dict[str, Any] | None = None
         self._loaded = False
+        self._staged: dict[str, str] = {}
 
     @property
     def _commits(self) -> str:
@@ -84,13 +85,27 @@ class TableStore:
             return None
         return self.spark.read.parquet(c["tables"][name])
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a new, not yet committed version of ``name`` and return it read back.
+
+        Later steps of the same load read the written copy instead of recomputing ``df``,
+        which also cuts the lineage. The version becomes visible with the next ``commit``.
+        """
+        path = f"{self.root}/{name}/v-{run_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        self._staged[name] = path
+        return self.spark.read.parquet(path)
+
     def commit(self, tables: Mapping[str, DataFrame], meta: Mapping[str, Any]) -> dict[str, str]:
         """Write new versions of ``tables`` and then the commit record naming them.
 
-        Tables not named keep their committed version.
+        Staged versions are committed too; tables neither named nor staged keep their
+        committed version.
         """
         previous = self.latest_commit()
         versions = dict(previous["tables"]) if previous else {}
+        versions.update(self._staged)
+        self._staged = {}
         rid = run_id()
         for name, df in tables.items():
             path = f"{self.root}/{name}/v-{rid}"

@@ -289,14 +289,14 @@ def merge_customer_history(store: TableStore, new_extracts: DataFrame, batch_id:
     new = new_extracts.select(*cols)
     raw_prev = store.read("customer_extracts")
     raw = new if raw_prev is None else raw_prev.unionByName(new)
-    raw = raw.dropDuplicates()
+    raw = store.stage("customer_extracts", raw.dropDuplicates())
     touched = new.select(*keys).distinct()
     rebuilt = customer_history(raw.join(touched, keys, "left_semi"))
     hist_prev = store.read("customer_history")
     history = rebuilt if hist_prev is None else hist_prev.join(touched, keys, "left_anti").unionByName(rebuilt)
     if batch_id is not None:
         meta["customer_history.batches"] = sorted(done | {batch_id})
-    store.commit({"customer_extracts": raw, "customer_history": history}, meta)
+    store.commit({"customer_history": history}, meta)
     return store.read("customer_history")
 
 
@@ -377,31 +377,31 @@ def incremental_document_load(store: TableStore, items: DataFrame, headers: Data
         return current if current is not None else flat_documents(items.limit(0), headers.limit(0),
                                                                    customers.limit(0), materials)
 
-    cur_items = merge_latest(store.read("items"), new_items, list(ITEM_KEY), "extracted_at")
-    cur_headers = merge_latest(store.read("headers"), new_headers, list(HEADER_KEY), "extracted_at")
-    cur_customers = merge_latest(store.read("customers"), new_customers, list(CUSTOMER_KEY), "extracted_at")
-
-    touched = (
-        new_items.select(*HEADER_KEY)
-        .unionByName(new_headers.select(*HEADER_KEY))
-        .unionByName(cur_headers.join(new_customers.select(*CUSTOMER_KEY).distinct(), list(CUSTOMER_KEY),
-                                      "left_semi").select(*HEADER_KEY))
-        .distinct()
-    )
-    rebuilt = flat_documents(
-        cur_items.join(touched, list(HEADER_KEY), "left_semi"), cur_headers, cur_customers, materials
-    )
-    previous = store.read("flat_documents")
-    if previous is None:
-        flat = rebuilt
+    first_load = store.read("flat_documents") is None
+    cur_items = store.stage("items", merge_latest(store.read("items"), new_items, list(ITEM_KEY), "extracted_at"))
+    cur_headers = store.stage("headers", merge_latest(store.read("headers"), new_headers, list(HEADER_KEY),
+                                                      "extracted_at"))
+    cur_customers = store.stage("customers", merge_latest(store.read("customers"), new_customers,
+                                                          list(CUSTOMER_KEY), "extracted_at"))
+    if first_load:
+        flat = flat_documents(cur_items, cur_headers, cur_customers, materials)
     else:
-        kept = previous.join(touched.withColumnRenamed("vbeln", "document_id"), ["mandt", "document_id"],
-                             "left_anti")
+        touched = (
+            new_items.select(*HEADER_KEY)
+            .unionByName(new_headers.select(*HEADER_KEY))
+            .unionByName(cur_headers.join(new_customers.select(*CUSTOMER_KEY).distinct(), list(CUSTOMER_KEY),
+                                          "left_semi").select(*HEADER_KEY))
+            .distinct()
+        )
+        rebuilt = flat_documents(
+            cur_items.join(touched, list(HEADER_KEY), "left_semi"), cur_headers, cur_customers, materials
+        )
+        kept = store.read("flat_documents").join(
+            touched.withColumnRenamed("vbeln", "document_id"), ["mandt", "document_id"], "left_anti")
         flat = kept.unionByName(rebuilt)
     meta = dict(store.meta())
     meta["high_water_mark"] = marks["m"].isoformat(sep=" ")
-    store.commit({"items": cur_items, "headers": cur_headers, "customers": cur_customers,
-                  "flat_documents": flat.select(*FLAT_COLUMNS)}, meta)
+    store.commit({"flat_documents": flat.select(*FLAT_COLUMNS)}, meta)
     return store.read("flat_documents")
 
 

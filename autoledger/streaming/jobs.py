@@ -178,7 +178,7 @@ def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: s
             return
         new = batch.select(*cols)
         before = store.read("orders")
-        orders = merge_latest(before, new, "service_order_id", "updated_at")
+        orders = store.stage("orders", merge_latest(before, new, "service_order_id", "updated_at"))
         changed_ids = new.select("service_order_id").distinct()
         placements = orders.join(changed_ids, "service_order_id", "left_semi")
         if before is not None:
@@ -191,7 +191,7 @@ def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: s
         alerts = fresh if previous is None else previous.join(
             touched, ["dealer_id", "week_start"], "left_anti").unionByName(fresh)
         meta["csi.batches"] = sorted(applied | {tag})
-        store.commit({"orders": orders, "alerts": alerts}, meta)
+        store.commit({"alerts": alerts}, meta)
 
     return (service_stream.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -239,7 +239,7 @@ def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealer
         cols = ["service_order_id", "updated_at", "order_date", "dealer_id", "labor_cost_usd", "parts_cost_usd"]
         new = batch.select(*cols)
         before = service_store.read("orders")
-        orders = merge_latest(before, new, "service_order_id", "updated_at")
+        orders = service_store.stage("orders", merge_latest(before, new, "service_order_id", "updated_at"))
         changed = new.select("service_order_id").distinct()
         placements = orders.join(changed, "service_order_id", "left_semi")
         if before is not None:
@@ -255,7 +255,7 @@ def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealer
         previous = service_store.read("service_side")
         side = fresh if previous is None else previous.join(days, ["kpi_date", "country"], "left_anti").unionByName(fresh)
         meta["kpi.batches"] = sorted(applied | {tag})
-        service_store.commit({"orders": orders, "service_side": side}, meta)
+        service_store.commit({"service_side": side}, meta)
 
     sales_q = (sales_side.writeStream.outputMode("update")
                .foreachBatch(_batch_writer(sales_store, "sales_side", ["kpi_date", "country"], "sales"))
