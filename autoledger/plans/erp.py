@@ -250,6 +250,23 @@ def header_item_reconciliation(headers: DataFrame, items: DataFrame) -> DataFram
 SCD2_ATTRIBUTES = ("name1", "land1", "ort01", "regio", "pstlz")
 
 
+CUSTOMER_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT mandt, kunnr, name1, land1, ort01, regio, pstlz, extracted_at FROM erp_customers),
+c AS (
+  SELECT *, ROW_NUMBER() OVER w AS rn, LAG(name1) OVER w AS p1, LAG(land1) OVER w AS p2, LAG(ort01) OVER w AS p3,
+         LAG(regio) OVER w AS p4, LAG(pstlz) OVER w AS p5
+  FROM r WINDOW w AS (PARTITION BY mandt, kunnr ORDER BY extracted_at)),
+s AS (
+  SELECT * FROM c
+  WHERE rn = 1 OR name1 IS DISTINCT FROM p1 OR land1 IS DISTINCT FROM p2 OR ort01 IS DISTINCT FROM p3
+     OR regio IS DISTINCT FROM p4 OR pstlz IS DISTINCT FROM p5)
+SELECT mandt, kunnr, name1, land1, ort01, regio, pstlz, extracted_at AS valid_from,
+       LEAD(extracted_at) OVER (PARTITION BY mandt, kunnr ORDER BY extracted_at) AS valid_to,
+       LEAD(extracted_at) OVER (PARTITION BY mandt, kunnr ORDER BY extracted_at) IS NULL AS is_current
+FROM s
+"""
+
+
 def customer_history(extracts: DataFrame, attributes: Sequence[str] = SCD2_ATTRIBUTES) -> DataFrame:
     """Validity intervals of customer versions from all extract rows.
 
@@ -290,10 +307,13 @@ def merge_customer_history(store: TableStore, new_extracts: DataFrame, batch_id:
     raw_prev = store.read("customer_extracts")
     raw = new if raw_prev is None else raw_prev.unionByName(new)
     raw = store.stage("customer_extracts", raw.dropDuplicates())
-    touched = new.select(*keys).distinct()
-    rebuilt = customer_history(raw.join(touched, keys, "left_semi"))
     hist_prev = store.read("customer_history")
-    history = rebuilt if hist_prev is None else hist_prev.join(touched, keys, "left_anti").unionByName(rebuilt)
+    if hist_prev is None:
+        history = customer_history(raw)
+    else:
+        touched = new.select(*keys).distinct()
+        rebuilt = customer_history(raw.join(touched, keys, "left_semi"))
+        history = hist_prev.join(touched, keys, "left_anti").unionByName(rebuilt)
     if batch_id is not None:
         meta["customer_history.batches"] = sorted(done | {batch_id})
     store.commit({"customer_history": history}, meta)

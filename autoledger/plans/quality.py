@@ -406,7 +406,8 @@ def _distinct_text(c: Column, dtype: T.DataType) -> Column:
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, row count, nulls, exact distinct count, minimum and maximum.
 
-    Nulls, minimum and maximum of all columns come from one aggregation pass; min and max
+    The type is Spark's SQL name of the column type, as in ``DataFrame.dtypes`` (bigint,
+    int, string, date, timestamp, ...). Nulls, minimum and maximum of all columns come from one aggregation pass; min and max
     use each column's own ordering and are rendered as text afterwards. Distinct counts
     come from a second pass over (column, value) pairs, de-duplicated on the map side
     before the shuffle, instead of one distinct aggregate per column.
@@ -421,8 +422,7 @@ def table_profile(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.typeName() if not isinstance(f.dataType, T.DecimalType) else f.dataType.simpleString())
-            .alias("data_type"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("_rows").alias("row_count"),
             F.col(f"n{i}").cast("bigint").alias("null_count"),
             _render(F.col(f"lo{i}"), f.dataType).alias("min_value"),

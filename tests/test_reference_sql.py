@@ -52,6 +52,7 @@ CASES = [
     (jobs.customer_name_standardization, erp.CUSTOMER_NAME_STANDARDIZATION_SQL),
     (jobs.header_item_reconciliation, erp.HEADER_ITEM_RECONCILIATION_SQL),
     (jobs.erp_documents_incremental_merge, erp.ERP_DOCUMENTS_INCREMENTAL_MERGE_SQL),
+    (jobs.customer_history_scd2, erp.CUSTOMER_HISTORY_SQL),
     (jobs.inventory_reorder_alerts, inventory.INVENTORY_REORDER_ALERTS_SQL),
     (jobs.inventory_value_by_category, inventory.INVENTORY_VALUE_BY_CATEGORY_SQL),
     (jobs.obsolete_stock_exposure, inventory.OBSOLETE_STOCK_EXPOSURE_SQL),
