@@ -392,17 +392,6 @@ def _render(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _distinct_text(c: Column, dtype: T.DataType) -> Column:
-    """A text form of a value that is equal exactly when the values are equal."""
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return (c + F.lit(0.0)).cast("string")
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
-    if isinstance(dtype, T.BinaryType):
-        return F.base64(c)
-    return c.cast("string")
-
-
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, row count, nulls, exact distinct count, minimum and maximum.
 
@@ -431,11 +420,14 @@ def table_profile(df: DataFrame) -> DataFrame:
         for i, f in enumerate(fields)
     ]
     stats = wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), _distinct_text(F.col(f"`{f.name}`"), f.dataType).alias("v"))
+    per_column = [
+        df.select(F.col(f"`{f.name}`").alias("v")).where(F.col("v").isNotNull()).distinct()
+        .agg(F.lit(i).alias("_i"), F.count(F.lit(1)).alias("distinct_count"))
         for i, f in enumerate(fields)
-    ])).alias("x")).select("x._i", "x.v").where(F.col("v").isNotNull())
-    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    ]
+    distinct = per_column[0]
+    for part in per_column[1:]:
+        distinct = distinct.unionByName(part)
     return stats.join(distinct, "_i", "left").orderBy("_i").select(
         "column_name", "data_type", "row_count", "null_count",
         F.coalesce("distinct_count", F.lit(0).cast("bigint")).alias("distinct_count"),

@@ -225,3 +225,22 @@ def test_reconcile_finds_missing_keys_and_differences(spark):
     assert out["c"]["status"] == "missing_in_source" and out[None]["status"] == "match"
     source2 = source.union(spark.createDataFrame([("d", 1.0)], "k string, v double"))
     assert quality.reconcile(source2, target, ["k"], ["v"]).where("status = 'missing_in_target'").count() == 1
+
+
+def test_profile_counts_match_brute_force(spark):
+    import duckdb
+    from conftest import data
+
+    from autoledger.sources.tables import Tables, table_path
+
+    base = data("sf0.01")
+    sales = Tables(spark, base).vehicle_sales
+    got = {r["column_name"]: r for r in quality.table_profile(sales).collect()}
+    path = table_path(base, "vehicle_sales")
+    con = duckdb.connect()
+    for c in sales.columns:
+        n, nulls, distinct = con.execute(
+            f"SELECT COUNT(*), COUNT(*) - COUNT({c}), COUNT(DISTINCT {c}) FROM read_parquet('{path}')").fetchone()
+        assert (got[c]["row_count"], got[c]["null_count"], got[c]["distinct_count"]) == (n, nulls, distinct), c
+    lo, hi = con.execute(f"SELECT MIN(sale_date)::VARCHAR, MAX(sale_id) FROM read_parquet('{path}')").fetchone()
+    assert got["sale_date"]["min_value"] == lo and got["sale_id"]["max_value"] == hi
