@@ -99,15 +99,12 @@ def one_hot(col: str, levels: Sequence[str], drop_first: bool = True) -> Column:
 
 
 ONE_HOT_SERVICE_TYPES_SQL = """
-WITH t AS (SELECT DISTINCT service_type FROM service_orders WHERE service_type IS NOT NULL),
-r AS (SELECT service_type, ROW_NUMBER() OVER (ORDER BY service_type) AS rn FROM t),
-k AS (SELECT service_type, rn FROM r WHERE rn > 1),
-s AS (SELECT ROW_NUMBER() OVER () AS row_id, service_order_id, service_type FROM service_orders)
 SELECT s.service_order_id,
-       list(CAST(CASE WHEN s.service_type = k.service_type THEN 1 ELSE 0 END AS INTEGER) ORDER BY k.rn)
-         AS indicators
-FROM s CROSS JOIN k
-GROUP BY s.row_id, s.service_order_id
+       CAST(list_transform(
+         (SELECT list(service_type ORDER BY service_type)
+          FROM (SELECT DISTINCT service_type FROM service_orders WHERE service_type IS NOT NULL))[2:],
+         lambda x: CASE WHEN s.service_type = x THEN 1 ELSE 0 END) AS INTEGER[]) AS indicators
+FROM service_orders s
 """
 
 
@@ -134,21 +131,25 @@ def train_test_split(service: DataFrame, seed: int = 42, test_fraction: float =
 # --------------------------------------------------------------------------- metrics
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """n, RMSE and R2 (label first) of predictions, in one pass over the label's mean."""
-    mean = df.agg(F.avg(label).alias("m"))
-    j = df.join(F.broadcast(mean), how="left")
-    resid = F.col(label) - F.col(prediction)
-    dev = F.col(label) - F.col("m")
-    agg = j.agg(
+    """n, RMSE and R2 (label first) of predictions, in a single aggregation pass.
+
+    The total sum of squares is taken from the sums of the label and of its square,
+    which needs no second pass over the label's mean.
+    """
+    y = F.col(label).cast("double")
+    resid = y - F.col(prediction)
+    agg = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(resid * resid).alias("ss_res"),
-        F.sum(dev * dev).alias("ss_tot"),
+        F.sum(y).alias("sy"),
+        F.sum(y * y).alias("syy"),
     )
+    ss_tot = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), F.col("n").cast("double"))
     return agg.select(
         "n",
         F.sqrt(F.try_divide(F.col("ss_res"), F.col("n").cast("double"))).alias("rmse"),
-        F.when(F.col("ss_tot") == 0, F.lit(None).cast("double"))
-        .otherwise(F.lit(1.0) - F.try_divide(F.col("ss_res"), F.col("ss_tot"))).alias("r2"),
+        F.when(ss_tot == 0, F.lit(None).cast("double"))
+        .otherwise(F.lit(1.0) - F.try_divide(F.col("ss_res"), ss_tot)).alias("r2"),
     )
 
 

@@ -801,11 +801,8 @@ def open_service_backlog(service: DataFrame, as_of: str | None = None) -> DataFr
     latest = latest_service_orders(service.select("service_order_id", "updated_at", "dealer_id", "order_date",
                                                   "status"))
     if as_of is None:
-        anchor = service.agg(F.max("order_date").alias("_as_of"))
-        # A one-row table of the anchor date, attached to every open order.
-        opened = latest.where(F.col("status") == "Open").join(F.broadcast(anchor), how="inner")
-    else:
-        opened = latest.where(F.col("status") == "Open").withColumn("_as_of", F.lit(as_of).cast("date"))
+        as_of = service.agg(F.max("order_date").alias("d")).first()["d"]
+    opened = latest.where(F.col("status") == "Open").withColumn("_as_of", F.lit(str(as_of)).cast("date"))
     age = F.datediff("_as_of", "order_date")
     return opened.withColumn("_age", age).groupBy("dealer_id").agg(
         F.count(F.lit(1)).alias("n_open"),
