@@ -30,97 +30,118 @@ def _t(spark: SparkSession, base: str) -> Tables:
 # --------------------------------------------------------------------------- reports
 
 def brand_share_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Valid units and revenue per dealer country and sold brand, with the brand's share."""
     t = _t(spark, base)
     return reports.brand_share_by_country(t.vehicle_sales, t.dealerships)
 
 
 def revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Valid units and revenue per dealer country, highest revenue first."""
     t = _t(spark, base)
     return reports.revenue_by_country(t.vehicle_sales, t.dealerships)
 
 
 def top_dealers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """The ten dealers with the most valid revenue; ties broken by dealer id."""
     return reports.top_dealers_by_revenue(_t(spark, base).vehicle_sales, k=10)
 
 
 def revenue_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per dealer region, zero prices kept, NULL region its own row."""
     t = _t(spark, base)
     return reports.revenue_by_region(t.vehicle_sales, t.dealerships)
 
 
 def segment_monthly_units(spark: SparkSession, base: str) -> DataFrame:
+    """Valid units per month and segment, in month order."""
     return reports.segment_monthly_units(_t(spark, base).vehicle_sales)
 
 
 def country_revenue_yoy(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly valid revenue per country beside the value twelve rows earlier in its series."""
     t = _t(spark, base)
     return reports.country_revenue_yoy(t.vehicle_sales, t.dealerships)
 
 
 def country_revenue_yoy_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly revenue per country against the same calendar month a year earlier."""
     t = _t(spark, base)
     return reports.country_revenue_yoy_calendar(t.vehicle_sales, t.dealerships)
 
 
 def low_csi_dealers(spark: SparkSession, base: str) -> DataFrame:
+    """Dealers whose exact mean in-range satisfaction score is below 4.0, shown rounded."""
     return reports.low_csi_dealers(_t(spark, base).service_orders, threshold=4.0)
 
 
 def low_volume_brands(spark: SparkSession, base: str) -> DataFrame:
+    """Sold brands, exactly as stored, with fewer than 10 valid sale rows."""
     return reports.low_volume_brands(_t(spark, base).vehicle_sales, threshold=10)
 
 
 def finance_attach_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of valid sales with financing attached per country, sold brand and month."""
     t = _t(spark, base)
     return reports.finance_attach_rate(t.vehicle_sales, t.dealerships)
 
 
 def delivery_time_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of days to deliver per country and segment."""
     t = _t(spark, base)
     return reports.delivery_time_percentiles(t.vehicle_sales, t.dealerships)
 
 
 def salesperson_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Top three salespersons per dealer by valid revenue, ranked without ties."""
     return reports.salesperson_leaderboard(_t(spark, base).vehicle_sales, k=3)
 
 
 def metric_view_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The sales measures evaluated at a caller-chosen grain of dealer and time attributes."""
     t = _t(spark, base)
     return reports.metric_view_sales(t.vehicle_sales, t.dealerships, grain=("country", "year"))
 
 
 def service_mix_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each service type's share of a dealer's closed orders, by count and by revenue."""
     return reports.service_mix_share(_t(spark, base).service_orders)
 
 
 def rolling_dealer_revenue_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Daily valid revenue per dealer with a calendar 7-day rolling sum and the value 7 days earlier."""
     return reports.rolling_dealer_revenue_calendar(_t(spark, base).vehicle_sales)
 
 
 def approx_distinct_vins_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct vehicles per dealer country from mergeable sketches."""
     t = _t(spark, base)
     return reports.approx_distinct_vins_by_country(t.vehicle_sales, t.dealerships)
 
 
 def approx_price_quantiles_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of valid prices per segment."""
     return reports.approx_price_quantiles_by_segment(_t(spark, base).vehicle_sales)
 
 
 def approx_top_salespersons(spark: SparkSession, base: str) -> DataFrame:
+    """Heavy hitters: the ``k`` salespersons with the most valid sale rows."""
     return reports.approx_top_salespersons(_t(spark, base).vehicle_sales, k=20)
 
 
 def stratified_sales_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A repeatable sample of valid sales with a fixed fraction per country."""
     t = _t(spark, base)
     return reports.stratified_sales_sample(t.vehicle_sales, t.dealerships, seed=7, default_fraction=0.01)
 
 
 def dealer_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """One row per dealer with sales, aftersales service, satisfaction and stock value."""
     t = _t(spark, base)
     return reports.dealer_scorecard(t.dealerships, t.vehicle_sales, t.service_orders, t.parts_stock)
 
 
 def vehicle_service_lifetime(spark: SparkSession, base: str) -> DataFrame:
+    """Per sold vehicle, its first valid sale and all later non-cancelled service."""
     t = _t(spark, base)
     return reports.vehicle_service_lifetime(t.vehicle_sales, t.service_orders)
 
@@ -128,59 +149,72 @@ def vehicle_service_lifetime(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- quality
 
 def service_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Service rows whose total differs from parts plus labor at 2 places; NULLs never flagged."""
     return quality.service_total_mismatch(_t(spark, base).service_orders)
 
 
 def csi_out_of_range(spark: SparkSession, base: str) -> DataFrame:
+    """Service rows whose satisfaction score lies outside 1..5; NULL scores pass."""
     return quality.csi_out_of_range(_t(spark, base).service_orders)
 
 
 def dealers_missing_region(spark: SparkSession, base: str) -> DataFrame:
+    """Dealer rows, copies included, whose region is NULL."""
     return quality.dealers_missing_region(_t(spark, base).dealerships)
 
 
 def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Dealer ids and sale ids that occur on more than one row."""
     t = _t(spark, base)
     return quality.duplicate_keys(t.dealerships, t.vehicle_sales)
 
 
 def orphan_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales whose dealer is not in the dealer dimension."""
     t = _t(spark, base)
     return quality.orphan_sales(t.vehicle_sales, t.dealerships, include_null=False)
 
 
 def orphan_service_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Service rows whose dealer is missing (NULL) or unknown."""
     t = _t(spark, base)
     return quality.orphan_service_orders(t.service_orders, t.dealerships, include_null=True)
 
 
 def nonpositive_price_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales with a price of zero or less, or no price."""
     return quality.nonpositive_price_sales(_t(spark, base).vehicle_sales)
 
 
 def negative_margin_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales whose cost exceeds their price."""
     return quality.negative_margin_sales(_t(spark, base).vehicle_sales)
 
 
 def table_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Freshness of the three fact tables; no age limit is applied."""
     t = _t(spark, base)
     return quality.table_freshness(t.vehicle_sales, t.service_orders, t.parts_stock)
 
 
 def obsolete_recent_movement(spark: SparkSession, base: str) -> DataFrame:
+    """Stock rows flagged obsolete that moved on or after 2026-06-01."""
     return quality.obsolete_recent_movement(_t(spark, base).parts_stock)
 
 
 def active_dealers_missing_region(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct dealers with at least one sale and no region."""
     t = _t(spark, base)
     return quality.active_dealers_missing_region(t.vehicle_sales, t.dealerships)
 
 
 def zero_coordinate_dealers(spark: SparkSession, base: str) -> DataFrame:
+    """Dealers placed at (0, 0); one row per dealer."""
     return quality.zero_coordinate_dealers(_t(spark, base).dealerships)
 
 
 def data_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Evaluate every rule and report its violation count, or its error."""
     t = _t(spark, base)
     sources = {name: (lambda n=name: t.read(n))
                for name in ("vehicle_sales", "service_orders", "dealerships", "parts_stock")}
@@ -192,6 +226,7 @@ def data_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One row per column: type, row count, nulls, exact distinct count, minimum and maximum."""
     return quality.table_profile(_t(spark, base).vehicle_sales)
 
 
@@ -209,12 +244,14 @@ ROW_COUNT_BOUNDS = (
 
 
 def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Presence check: each listed table can be read and its size lies within bounds."""
     t = _t(spark, base)
     readers = {name: (lambda n=name: t.read(n)) for name, _, _ in ROW_COUNT_BOUNDS}
     return quality.table_row_counts(spark, readers, ROW_COUNT_BOUNDS)
 
 
 def alert_board(spark: SparkSession, base: str) -> DataFrame:
+    """All alerts in one table: alert, entity, value and threshold."""
     t = _t(spark, base)
     return quality.alert_board(t.vehicle_sales, t.service_orders, t.dealerships, t.parts_stock)
 
@@ -222,6 +259,7 @@ def alert_board(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- curation
 
 def daily_kpi_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Daily KPIs per date, country and region, published as the gold table daily_kpis and read back."""
     t = _t(spark, base)
     kpis = curate.daily_kpis(t.vehicle_sales, t.service_orders, t.dealerships, null_safe=False)
     table = sinks.publish_table(kpis, "gold", "daily_kpis",
@@ -231,11 +269,13 @@ def daily_kpi_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_kpis_null_safe(spark: SparkSession, base: str) -> DataFrame:
+    """Daily KPIs with NULL regions matched as equal: one row per date, country and region."""
     t = _t(spark, base)
     return curate.daily_kpis(t.vehicle_sales, t.service_orders, t.dealerships, null_safe=True)
 
 
 def dealer_monthly_data_product(spark: SparkSession, base: str) -> DataFrame:
+    """Valid sales per dealer and month with the dealer's location and brand."""
     t = _t(spark, base)
     product = curate.dealer_monthly_sales(t.vehicle_sales, t.dealerships)
     return sinks.publish_table(product, "gold", "dealer_monthly_sales",
@@ -243,16 +283,19 @@ def dealer_monthly_data_product(spark: SparkSession, base: str) -> DataFrame:
 
 
 def service_summary_by_dealer(spark: SparkSession, base: str) -> DataFrame:
+    """Per dealer: order rows and sums of parts, labor and total, with no cleaning."""
     summary = curate.service_summary(_t(spark, base).service_orders)
     return sinks.publish_table(summary, "bronze", "service_summary",
                                "Service order count and parts, labor and total sums per dealer")
 
 
 def recent_sales_projection(spark: SparkSession, base: str) -> DataFrame:
+    """The four sales columns read downstream, for sales in the 3,650 days before the run date."""
     return curate.recent_sales(_t(spark, base).vehicle_sales)
 
 
 def clustered_sales_copy(spark: SparkSession, base: str) -> DataFrame:
+    """Vehicle sales published as a copy range-partitioned and sorted by dealer and sale date."""
     return sinks.write_clustered(
         _t(spark, base).vehicle_sales, "gold", "vehicle_sales_clustered", ["dealer_id", "sale_date"],
         "Vehicle sales laid out by dealer and sale date for data skipping",
@@ -260,6 +303,7 @@ def clustered_sales_copy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_document_flattening(spark: SparkSession, base: str) -> DataFrame:
+    """Flat ERP sales documents with technical columns, published to the silver layer and read back."""
     t = _t(spark, base)
     flat = curate.flatten_sales_documents(t.erp_doc_items, t.erp_doc_headers, t.erp_customers, t.erp_materials)
     table = sinks.publish_table(curate.add_technical_columns(flat), "silver", "sales_documents",
@@ -274,24 +318,29 @@ def sales_document_flattening(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- ERP
 
 def customer_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Item value per customer country and month from the latest extracted documents."""
     t = _t(spark, base)
     return erp.customer_revenue_by_country(t.erp_doc_items, t.erp_doc_headers, t.erp_customers)
 
 
 def material_sales_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Top ten materials by item net value in each sales organisation, with description."""
     t = _t(spark, base)
     return erp.material_sales_ranking(t.erp_doc_items, t.erp_doc_headers, t.erp_materials, k=10)
 
 
 def order_to_delivery_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    """Days from document creation to requested delivery per sales organisation and type."""
     return erp.order_to_delivery_lead_time(_t(spark, base).erp_doc_headers, late_after_days=30)
 
 
 def customer_name_standardization(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized names of the latest customer rows, with the count of customers sharing one."""
     return erp.customer_name_standardization(_t(spark, base).erp_customers)
 
 
 def header_item_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Header net value against the sum of its items, per document found on either side."""
     t = _t(spark, base)
     return erp.header_item_reconciliation(t.erp_doc_headers, t.erp_doc_items)
 
@@ -302,11 +351,13 @@ def _new_store(spark: SparkSession, layer: str, name: str) -> TableStore:
 
 
 def customer_history_scd2(spark: SparkSession, base: str) -> DataFrame:
+    """Customer master history as validity intervals with a current flag, merged into a history store."""
     store = _new_store(spark, "silver", "customer_history")
     return erp.merge_customer_history(store, _t(spark, base).erp_customers)
 
 
 def erp_documents_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Load ERP extracts newer than the committed high-water mark into the flat silver table."""
     t = _t(spark, base)
     store = _new_store(spark, "silver", "erp_documents")
     return erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers, t.erp_customers,
@@ -314,6 +365,7 @@ def erp_documents_incremental_merge(spark: SparkSession, base: str) -> DataFrame
 
 
 def erp_items_from_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Three generated items (positions 10, 20, 30) per distinct header, drawn from a seed."""
     t = _t(spark, base)
     n_materials = t.erp_materials.select("matnr").distinct().count()
     return erp.items_from_headers(t.erp_doc_headers, material_count=max(1, n_materials), seed=70)
@@ -322,14 +374,17 @@ def erp_items_from_headers(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- inventory
 
 def inventory_reorder_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Parts at or below their reorder point in each dealer's latest snapshot."""
     return inventory.inventory_reorder_alerts(_t(spark, base).parts_stock)
 
 
 def inventory_value_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Stock value per snapshot month and part category, with the obsolete share."""
     return inventory.inventory_value_by_category(_t(spark, base).parts_stock)
 
 
 def obsolete_stock_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Obsolete stock value per dealer at its latest snapshot, and the part that moved since 2026-06-01."""
     t = _t(spark, base)
     return inventory.obsolete_stock_exposure(t.parts_stock, t.dealerships)
 
@@ -337,18 +392,22 @@ def obsolete_stock_exposure(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- generation and defects
 
 def dealer_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    """NULL regions, (0, 0) positions and exact copies of the first dealers."""
     return generate.inject_dealer_defects(_t(spark, base).dealerships)
 
 
 def sales_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    """Zeroed prices, orphan rows with an unknown dealer, and exact duplicate rows."""
     return generate.inject_sales_defects(_t(spark, base).vehicle_sales, seed=19)
 
 
 def service_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    """Service orders with totals scaled by 1.25 and scores set to 7 by seeded draws."""
     return generate.inject_service_defects(_t(spark, base).service_orders, seed=27)
 
 
 def inventory_defect_injection(spark: SparkSession, base: str) -> DataFrame:
+    """Stock rows where a seeded 15% of obsolete rows get a movement date from 2026-06-01."""
     return generate.inject_stock_contradiction(_t(spark, base).parts_stock, seed=38)
 
 
@@ -385,30 +444,37 @@ def seeded_table_generation(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- features and models
 
 def service_demand_features(spark: SparkSession, base: str) -> DataFrame:
+    """Daily order counts per dealer with weekday, a lag and a rolling mean."""
     return ml.demand_features(_t(spark, base).service_orders, lag=7, window=7)
 
 
 def one_hot_service_types(spark: SparkSession, base: str) -> DataFrame:
+    """Per service row, indicators of its service type without the alphabetically first type."""
     return ml.one_hot_service_types(_t(spark, base).service_orders)
 
 
 def seeded_train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded 80/20 assignment of every service row, independent of partitioning."""
     return ml.train_test_split(_t(spark, base).service_orders, seed=42, test_fraction=0.2)
 
 
 def regression_metrics_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """RMSE and R2 of predicting each order's total by its service type's mean total."""
     return ml.regression_metrics_baseline(_t(spark, base).service_orders)
 
 
 def service_total_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Train the total model on the train split and report held-out RMSE and R2."""
     return ml.service_total_regression(_t(spark, base).service_orders, trees=80, depth=10, seed=42)
 
 
 def service_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Fit each forest variant on hours and parts cost over one shared split; report R2."""
     return ml.service_model_comparison(_t(spark, base).service_orders)
 
 
 def batch_scoring_publication(spark: SparkSession, base: str) -> DataFrame:
+    """Clean service orders scored by the total model, published as the gold predictions table."""
     batch = ml.batch_score(_t(spark, base).service_orders, model_version="service-total-rf-v1")
     log.info("held-out r2 of the published model: %s", batch.r2)
     table = sinks.publish_table(batch.predictions, "gold", "service_total_predictions",
@@ -418,14 +484,17 @@ def batch_scoring_publication(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_drift_psi(spark: SparkSession, base: str) -> DataFrame:
+    """Population stability index per feature between a baseline and a current period."""
     return ml.feature_drift_psi(_t(spark, base).service_orders)
 
 
 def service_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast each dealer's daily orders from lagged and rolling demand features."""
     return ml.service_demand_forecast(_t(spark, base).service_orders)
 
 
 def dealer_segmentation(spark: SparkSession, base: str) -> DataFrame:
+    """Group dealers into ``k`` segments with k-means on standardized dealer features."""
     t = _t(spark, base)
     return ml.dealer_segmentation(t.vehicle_sales, t.service_orders, t.dealerships, k=4, seed=42)
 
@@ -433,24 +502,28 @@ def dealer_segmentation(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- upserts and current state
 
 def sales_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The latest version of each sale id, upserted into a current-sales table."""
     store = _new_store(spark, "silver", "sales_current")
     return merge.upsert_latest(store, "sales_current", _t(spark, base).vehicle_sales, "sale_id", "recorded_at",
                                batch_id="vehicle_sales")
 
 
 def service_order_current_state(spark: SparkSession, base: str) -> DataFrame:
+    """The latest version of each service order, merged into a current-state table."""
     store = _new_store(spark, "silver", "service_orders_current")
     return merge.upsert_latest(store, "service_orders_current", _t(spark, base).service_orders,
                                "service_order_id", "updated_at", batch_id="service_orders")
 
 
 def sales_dedup_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """One row per sale id, the first capture (earliest recorded_at) winning."""
     return relational.earliest_by(_t(spark, base).vehicle_sales, "sale_id", "recorded_at")
 
 
 # --------------------------------------------------------------------------- catalog and export
 
 def report_export(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue by country exported as CSV to the warehouse's exports folder and read back."""
     t = _t(spark, base)
     report = reports.revenue_by_country(t.vehicle_sales, t.dealerships)
     target = f"{sinks.storage_root(spark)}/exports/revenue_by_country"
@@ -497,22 +570,26 @@ def _stream_state(spark: SparkSession, name: str) -> tuple[TableStore, str, str]
 
 
 def streaming_dealer_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Valid on-time revenue per dealer and sale day maintained from the sales capture stream."""
     store, checkpoint, root = _stream_state(spark, "dealer_daily_revenue")
     stream = streams.stream_table(spark, base, "vehicle_sales")
     return streaming.run_dealer_daily_revenue(stream, store, checkpoint, f"{root}/finalized")
 
 
 def streaming_sales_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Re-sent sale rows dropped from the capture stream; the latest version per sale id upserted."""
     store, checkpoint, _ = _stream_state(spark, "sales_dedup")
     return streaming.run_sales_dedup(streams.stream_table(spark, base, "vehicle_sales"), store, checkpoint)
 
 
 def streaming_csi_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly low-satisfaction alerts per dealer maintained from the service-order update stream."""
     store, checkpoint, _ = _stream_state(spark, "csi_alerts")
     return streaming.run_csi_alerts(streams.stream_table(spark, base, "service_orders"), store, checkpoint)
 
 
 def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Daily country KPIs from the sales and service streams joined to the dealer lookup."""
     store, checkpoint, root = _stream_state(spark, "daily_kpis")
     service_store = TableStore(spark, f"{root}/service_store")
     return streaming.run_daily_kpis(
@@ -523,10 +600,12 @@ def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- added checks and reports
 
 def kpi_layer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Gold daily KPI revenue and units reconciled with the sales they came from, per date and country."""
     t = _t(spark, base)
     kpis = curate.daily_kpis(t.vehicle_sales, t.service_orders, t.dealerships)
     return quality.kpi_layer_reconciliation(kpis, t.vehicle_sales, t.dealerships)
 
 
 def open_service_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Open service orders per dealer (NULL dealer its own row) by age band, in their latest version."""
     return reports.open_service_backlog(_t(spark, base).service_orders)
