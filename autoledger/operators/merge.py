@@ -3,7 +3,9 @@
 Open-source Spark writes Parquet without transactions, so merges here use
 copy-on-write versions and an append-only commit log:
 
-* every write of a table goes to a new version folder and nothing is deleted;
+* every write of a table goes to a new version folder and nothing is deleted; keyed
+  tables are split into hash buckets of the key and a merge rewrites only the buckets
+  its batch touches (``TableStore.upsert_bucketed``);
 * a load becomes visible only when its commit record is written, after all its data;
 * a commit record names the version of every table of the store and carries the load's
   own bookkeeping (high-water mark, applied batch ids).
@@ -45,6 +47,7 @@ class TableStore:
         self._latest: dict[str, Any] | None = None
         self._loaded = False
         self._staged: dict[str, str] = {}
+        self._staged_entries: dict[str, dict] = {}
 
     @property
     def _commits(self) -> str:
@@ -83,7 +86,79 @@ class TableStore:
         c = self.latest_commit()
         if not c or name not in c["tables"]:
             return None
-        return self.spark.read.parquet(c["tables"][name])
+        return self._load(c["tables"][name])
+
+    def _load(self, entry: str | dict) -> DataFrame:
+        if isinstance(entry, str):
+            return self.spark.read.parquet(entry)
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        paths = sorted(entry["buckets"].values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_touching(self, name: str, keys_df: DataFrame) -> DataFrame | None:
+        """Rows of table ``name`` (staged version if any) whose key appears in ``keys_df``.
+
+        For a bucketed table only the buckets of those keys are read.
+        """
+        entry = self._staged_entries.get(name)
+        if entry is None:
+            c = self.latest_commit()
+            entry = c["tables"].get(name) if c else None
+        if entry is None:
+            return None
+        if isinstance(entry, str):
+            table = self._load(entry)
+            return table.join(keys_df, keys_df.columns, "left_semi")
+        keys = entry["keys"]
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(entry["n"])).cast("int")
+        wanted = sorted(r[0] for r in keys_df.select(bucket.alias("_b")).distinct().collect())
+        paths = [entry["buckets"][str(b)] for b in wanted if str(b) in entry["buckets"]]
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).join(keys_df.select(*keys), keys, "left_semi")
+
+    def upsert_bucketed(self, name: str, batch: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
+                        buckets: int = 256) -> DataFrame:
+        """Merge ``batch`` into table ``name`` keeping the latest version per key, rewriting
+        only the buckets the batch touches; returns the whole table as it will be committed.
+
+        Rows live in ``buckets`` hash buckets of the key, each bucket in its own folder. A
+        merge reads the committed files of the touched buckets only, keeps the latest
+        version per key over them and the batch, and writes those buckets anew (one task
+        per bucket); untouched buckets keep their files. Only the touched bucket numbers,
+        at most ``buckets`` integers, reach the driver. The new version is staged and
+        becomes visible with the next ``commit``.
+        """
+        keys = [key] if isinstance(key, str) else list(key)
+        previous = self._staged_entries.get(name)
+        if previous is None:
+            c = self.latest_commit()
+            previous = c["tables"].get(name) if c else None
+        if isinstance(previous, str):
+            raise ValueError(f"{name} is not a bucketed table")
+        n = previous["n"] if previous else buckets
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+        rows = batch.withColumn("_b", bucket)
+        touched = sorted(r[0] for r in rows.select("_b").distinct().collect())
+        entry = dict(previous) if previous else {
+            "n": n, "keys": keys, "schema": batch.schema.json(), "buckets": {}}
+        entry["buckets"] = dict(entry["buckets"])
+        current_paths = [entry["buckets"][str(b)] for b in touched if str(b) in entry["buckets"]]
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        current = None
+        if current_paths:
+            current = self.spark.read.schema(schema).parquet(*current_paths).withColumn("_b", bucket)
+        merged = merge_latest(current, rows.select(*schema.fieldNames(), "_b"), keys, order)
+        if touched:
+            base = f"{self.root}/{name}/v-{run_id()}"
+            merged.repartition(len(touched), "_b").write.mode("errorifexists").partitionBy("_b").parquet(base)
+            for b in touched:
+                entry["buckets"][str(b)] = f"{base}/_b={b}"
+        self._staged_entries[name] = entry
+        return self._load(entry)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new, not yet committed version of ``name`` and return it read back.
@@ -105,7 +180,9 @@ class TableStore:
         previous = self.latest_commit()
         versions = dict(previous["tables"]) if previous else {}
         versions.update(self._staged)
+        versions.update(self._staged_entries)
         self._staged = {}
+        self._staged_entries = {}
         rid = run_id()
         for name, df in tables.items():
             path = f"{self.root}/{name}/v-{rid}"
@@ -117,7 +194,8 @@ class TableStore:
             _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits}/c-{seq:012d}-{rid}")
-        self._latest = {"seq": seq, "tables": versions, "meta": json.loads(json.dumps(dict(meta), default=str))}
+        self._latest = {"seq": seq, "tables": json.loads(json.dumps(versions)),
+                        "meta": json.loads(json.dumps(dict(meta), default=str))}
         self._loaded = True
         return versions
 
@@ -139,11 +217,11 @@ def upsert_latest(store: TableStore, name: str, batch: DataFrame, key: str | Seq
     applied = set(store.meta().get(f"{name}.batches", []))
     if batch_id is not None and batch_id in applied:
         return store.read(name)
-    merged = merge_latest(store.read(name), batch, key, order)
+    store.upsert_bucketed(name, batch, key, order)
     meta = dict(store.meta())
     if batch_id is not None:
         meta[f"{name}.batches"] = sorted(applied | {batch_id})
-    store.commit({name: merged}, meta)
+    store.commit({}, meta)
     return store.read(name)
 
 

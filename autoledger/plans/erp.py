@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from autoledger.functions.exprs import hash_key, int_between, month_start, pick, round_half_up, uniform
-from autoledger.operators.merge import TableStore, merge_latest
+from autoledger.operators.merge import TableStore
 from autoledger.operators.relational import latest_by, lookup_join
 
 ITEM_KEY = ("mandt", "vbeln", "posnr")
@@ -375,7 +375,8 @@ def incremental_document_load(store: TableStore, items: DataFrame, headers: Data
 
     1. read only extract rows with ``extracted_at`` above the high-water mark (the filter
        is pushed into the Parquet scans);
-    2. merge them into the current item, header and customer tables (latest version per key);
+    2. merge them into the current item, header and customer tables (latest version per
+       key), rewriting only the hash buckets the new rows touch;
     3. rebuild the flat rows of the documents they touch (new items, new headers, headers
        of changed customers) and replace those rows in the silver table, keyed by
        ``surrogate_key``;
@@ -398,11 +399,9 @@ def incremental_document_load(store: TableStore, items: DataFrame, headers: Data
                                                                    customers.limit(0), materials)
 
     first_load = store.read("flat_documents") is None
-    cur_items = store.stage("items", merge_latest(store.read("items"), new_items, list(ITEM_KEY), "extracted_at"))
-    cur_headers = store.stage("headers", merge_latest(store.read("headers"), new_headers, list(HEADER_KEY),
-                                                      "extracted_at"))
-    cur_customers = store.stage("customers", merge_latest(store.read("customers"), new_customers,
-                                                          list(CUSTOMER_KEY), "extracted_at"))
+    cur_items = store.upsert_bucketed("items", new_items, list(ITEM_KEY), "extracted_at")
+    cur_headers = store.upsert_bucketed("headers", new_headers, list(HEADER_KEY), "extracted_at")
+    cur_customers = store.upsert_bucketed("customers", new_customers, list(CUSTOMER_KEY), "extracted_at")
     if first_load:
         flat = flat_documents(cur_items, cur_headers, cur_customers, materials)
     else:

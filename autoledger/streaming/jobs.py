@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from autoledger.functions.exprs import round_half_up, valid_sale, week_start
-from autoledger.operators.merge import TableStore, merge_latest
+from autoledger.operators.merge import TableStore
 from autoledger.operators.relational import one_per_key
 
 LATE_AFTER_DAYS = 7
@@ -42,9 +42,9 @@ def _batch_writer(store: TableStore, name: str, key: list[str], stream_id: str,
             return
         rows = prepare(batch) if prepare else batch
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        merged = merge_latest(store.read(name), rows, key, "_batch")
+        store.upsert_bucketed(name, rows, key, "_batch")
         meta[f"{name}.batches"] = sorted(applied | {tag})
-        store.commit({name: merged}, meta)
+        store.commit({}, meta)
     return write
 
 
@@ -134,9 +134,9 @@ def sales_dedup_query(sales_stream: DataFrame, store: TableStore, checkpoint: st
         applied = set(meta.get("sales_current.batches", []))
         if tag in applied:
             return
-        merged = merge_latest(store.read("sales_current"), batch, "sale_id", "recorded_at")
+        store.upsert_bucketed("sales_current", batch, "sale_id", "recorded_at")
         meta["sales_current.batches"] = sorted(applied | {tag})
-        store.commit({"sales_current": merged}, meta)
+        store.commit({}, meta)
 
     return (deduped.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -177,12 +177,13 @@ def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: s
         if tag in applied:
             return
         new = batch.select(*cols)
-        before = store.read("orders")
-        orders = store.stage("orders", merge_latest(before, new, "service_order_id", "updated_at"))
         changed_ids = new.select("service_order_id").distinct()
-        placements = orders.join(changed_ids, "service_order_id", "left_semi")
+        # Earlier versions of the changed orders; their files stay in place after the upsert.
+        before = store.read_touching("orders", changed_ids)
+        orders = store.upsert_bucketed("orders", new, "service_order_id", "updated_at")
+        placements = store.read_touching("orders", changed_ids)
         if before is not None:
-            placements = placements.unionByName(before.join(changed_ids, "service_order_id", "left_semi"))
+            placements = placements.unionByName(before)
         touched = placements.select("dealer_id", week_start("order_date").alias("week_start")).distinct()
         orders_touched = orders.withColumn("_w", week_start("order_date")).join(
             touched.withColumnRenamed("week_start", "_w"), ["dealer_id", "_w"], "left_semi").drop("_w")
@@ -238,12 +239,13 @@ def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealer
             return
         cols = ["service_order_id", "updated_at", "order_date", "dealer_id", "labor_cost_usd", "parts_cost_usd"]
         new = batch.select(*cols)
-        before = service_store.read("orders")
-        orders = service_store.stage("orders", merge_latest(before, new, "service_order_id", "updated_at"))
         changed = new.select("service_order_id").distinct()
-        placements = orders.join(changed, "service_order_id", "left_semi")
+        # Earlier versions of the changed orders; their files stay in place after the upsert.
+        before = service_store.read_touching("orders", changed)
+        orders = service_store.upsert_bucketed("orders", new, "service_order_id", "updated_at")
+        placements = service_store.read_touching("orders", changed)
         if before is not None:
-            placements = placements.unionByName(before.join(changed, "service_order_id", "left_semi"))
+            placements = placements.unionByName(before)
         days = placements.join(lookup, "dealer_id").select(F.col("order_date").alias("kpi_date"), "country").distinct()
         fresh = (
             orders.join(lookup, "dealer_id").withColumnRenamed("order_date", "kpi_date")

@@ -267,3 +267,18 @@ def test_layer_listing_and_generation(spark):
 def test_scale_dirs_exist():
     for name in ("sf0.001", "sf0.01", "sf0.1"):
         assert os.path.isdir(data(name))
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    sales = Tables(spark, data("sf0.01")).vehicle_sales
+    store = TableStore(spark, f"{scratch}/buckets")
+    upsert_latest(store, "t", sales, "sale_id", "recorded_at", batch_id="all")
+    before = dict(store.latest_commit()["tables"]["t"]["buckets"])
+    batch = sales.orderBy("sale_id").limit(3).withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 1 DAY"))
+    upsert_latest(store, "t", batch, "sale_id", "recorded_at", batch_id="fix")
+    after = store.latest_commit()["tables"]["t"]["buckets"]
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert 1 <= len(changed) <= 3 and len(before) > 3
+    assert store.read("t").count() == sales.select("sale_id").distinct().count()
+    moved = store.read("t").join(batch.select("sale_id", F.col("recorded_at").alias("r")), "sale_id")
+    assert moved.where(F.col("recorded_at") != F.col("r")).count() == 0
