@@ -120,6 +120,50 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).join(keys_df.select(*keys), keys, "left_semi")
 
+    def replace_bucketed(self, name: str, keys_df: DataFrame, rows: DataFrame, keys: Sequence[str],
+                         buckets: int = 256) -> DataFrame:
+        """Replace, in table ``name``, every row whose key is in ``keys_df`` by ``rows``.
+
+        Only the hash buckets of those keys are read and rewritten; a bucket left without
+        rows is dropped from the manifest. Returns the whole table as it will be committed.
+        """
+        keys = list(keys)
+        previous = self._staged_entries.get(name)
+        if previous is None:
+            c = self.latest_commit()
+            previous = c["tables"].get(name) if c else None
+        n = previous["n"] if previous else buckets
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+        touched = sorted(r[0] for r in keys_df.select(bucket.alias("_b")).distinct().collect())
+        entry = dict(previous) if previous else {"n": n, "keys": keys, "schema": rows.schema.json(), "buckets": {}}
+        entry["buckets"] = dict(entry["buckets"])
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        paths = [entry["buckets"][str(b)] for b in touched if str(b) in entry["buckets"]]
+        new_rows = rows.select(*schema.fieldNames())
+        if paths:
+            kept = self.spark.read.schema(schema).parquet(*paths).join(keys_df.select(*keys), keys, "left_anti")
+            new_rows = kept.unionByName(new_rows)
+        for b in touched:
+            entry["buckets"].pop(str(b), None)
+        if touched:
+            base = f"{self.root}/{name}/v-{run_id()}"
+            (new_rows.withColumn("_b", bucket).repartition(len(touched), "_b")
+             .write.mode("errorifexists").partitionBy("_b").parquet(base))
+            written = {f.split("/_b=")[1].split("/")[0] for f in self.spark.read.parquet(base).inputFiles()} \
+                if self._has_files(base) else set()
+            for b in written:
+                entry["buckets"][b] = f"{base}/_b={b}"
+        self._staged_entries[name] = entry
+        return self._load(entry)
+
+    def _has_files(self, path: str) -> bool:
+        try:
+            return bool(self.spark.read.parquet(path).inputFiles())
+        except Exception as exc:  # an empty write leaves no data files to infer a schema from
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+                return False
+            raise
+
     def upsert_bucketed(self, name: str, batch: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
                         buckets: int = 256) -> DataFrame:
         """Merge ``batch`` into table ``name`` keeping the latest version per key, rewriting

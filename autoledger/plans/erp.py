@@ -378,8 +378,9 @@ def incremental_document_load(store: TableStore, items: DataFrame, headers: Data
     2. merge them into the current item, header and customer tables (latest version per
        key), rewriting only the hash buckets the new rows touch;
     3. rebuild the flat rows of the documents they touch (new items, new headers, headers
-       of changed customers) and replace those rows in the silver table, keyed by
-       ``surrogate_key``;
+       of changed customers) and replace those documents' rows in the silver table, whose
+       rows are unique by ``surrogate_key`` and bucketed by document, so only the buckets
+       of touched documents are rewritten;
     4. commit all tables and the new high-water mark together.
 
     Items whose header has not arrived stay in the current item table, listed by
@@ -402,8 +403,10 @@ def incremental_document_load(store: TableStore, items: DataFrame, headers: Data
     cur_items = store.upsert_bucketed("items", new_items, list(ITEM_KEY), "extracted_at")
     cur_headers = store.upsert_bucketed("headers", new_headers, list(HEADER_KEY), "extracted_at")
     cur_customers = store.upsert_bucketed("customers", new_customers, list(CUSTOMER_KEY), "extracted_at")
+    doc_keys = ["mandt", "document_id"]
     if first_load:
-        flat = flat_documents(cur_items, cur_headers, cur_customers, materials)
+        flat = flat_documents(cur_items, cur_headers, cur_customers, materials).select(*FLAT_COLUMNS)
+        store.replace_bucketed("flat_documents", flat.select(*doc_keys).distinct(), flat, doc_keys)
     else:
         touched = (
             new_items.select(*HEADER_KEY)
@@ -414,13 +417,11 @@ def incremental_document_load(store: TableStore, items: DataFrame, headers: Data
         )
         rebuilt = flat_documents(
             cur_items.join(touched, list(HEADER_KEY), "left_semi"), cur_headers, cur_customers, materials
-        )
-        kept = store.read("flat_documents").join(
-            touched.withColumnRenamed("vbeln", "document_id"), ["mandt", "document_id"], "left_anti")
-        flat = kept.unionByName(rebuilt)
+        ).select(*FLAT_COLUMNS)
+        store.replace_bucketed("flat_documents", touched.withColumnRenamed("vbeln", "document_id"), rebuilt, doc_keys)
     meta = dict(store.meta())
     meta["high_water_mark"] = marks["m"].isoformat(sep=" ")
-    store.commit({"flat_documents": flat.select(*FLAT_COLUMNS)}, meta)
+    store.commit({}, meta)
     return store.read("flat_documents")
 
 
