@@ -28,6 +28,10 @@ from pyspark.sql import types as T
 from autoledger.operators.relational import latest_by
 from autoledger.sources.sinks import run_id
 
+# Target rows per hash bucket of a keyed table, and the most buckets a table gets.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("tables", T.StringType()),
@@ -120,8 +124,15 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).join(keys_df.select(*keys), keys, "left_semi")
 
+    @staticmethod
+    def bucket_count(first_batch: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET,
+                     max_buckets: int = MAX_BUCKETS) -> int:
+        """Buckets for a new table: about ``rows_per_bucket`` rows each, from its first batch."""
+        n = first_batch.count()
+        return int(min(max_buckets, max(1, -(-n // rows_per_bucket))))
+
     def replace_bucketed(self, name: str, keys_df: DataFrame, rows: DataFrame, keys: Sequence[str],
-                         buckets: int = 256) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
         """Replace, in table ``name``, every row whose key is in ``keys_df`` by ``rows``.
 
         Only the hash buckets of those keys are read and rewritten; a bucket left without
@@ -132,7 +143,7 @@ class TableStore:
         if previous is None:
             c = self.latest_commit()
             previous = c["tables"].get(name) if c else None
-        n = previous["n"] if previous else buckets
+        n = previous["n"] if previous else (buckets or self.bucket_count(rows))
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
         touched = sorted(r[0] for r in keys_df.select(bucket.alias("_b")).distinct().collect())
         entry = dict(previous) if previous else {"n": n, "keys": keys, "schema": rows.schema.json(), "buckets": {}}
@@ -165,11 +176,13 @@ class TableStore:
             raise
 
     def upsert_bucketed(self, name: str, batch: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
-                        buckets: int = 256) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
         """Merge ``batch`` into table ``name`` keeping the latest version per key, rewriting
         only the buckets the batch touches; returns the whole table as it will be committed.
 
-        Rows live in ``buckets`` hash buckets of the key, each bucket in its own folder. A
+        Rows live in hash buckets of the key, each bucket in its own folder; the number of
+        buckets is fixed when the table is created (``buckets``, or about
+        ``ROWS_PER_BUCKET`` rows per bucket of the first batch). A
         merge reads the committed files of the touched buckets only, keeps the latest
         version per key over them and the batch, and writes those buckets anew (one task
         per bucket); untouched buckets keep their files. Only the touched bucket numbers,
@@ -183,7 +196,7 @@ class TableStore:
             previous = c["tables"].get(name) if c else None
         if isinstance(previous, str):
             raise ValueError(f"{name} is not a bucketed table")
-        n = previous["n"] if previous else buckets
+        n = previous["n"] if previous else (buckets or self.bucket_count(batch))
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
         rows = batch.withColumn("_b", bucket)
         touched = sorted(r[0] for r in rows.select("_b").distinct().collect())

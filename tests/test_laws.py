@@ -272,7 +272,8 @@ def test_scale_dirs_exist():
 def test_small_batch_rewrites_only_its_buckets(spark, scratch):
     sales = Tables(spark, data("sf0.01")).vehicle_sales
     store = TableStore(spark, f"{scratch}/buckets")
-    upsert_latest(store, "t", sales, "sale_id", "recorded_at", batch_id="all")
+    store.upsert_bucketed("t", sales, "sale_id", "recorded_at", buckets=64)
+    store.commit({}, {})
     before = dict(store.latest_commit()["tables"]["t"]["buckets"])
     batch = sales.orderBy("sale_id").limit(3).withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 1 DAY"))
     upsert_latest(store, "t", batch, "sale_id", "recorded_at", batch_id="fix")
