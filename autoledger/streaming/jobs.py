@@ -165,7 +165,8 @@ def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: s
 
     Per micro-batch: merge the new versions into the order state, recompute the alerts of
     the (dealer, week) pairs whose orders changed (old and new placement), and replace
-    those pairs in the alert table; state, alerts and the batch id commit together.
+    those pairs in the alert table; both tables rewrite only the hash buckets they touch,
+    and state, alerts and the batch id commit together.
     """
     trigger = trigger or {"availableNow": True}
     cols = ["service_order_id", "updated_at", "order_date", "dealer_id", "status", "csi_score"]
@@ -188,11 +189,9 @@ def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: s
         orders_touched = orders.withColumn("_w", week_start("order_date")).join(
             touched.withColumnRenamed("week_start", "_w"), ["dealer_id", "_w"], "left_semi").drop("_w")
         fresh = csi_alerts(orders_touched)
-        previous = store.read("alerts")
-        alerts = fresh if previous is None else previous.join(
-            touched, ["dealer_id", "week_start"], "left_anti").unionByName(fresh)
+        store.replace_bucketed("alerts", touched, fresh, ["dealer_id", "week_start"])
         meta["csi.batches"] = sorted(applied | {tag})
-        store.commit({"alerts": alerts}, meta)
+        store.commit({}, meta)
 
     return (service_stream.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -254,10 +253,9 @@ def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealer
             .agg(F.sum("labor_cost_usd").alias("service_revenue_usd"),
                  F.sum("parts_cost_usd").alias("parts_revenue_usd"))
         )
-        previous = service_store.read("service_side")
-        side = fresh if previous is None else previous.join(days, ["kpi_date", "country"], "left_anti").unionByName(fresh)
+        service_store.replace_bucketed("service_side", days, fresh, ["kpi_date", "country"])
         meta["kpi.batches"] = sorted(applied | {tag})
-        service_store.commit({"service_side": side}, meta)
+        service_store.commit({}, meta)
 
     sales_q = (sales_side.writeStream.outputMode("update")
                .foreachBatch(_batch_writer(sales_store, "sales_side", ["kpi_date", "country"], "sales"))
