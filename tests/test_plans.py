@@ -64,3 +64,31 @@ def test_scorecard_fuses_predicate_rules_into_one_aggregate_per_table(spark):
     # Four fused predicate aggregates (one per table), two repeated-key counts and two
     # orphan anti joins reading both sides: 10 scans, where one scan per rule would need 14.
     assert len(scans) == 10
+
+
+def test_lookup_join_falls_back_to_shuffle_above_its_row_limit(spark):
+    from autoledger.operators.relational import lookup_join
+
+    t = Tables(spark, data("sf0.01"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        small = plan(lookup_join(t.vehicle_sales, t.dealerships.select("dealer_id", "country"), "dealer_id"))
+        large = plan(lookup_join(t.vehicle_sales, t.dealerships.select("dealer_id", "country"), "dealer_id",
+                                 max_rows=10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_registering_never_drops_a_managed_table(spark):
+    from autoledger.sources import sinks
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS autoledger_managed_probe")
+    spark.range(3).write.mode("overwrite").saveAsTable("autoledger_managed_probe.kept")
+    with pytest.raises(ValueError):
+        sinks.register_table(spark, "autoledger_managed_probe.kept", data("sf0.001") + "/dealerships.parquet")
+    assert spark.table("autoledger_managed_probe.kept").count() == 3
