@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import exact_dedup
+from autoledger.llm import exact_dedup, near_dedup
 from autoledger.llm.common import documents
 
 
@@ -13,3 +13,8 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For each document, the one of equal text that stays: new documents against earlier ones."""
     found = exact_dedup.deduplicate(*exact_dedup.split_by_age(documents(spark, base)))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """For each document, its group of near copies and whether it is the one that stays."""
+    return near_dedup.near_duplicates(documents(spark, base))
