@@ -29,12 +29,13 @@ def seeds(count: int, salt: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt)) | np.uint64(1)
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """One value for each byte: white space 0, upper-case ASCII letters as lower-case ones."""
+@lru_cache(maxsize=2)
+def _byte_values(bare: bool) -> np.ndarray:
+    """One value for each byte: 0 between words, upper-case ASCII letters as lower-case ones."""
     values = seeds(256, 11)
     values[65:91] = values[97:123]
-    values[[32, 9, 10, 11, 12, 13]] = 0
+    between = [b for b in range(128) if not chr(b).isalnum()] if bare else [32, 9, 10, 11, 12, 13]
+    values[between] = 0
     return values
 
 
@@ -75,16 +76,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a column of texts (no nulls), and where each text's words start.
 
+    ``bare`` words are runs of ASCII letters, digits and non-ASCII bytes, without punctuation.
+
     Texts longer than a block are hashed in pieces that end between words, so memory follows
     the number of words.
     """
     data, starts_at = text_bytes(column)
     found, counts_at = [], []
     position = 0
-    table = _byte_values()
+    table = _byte_values(bare)
     while position < len(data):
         end = min(position + BLOCK, len(data))
         while end < len(data) and table[data[end]]:

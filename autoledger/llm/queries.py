@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import exact_dedup, near_dedup
-from autoledger.llm.common import documents
+from autoledger.llm import exact_dedup, near_dedup, pieces, quality, toxicity
+from autoledger.llm.common import documents, new_folder
+from autoledger.llm.token_files import read_tokens, write_tokens
+from autoledger.sources.tables import read_table
 
 
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -18,3 +22,55 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For each document, its group of near copies and whether it is the one that stays."""
     return near_dedup.near_duplicates(documents(spark, base))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: F.Column) -> DataFrame:
+    """doc_id, text and label of the documents that ``labels`` covers.
+
+    A fifth of the ids, those with crc32(doc_id) divisible by 5, is never learned from.
+    """
+    marks = labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0).select("doc_id", label.cast("int").alias("label"))
+    return docs.select("doc_id", "text").join(marks, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The probability that each document is toxic, and whether its label was held out."""
+    docs = documents(spark, base)
+    model = toxicity.fit(labelled_texts(docs, read_table(spark, base, "labels"), F.col("toxic")))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+#: Grades from the two reviews of a document: 0 is unreadable, 1 readable but offensive, 2 good.
+REVIEW_GRADE_SQL = "case when quality = 0 then 0 when toxic = 1 then 1 when quality = 1 then 2 end"
+
+
+def quality_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected review grade of each document, the chance of the top grade, and whether to select it."""
+    docs = documents(spark, base)
+    model = quality.fit(labelled_texts(docs, read_table(spark, base, "labels"), F.expr(REVIEW_GRADE_SQL)))
+    return quality.grade(docs, model, least=2).select(
+        "doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept")
+    )
+
+
+def token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Byte-level BPE ids of all documents, written to sequence files and read back."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    index = write_tokens(documents(spark, base), tokenizer, new_folder(spark, "token-files"))
+    return read_tokens(index).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """SentencePiece ids of all documents and the texts that they decode to, as digests."""
+    coded = pieces.encode_and_decode(documents(spark, base), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
