@@ -8,8 +8,6 @@ their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -95,6 +93,18 @@ def deduplicate(earlier: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def distinct_texts(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of both tables whose text stays; rows that repeat a doc_id and text become one."""
+    decided = staged(deduplicate(earlier, new), "exact-duplicates")
+    dropped = decided.where("not kept").select("doc_id").distinct()
+    kept = earlier.unionByName(new).join(dropped, "doc_id", "left_anti")
+    repeated = staged(decided.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id").eqNullSafe(repeated["doc_id"])
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def split_by_age(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut documents at about the middle doc_id into earlier and new ones; ids grow with time."""
     middle = docs.select(F.percentile_approx(F.col("doc_id").cast("long"), 0.5, 1000)).first()[0]

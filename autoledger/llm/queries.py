@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import exact_dedup, near_dedup, pieces, quality, toxicity
+from autoledger.llm import exact_dedup, mixing, near_dedup, neighbours, pieces, quality, secrets, surrogates, toxicity
 from autoledger.llm.common import documents, new_folder
 from autoledger.llm.token_files import read_tokens, write_tokens
 from autoledger.sources.tables import read_table
@@ -74,3 +74,47 @@ def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in each document: counts and places of the fixed patterns, and all spans."""
+    docs = documents(spark, base)
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
+    count = {f"n_{kind}": secrets.count_of("base_spans", kind) for kind in secrets.PATTERNS}
+    return found.select(
+        "doc_id",
+        *(column.alias(name) for name, column in count.items()),
+        F.sha2(secrets.listed(F.col("base_spans")), 256).alias("base_sha256"),
+        secrets.listed(F.col("secret_spans")).alias("spans"),
+    )
+
+
+#: The form of a text as its topic, since the documents name none.
+TOPIC_SQL = r"""
+    case when text rlike '(?i)licen[sc]e|all rights reserved' then 'legal'
+         when text rlike ' \\| ' then 'tables'
+         when text rlike '[0-9]' then 'records'
+         else 'prose' end
+"""
+#: Stands for the secret that a production job reads from its own store.
+SAMPLE_KEY = b"replace this key"
+
+
+def mixed(docs: DataFrame, keep: float) -> DataFrame:
+    """Documents with drawing probabilities raked to tempered source, language and topic totals."""
+    return mixing.mix(docs.withColumn("topic", F.expr(TOPIC_SQL)), ["source", "lang", "topic"], F.length("text"), keep)
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """The probability with which each document is drawn for half of all text, and whether it is."""
+    return mixed(documents(spark, base), keep=0.5).select("doc_id", "source", "lang", "topic", F.length("text").alias("size"), "probability", "selected")
+
+
+def personal_data_surrogates(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text with surrogates for personal data."""
+    return surrogates.replace_personal_data(documents(spark, base), SAMPLE_KEY).select("doc_id", "text", "n_replaced")
