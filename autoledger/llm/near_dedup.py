@@ -3,11 +3,11 @@
 1. Every text gives its set of distinct five-word shingles and 24 band keys of six MinHash
    values each. Texts with the same set are one class from here on.
 2. Classes that share a band key are candidates. Of these, an odd sketch is made: the
-   smallest shingle of each of 1,024 ranges flips one bit of a bitmap, so that the number of
+   smallest shingle of each of 4,096 ranges flips one bit of a bitmap, so that the number of
    differing bits of two sketches tells how many of these samples differ.
-3. In each bucket, the sketches pick a spanning forest of likely links. These are checked on
-   the full sets, and the checked links are joined into components. A second pass then checks
-   every other likely link that would join two components, so none that matters is missed.
+3. In each bucket, the sketches tell which classes may be linked. Such pairs are checked on
+   their full sets, except where confirmed links join the two already. What leaves a bucket is
+   a spanning forest of its confirmed links, so a group of n copies gives n - 1 rows.
 
 Two texts at a similarity of 0.85 share no band with a probability of about 1 in 80,000.
 """
@@ -29,12 +29,13 @@ from autoledger.llm.hashing import mix, seeds, shingles, slices, word_hashes
 #: Texts are linked from this many per cent of common shingles.
 PERCENT = 85
 BANDS, ROWS = 24, 6
-RANGES_LOG2 = 10
-SKETCH_BITS = 2048
-#: Classes of a bucket that are compared in one piece; larger buckets are compared piece by piece.
-PIECE = 1024
+RANGES_LOG2 = 12
+SKETCH_BITS = 4096
+#: Classes and shingles of a bucket that are compared in one piece, about; of larger buckets,
+#: each two pieces meet once.
+PIECE, PIECE_SHINGLES = 1024, 2_000_000
 #: Standard errors by which an estimate may fall short and the link still be checked.
-TOLERANCE = 5.0
+TOLERANCE = 4.0
 
 SIGNATURE = "doc_id long, n_shingles long, fingerprint binary, bands array<long>"
 MEMBER = "node long, n_shingles long, samples long, sketch binary, shingles binary"
@@ -91,87 +92,88 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Bucket:
-    """The sketches of the classes in one bucket."""
+    """The classes of one bucket: ids, set sizes, sample counts, sketches and full sets."""
 
-    def __init__(self, sizes: np.ndarray, samples: np.ndarray, sketches: np.ndarray):
-        self.sizes, self.samples, self.sketches = sizes.astype(float), samples.astype(float), sketches
+    def __init__(self, rows: pa.Table):
+        rows = rows.combine_chunks()
+        self.nodes = rows["node"].to_numpy()
+        self.sizes, self.samples = (rows[name].to_numpy().astype(float) for name in ("n_shingles", "samples"))
+        self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(self.nodes), -1)
+        self.sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows["shingles"]]
 
-    def margin(self, one: int) -> np.ndarray:
-        """How far each class is above the least estimate with which ``one`` may be linked to it."""
+    def likely(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that may be linked to ``one`` by their sketches."""
         wanted, ranges = PERCENT / 100, 1 << RANGES_LOG2
-        differing = np.bitwise_count(self.sketches ^ self.sketches[one]).sum(axis=1, dtype=np.int64)
-        differing = np.minimum(differing / SKETCH_BITS, 0.499)
-        apart = -SKETCH_BITS / 2 * np.log1p(-2 * differing)
-        common = (self.samples + self.samples[one] - apart) / 2
-        union = (self.sizes + self.sizes[one]) / (1 + wanted)
+        sizes = self.sizes[others]
+        others = others[np.minimum(sizes, self.sizes[one]) * 100 >= PERCENT * np.maximum(sizes, self.sizes[one])]
+        differing = np.bitwise_count(self.sketches[others] ^ self.sketches[one]).sum(axis=1, dtype=np.int64)
+        apart = -SKETCH_BITS / 2 * np.log1p(-2 * np.minimum(differing / SKETCH_BITS, 0.499))
+        common = (self.samples[others] + self.samples[one] - apart) / 2
+        # What a pair at the threshold has in common, and how far estimates of it scatter.
+        union = (self.sizes[others] + self.sizes[one]) / (1 + wanted)
         filled = ranges * -np.expm1(-union / ranges)
         of_samples = filled * wanted * (1 - wanted) * (1 - filled / union)
-        of_bits = SKETCH_BITS / 16 * -np.expm1(-4 * apart / SKETCH_BITS) * np.exp(4 * apart / SKETCH_BITS)
-        slack = TOLERANCE * np.sqrt(of_samples + of_bits) + 2
-        near = (common - wanted * filled + slack) / filled
-        fits = np.minimum(self.sizes, self.sizes[one]) * 100 >= PERCENT * np.maximum(self.sizes, self.sizes[one])
-        return np.where(fits, near, -1.0)
+        flips = 2 * (1 - wanted) * filled
+        even = np.exp(-4 * flips / SKETCH_BITS)
+        of_bits = (SKETCH_BITS / 4 * (1 - even) - flips * even) / even / 4
+        return others[common >= wanted * filled - TOLERANCE * np.sqrt(of_samples + of_bits) - 1]
+
+    def confirmed(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` whose full set has enough in common with that of ``one``."""
+        own = self.sets[one]
+        values = np.concatenate([self.sets[other] for other in others])
+        shared = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        sizes = self.sizes[others].astype(np.int64)
+        common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes) - sizes)
+        return others[100 * common >= PERCENT * (len(own) + sizes - common)]
 
     def forest(self) -> Iterator[tuple[int, int]]:
-        """The likeliest links that join all classes which likely links can join."""
-        count = len(self.sizes)
-        best, origin, free = np.full(count, -1.0), np.zeros(count, np.int64), np.ones(count, bool)
-        for _ in range(count):
-            node = int(np.argmax(np.where(free, best, -2.0)))
-            if best[node] >= 0:
-                yield int(origin[node]), node
-            free[node] = False
-            near = self.margin(node)
-            better = near > best
-            best[better], origin[better] = near[better], node
-
-    def across(self, groups: np.ndarray) -> Iterator[tuple[int, int]]:
-        """All likely links between classes of different groups."""
-        for one in range(len(groups) - 1):
-            near = self.margin(one)[one + 1 :]
-            for other in np.flatnonzero((near >= 0) & (groups[one + 1 :] != groups[one])):
-                yield one, one + 1 + int(other)
-
-
-def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes to check, from rows that hold one bucket each; groups are null in the first pass."""
+        """Confirmed links that join all classes which any confirmed links join."""
+        group = np.arange(len(self.nodes))
+        for one in range(len(group) - 1):
+            others = np.arange(one + 1, len(group))
+            others = self.likely(one, others[group[others] != group[one]])
+            # Pieces, as the first links of a large group spare the check of its other members.
+            while len(others):
+                for other in self.confirmed(one, others[:64]):
+                    if group[other] != group[one]:
+                        yield self.nodes[one], self.nodes[other]
+                        group[group == group[other]] = group[one]
+                others = others[64:]
+                others = others[group[others] != group[one]]
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Confirmed links of each bucket; a bucket's rows follow one another."""
+
+    def linked(rows: pa.Table) -> pa.RecordBatch:
+        keys = rows["bucket"].to_numpy()
+        bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+        pairs = [pair for a, b in zip(bounds, bounds[1:]) if b > a + 1 for pair in Bucket(rows.slice(a, b - a)).forest()]
+        ends = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+    held: pa.Table | None = None
     for batch in batches:
-        column = batch.column("members")
-        offsets, rows = column.offsets.to_numpy(), column.values
-        nodes, sizes, samples, groups = (
-            rows.field(name).to_numpy(zero_copy_only=False) for name in ("node", "n_shingles", "samples", "component")
-        )
-        sketches = text_matrix(rows.field("sketch"))
-        found: list[tuple[int, int]] = []
-        for a, b in zip(offsets, offsets[1:]):
-            bucket = Bucket(sizes[a:b], samples[a:b], sketches[a:b])
-            links = bucket.forest() if (groups[a:b] < 0).all() else bucket.across(groups[a:b])
-            found += [(nodes[a + x], nodes[a + y]) for x, y in links]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        yield pa.record_batch([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], names=["a", "b"])
-
-
-def text_matrix(column: pa.Array) -> np.ndarray:
-    """Sketches as rows of 64-bit words."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-
-
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full sets have enough in common."""
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("one"), batch.column("other")):
-            one, other = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            keep.append(100 * common >= PERCENT * (len(one) + len(other) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held else rows
+        keys = rows["bucket"].to_numpy()
+        # The last bucket may go on in the next batch.
+        last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+        if last:
+            yield linked(rows.slice(0, last))
+        held = rows.slice(last)
+    if held:
+        yield linked(held)
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """Classes that share a band key: bucket, node. Buckets with the same nodes are one."""
-    keys = classes.select("node", F.explode("bands").alias("key"))
-    crowded = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    pieces = F.ceil(F.col("size") / PIECE).cast("int")
+    keys = classes.select("node", "n_shingles", F.explode("bands").alias("key"))
+    crowded = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
+    pieces = F.ceil(F.greatest(F.col("size") / PIECE, F.least(F.col("shingles") / PIECE_SHINGLES, "size"))).cast("int")
     dealt = keys.join(crowded, "key").select("key", "node", pieces.alias("pieces"), F.pmod(F.xxhash64("node"), pieces).cast("int").alias("piece"))
     # Each two pieces of a large bucket meet once.
     other = F.when(F.col("pieces") == 1, F.array(F.lit(0))).otherwise(
@@ -185,24 +187,6 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return named.distinct()
 
 
-def _links(buckets: DataFrame, members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Confirmed links: a forest of each bucket, or all links between different groups."""
-    rows = buckets.join(members.drop("shingles"), "node")
-    if groups is None:
-        rows = rows.withColumn("component", F.lit(-1).cast("long"))
-    else:
-        rows = rows.join(groups, "node", "left").withColumn("component", F.abs(F.xxhash64(F.coalesce("component", "node"))))
-        mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        rows = rows.join(mixed.select("bucket"), "bucket", "left_semi")
-    listed = rows.groupBy("bucket").agg(F.collect_list(F.struct("node", "n_shingles", "samples", "sketch", "component")).alias("members"))
-    likely = staged(listed.select("members").mapInArrow(_likely_links, "a long, b long").distinct(), "likely-links")
-    sets = members.select("node", "shingles")
-    return (
-        likely.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-        .select("a", "b", "one", "other").mapInArrow(_confirmed, "a long, b long")
-    )
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near copies of each document: doc_id, n_shingles, component_id, kept.
 
@@ -215,13 +199,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = staged(texts.mapInArrow(_signatures, SIGNATURE), "near-signatures")
     with_words = signatures.where("doc_id is not null and fingerprint is not null")
     same = with_words.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    classes = with_words.join(same.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "bands")
+    classes = with_words.join(same.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "bands")
     buckets = staged(_buckets(classes), "near-buckets")
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
     members = staged(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_members, MEMBER), "near-members")
-    first = staged(_links(buckets, members, None), "near-links")
-    rest = staged(_links(buckets, members, components(first)), "near-links")
-    groups = components(first.unionAll(rest))
+    rows = buckets.join(members, "node").repartition("bucket").sortWithinPartitions("bucket")
+    groups = components(rows.mapInArrow(_links, "a long, b long"))
     by_set = same.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return signatures.join(by_set, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
