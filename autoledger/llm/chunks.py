@@ -1,7 +1,8 @@
 """A table of distinct chunks of text, each encoded once and joined back by its position.
 
 Texts are cut only where no token can cross, so a text's tokens are those of its chunks in a
-row. A table serves one task and forgets its chunks when it is full.
+row. A table lives as long as its Python worker; when it is full, it forgets the chunks that
+were not met since it was last full.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ class ChunkTable:
     the boundaries proper.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: Callable[[str], bool], most: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: Callable[[str], bool], most: int = 600_000):
         self.encode, self.boundary, self.odd, self.most = encode, re.compile(boundary), odd, most
         self.entries: dict[str, object] = {}
+        self.former: dict[str, object] = {}
 
     def _windows(self, text: str) -> Iterator[str]:
         start = 0
@@ -34,16 +36,19 @@ class ChunkTable:
             start = cut.end()
         yield text[start:]
 
-    def _found(self, chunks: list[str]) -> list | None:
+    def _found(self, chunks: list[str]) -> list:
         found = list(map(self.entries.get, chunks))
         if None not in found:
             return found
-        missing = list({c for c, entry in zip(chunks, found) if entry is None})
-        if len(self.entries) + len(missing) > self.most:
-            self.entries = {}
-            missing = list(set(chunks))
-        self.entries.update(zip(missing, self.encode(missing)))
-        return list(map(self.entries.__getitem__, chunks))
+        missing = {c for c, entry in zip(chunks, found) if entry is None}
+        known = {c: self.former[c] for c in missing if c in self.former}
+        missing = list(missing.difference(known))
+        new = known | dict(zip(missing, self.encode(missing))) if missing else known
+        found = [new[c] if entry is None else entry for c, entry in zip(chunks, found)]
+        if len(self.entries) + len(new) > self.most:
+            self.former, self.entries = self.entries, {}
+        self.entries.update(new)
+        return found
 
     def rows(self, text: str) -> Iterator[list]:
         """The entries of a text's chunks in order, in lists of one window each."""

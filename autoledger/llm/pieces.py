@@ -8,6 +8,7 @@ so each distinct one is segmented once and its ids are joined back by position.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -53,6 +54,12 @@ class Coder:
         return b"".join([ids for ids, _ in entries]), " ".join([word for _, word in entries])
 
 
+@lru_cache(maxsize=1)
+def coder(model: bytes) -> Coder:
+    """The coder of this worker; its table serves all its tasks."""
+    return Coder(model)
+
+
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """All columns of ``docs``, with ids and decoded in place of columns of those names.
 
@@ -63,9 +70,8 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(model)
         for texts in batches:
-            coded = [coder.code(text.as_py()) for text in texts]
+            coded = [coder(model).code(text.as_py()) for text in texts]
             offsets = np.cumsum([0] + [len(ids) // 4 for ids, _ in coded])
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join([ids for ids, _ in coded]), np.int32)))
             yield pa.StructArray.from_arrays([ids, pa.array([text for _, text in coded], pa.string())], names=["ids", "decoded"])

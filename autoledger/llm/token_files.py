@@ -9,9 +9,11 @@ tells where each document starts.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ BATCH = SEQUENCE * SEQUENCES_PER_BATCH
 INDEX = "part int, file string, doc_id long, first long, n_tokens long"
 
 
+#: Marks that never join the letters in front of them, and letters.
+MARKS = ".,;:!?*#$%&|"
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
 class Encoder:
     """Byte-level BPE ids of texts as the library gives them, from a table of distinct words.
 
@@ -45,13 +52,25 @@ class Encoder:
             word for word, _ in split.pre_tokenize_str("a b,  c\n d ")
         ] == ["a", "Ġb", ",", "Ġ", "Ġc", "Ċ", "Ġd", "Ġ"]
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.table = ChunkTable(
-            lambda words: self._encode([" " + word for word in words]), r" (?=\S)", lambda word: not word or word[0].isspace()
-        )
+        self.table = ChunkTable(self._encode_words, r" (?=\S)", lambda word: not word or word[0].isspace())
+        self.marks: dict[str, bytes] = {"": b""}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words behind a blank. Marks behind plain letters are words of their own."""
+        stems = [word.rstrip(MARKS) for word in words]
+        stems = [stem if LETTERS.fullmatch(stem) else word for word, stem in zip(words, stems)]
+        marks = [word[len(stem) :] for word, stem in zip(words, stems)]
+        for mark in set(marks).difference(self.marks):
+            self.marks[mark] = self._encode([mark])[0]
+        new = list(dict.fromkeys(stems))
+        known = {stem: self.table.entries.get(stem) or self.table.former.get(stem) for stem in new}
+        new = [stem for stem in new if known[stem] is None]
+        known.update(zip(new, self._encode([" " + stem for stem in new])))
+        return [known[stem] + self.marks[mark] for stem, mark in zip(stems, marks)]
+
     def encode(self, text: str) -> bytes:
         if not self.apart:
             return self._encode([text])[0]
@@ -68,6 +87,14 @@ def store_of(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path)) if ":" in path else (fs.LocalFileSystem(), path)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """The encoder of this worker; its table serves all its tasks."""
+    # One thread for each task: Spark runs as many tasks as there are cores.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(definition)
+
+
 class SequenceFile:
     """Packs ids into sequences and writes them batch by batch."""
 
@@ -134,7 +161,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
         definition = file.read()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, target, first = Encoder(definition), None, 0
+        encoder, target, first = encoder_of(definition), None, 0
         part = TaskContext.get().partitionId()
         path = f"{folder}/sequences/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         end = np.array([end_id], encoder.kind).tobytes()
