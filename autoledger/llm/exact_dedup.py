@@ -94,15 +94,19 @@ def deduplicate(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def distinct_texts(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of both tables whose text stays; rows that repeat a doc_id and text become one."""
+    """The rows of both tables whose text stays; rows that repeat a doc_id and text become one.
+
+    Rows without a doc_id are compared with one another only.
+    """
     decided = staged(deduplicate(earlier, new), "exact-duplicates")
     dropped = decided.where("not kept").select("doc_id").distinct()
     kept = earlier.unionByName(new).join(dropped, "doc_id", "left_anti")
-    repeated = staged(decided.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-rows")
+    left = decided.where("kept or doc_id is null").groupBy(F.col("doc_id").alias("again"))
+    repeated = staged(left.agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("again"), "repeated-rows")
     if repeated.isEmpty():
         return kept
-    again = F.col("doc_id").eqNullSafe(repeated["doc_id"])
-    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    same = F.col("doc_id").eqNullSafe(F.col("again"))
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def split_by_age(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

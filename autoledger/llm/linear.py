@@ -67,9 +67,10 @@ def labelled_features(labelled: DataFrame, features: Features, most: int) -> Dat
 
 def examples(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Labels and feature lists of all rows of one task, in the order of ``place``."""
-    table = pa.Table.from_batches(list(batches)).sort_by([("place", "ascending"), ("label", "ascending")]).combine_chunks()
-    if not table.num_rows:
+    rows = [batch for batch in batches if batch.num_rows]
+    if not rows:
         return np.zeros(0, np.int64), []
+    table = pa.Table.from_batches(rows).sort_by([("place", "ascending"), ("label", "ascending")]).combine_chunks()
     lists = table["features"].chunk(0)
     offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
     return table["label"].to_numpy(), [values[a:b] for a, b in zip(offsets, offsets[1:])]
