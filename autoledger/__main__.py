@@ -4,8 +4,8 @@
 
 JOB is a function name of ``autoledger.jobs`` (``python -m autoledger --list`` prints
 them), BASE the folder holding the tables. With ``--out`` the result is written there,
-otherwise the first rows are printed. The session comes from ``spark-submit`` settings
-when run on a cluster; locally ``local_session`` is used.
+otherwise the first rows are printed. Master and storage come from the ``spark-submit``
+settings; ``--local`` runs on this machine with temporary storage.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from autoledger import jobs
+from autoledger.session import local_session
 
 
 def job_names() -> list[str]:
@@ -35,17 +36,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--local", action="store_true", help="use a local session with temporary storage")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
         return 0
     if args.job not in job_names() or not args.base:
         parser.error(f"unknown job {args.job!r} or missing BASE; use --list")
-    active = SparkSession.getActiveSession()
-    if active is None:
-        from autoledger.session import local_session
-
-        active = local_session()
+    active = local_session() if args.local else SparkSession.builder.getOrCreate()
     df = getattr(jobs, args.job)(active, args.base)
     if args.out:
         writer = df.write.mode("errorifexists")

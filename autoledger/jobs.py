@@ -8,7 +8,9 @@ read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from autoledger.operators import merge, relational
 from autoledger.operators.merge import TableStore
 from autoledger.plans import curate, erp, generate, inventory, ml, quality, reports
 from autoledger.sources import sinks, streams
-from autoledger.sources.tables import Tables, table_path
+from autoledger.sources.tables import ALL_TABLES, Tables, table_path
 from autoledger.streaming import jobs as streaming
 
 log = logging.getLogger("autoledger.jobs")
@@ -48,8 +50,8 @@ def top_dealers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per dealer region, zero prices kept, NULL region its own row."""
-    t = _t(spark, base)
-    return reports.revenue_by_region(t.vehicle_sales, t.dealerships)
+    # Read from the copy laid out by dealer, which is made when the sales are published.
+    return reports.revenue_by_region(clustered_sales_copy(spark, base), _t(spark, base).dealerships)
 
 
 def segment_monthly_units(spark: SparkSession, base: str) -> DataFrame:
@@ -230,17 +232,8 @@ def table_profile(spark: SparkSession, base: str) -> DataFrame:
     return quality.table_profile(_t(spark, base).vehicle_sales)
 
 
-# Row-count bounds per table for the presence check: at least one row, at most a billion.
-ROW_COUNT_BOUNDS = (
-    ("dealerships", 1, 1_000_000_000),
-    ("vehicle_sales", 1, 1_000_000_000),
-    ("service_orders", 1, 1_000_000_000),
-    ("parts_stock", 1, 1_000_000_000),
-    ("erp_customers", 1, 1_000_000_000),
-    ("erp_materials", 1, 1_000_000_000),
-    ("erp_doc_headers", 1, 1_000_000_000),
-    ("erp_doc_items", 1, 1_000_000_000),
-)
+# Row-count bounds per table for the presence check: at least one row, and no upper limit.
+ROW_COUNT_BOUNDS = tuple((name, 1, None) for name in ALL_TABLES)
 
 
 def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -345,21 +338,26 @@ def header_item_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return erp.header_item_reconciliation(t.erp_doc_headers, t.erp_doc_items)
 
 
-def _new_store(spark: SparkSession, layer: str, name: str) -> TableStore:
-    db = sinks.layer_db(layer)
-    return TableStore(spark, f"{sinks.storage_root(spark)}/{db}.db/{name}/store-{sinks.run_id()}")
+def _source_key(base: str) -> str:
+    """A short name for a source folder, the same in every run."""
+    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _store(spark: SparkSession, layer: str, name: str, base: str) -> TableStore:
+    """The store of one source folder's merged tables; each run goes on from the last commit."""
+    return TableStore(spark, f"{sinks.storage_root(spark)}/{sinks.layer_db(layer)}.db/{name}/source-{_source_key(base)}")
 
 
 def customer_history_scd2(spark: SparkSession, base: str) -> DataFrame:
     """Customer master history as validity intervals with a current flag, merged into a history store."""
-    store = _new_store(spark, "silver", "customer_history")
+    store = _store(spark, "silver", "customer_history", base)
     return erp.merge_customer_history(store, _t(spark, base).erp_customers)
 
 
 def erp_documents_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Load ERP extracts newer than the committed high-water mark into the flat silver table."""
     t = _t(spark, base)
-    store = _new_store(spark, "silver", "erp_documents")
+    store = _store(spark, "silver", "erp_documents", base)
     return erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers, t.erp_customers,
                                          t.erp_materials)
 
@@ -412,33 +410,19 @@ def inventory_defect_injection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seeded_table_generation(spark: SparkSession, base: str) -> DataFrame:
-    """Generate a network as large as the tables under ``base``, publish and describe it.
+    """Draw a network of tables from those under ``base``, seed defects, publish and describe it.
 
     Returns one row per generated table with its layer, name and written row count.
     """
-    t = _t(spark, base)
-    counts = {
-        "dealers": t.dealerships.select("dealer_id").distinct(),
-        "vehicle_sales": t.vehicle_sales,
-        "service_orders": t.service_orders,
-        "parts_stock": t.parts_stock,
-        "customers": t.erp_customers.select("mandt", "kunnr").distinct(),
-        "materials": t.erp_materials,
-        "headers": t.erp_doc_headers.select("mandt", "vbeln").distinct(),
-    }
-    sizes = {k: df.count() for k, df in counts.items()}
-    tables = generate.generate_network(spark, sizes, seed=42)
+    tables = generate.generate_network(_t(spark, base), seed=42)
     sinks.ensure_layers(spark)
-    rows = []
+    counted = []
     for name, df in tables.items():
         layer, comment = generate.GENERATED_TABLES[name]
         written = sinks.publish_table(df, layer, f"generated_{name}", comment)
-        rows.append(written.agg(F.lit(layer).alias("layer"), F.lit(f"generated_{name}").alias("table_name"),
-                                F.count(F.lit(1)).alias("row_count")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        counted.append(written.agg(F.lit(layer).alias("layer"), F.lit(f"generated_{name}").alias("table_name"),
+                                   F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.unionByName, counted)
 
 
 # --------------------------------------------------------------------------- features and models
@@ -503,16 +487,15 @@ def dealer_segmentation(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The latest version of each sale id, upserted into a current-sales table."""
-    store = _new_store(spark, "silver", "sales_current")
-    return merge.upsert_latest(store, "sales_current", _t(spark, base).vehicle_sales, "sale_id", "recorded_at",
-                               batch_id="vehicle_sales")
+    store = _store(spark, "silver", "sales_current", base)
+    return merge.upsert_latest(store, "sales_current", _t(spark, base).vehicle_sales, "sale_id", "recorded_at")
 
 
 def service_order_current_state(spark: SparkSession, base: str) -> DataFrame:
     """The latest version of each service order, merged into a current-state table."""
-    store = _new_store(spark, "silver", "service_orders_current")
+    store = _store(spark, "silver", "service_orders_current", base)
     return merge.upsert_latest(store, "service_orders_current", _t(spark, base).service_orders,
-                               "service_order_id", "updated_at", batch_id="service_orders")
+                               "service_order_id", "updated_at")
 
 
 def sales_dedup_by_key(spark: SparkSession, base: str) -> DataFrame:
@@ -563,34 +546,34 @@ TABLE_DESCRIPTIONS = {
 
 # --------------------------------------------------------------------------- streaming
 
-def _stream_state(spark: SparkSession, name: str) -> tuple[TableStore, str, str]:
-    run = sinks.run_id()
-    root = f"{sinks.state_root(spark)}/streaming/{name}/{run}"
+def _stream_state(spark: SparkSession, name: str, base: str) -> tuple[TableStore, str, str]:
+    """Store, checkpoint and folder of one source's stream; a restart goes on from them."""
+    root = f"{sinks.storage_root(spark)}/_streams/{name}/source-{_source_key(base)}"
     return TableStore(spark, f"{root}/store"), f"{root}/checkpoint", root
 
 
 def streaming_dealer_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Valid on-time revenue per dealer and sale day maintained from the sales capture stream."""
-    store, checkpoint, root = _stream_state(spark, "dealer_daily_revenue")
+    store, checkpoint, root = _stream_state(spark, "dealer_daily_revenue", base)
     stream = streams.stream_table(spark, base, "vehicle_sales")
     return streaming.run_dealer_daily_revenue(stream, store, checkpoint, f"{root}/finalized")
 
 
 def streaming_sales_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Re-sent sale rows dropped from the capture stream; the latest version per sale id upserted."""
-    store, checkpoint, _ = _stream_state(spark, "sales_dedup")
+    store, checkpoint, _ = _stream_state(spark, "sales_dedup", base)
     return streaming.run_sales_dedup(streams.stream_table(spark, base, "vehicle_sales"), store, checkpoint)
 
 
 def streaming_csi_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Weekly low-satisfaction alerts per dealer maintained from the service-order update stream."""
-    store, checkpoint, _ = _stream_state(spark, "csi_alerts")
+    store, checkpoint, _ = _stream_state(spark, "csi_alerts", base)
     return streaming.run_csi_alerts(streams.stream_table(spark, base, "service_orders"), store, checkpoint)
 
 
 def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Daily country KPIs from the sales and service streams joined to the dealer lookup."""
-    store, checkpoint, root = _stream_state(spark, "daily_kpis")
+    store, checkpoint, root = _stream_state(spark, "daily_kpis", base)
     service_store = TableStore(spark, f"{root}/service_store")
     return streaming.run_daily_kpis(
         streams.stream_table(spark, base, "vehicle_sales"), streams.stream_table(spark, base, "service_orders"),

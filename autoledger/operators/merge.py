@@ -18,9 +18,10 @@ idempotent: applying a batch twice, or a batch of older versions, changes nothin
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +29,9 @@ from pyspark.sql import types as T
 from autoledger.operators.relational import latest_by
 from autoledger.sources.sinks import run_id
 
-# Target rows per hash bucket of a keyed table, and the most buckets a table gets.
+# Rows per hash bucket of a keyed table, at most on average; a table that outgrows its buckets
+# is written anew with twice as many.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -45,9 +46,10 @@ class TableStore:
     A store has a single writer at a time: concurrent loads must use separate stores.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
         self._latest: dict[str, Any] | None = None
         self._loaded = False
         self._staged: dict[str, str] = {}
@@ -124,48 +126,47 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).join(keys_df.select(*keys), keys, "left_semi")
 
-    @staticmethod
-    def bucket_count(first_batch: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET,
-                     max_buckets: int = MAX_BUCKETS) -> int:
-        """Buckets for a new table: about ``rows_per_bucket`` rows each, from its first batch."""
-        n = first_batch.count()
-        return int(min(max_buckets, max(1, -(-n // rows_per_bucket))))
+    def _entry(self, name: str) -> dict | None:
+        """What the staged or else the committed version of a bucketed table consists of."""
+        commit = self.latest_commit()
+        entry = self._staged_entries.get(name) or (commit["tables"].get(name) if commit else None)
+        if isinstance(entry, str):
+            raise ValueError(f"{name} is not a bucketed table")
+        return entry
 
-    def replace_bucketed(self, name: str, keys_df: DataFrame, rows: DataFrame, keys: Sequence[str],
-                         buckets: int | None = None) -> DataFrame:
-        """Replace, in table ``name``, every row whose key is in ``keys_df`` by ``rows``.
+    def _rewrite(self, name: str, keys: list[str], keys_df: DataFrame, added: DataFrame, buckets: int | None,
+                 combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the buckets of ``keys_df`` by what ``combine`` makes of their rows and ``added``.
 
-        Only the hash buckets of those keys are read and rewritten; a bucket left without
-        rows is dropped from the manifest. Returns the whole table as it will be committed.
+        A table whose buckets have become too large is rewritten whole, with more of them.
         """
-        keys = list(keys)
-        previous = self._staged_entries.get(name)
-        if previous is None:
-            c = self.latest_commit()
-            previous = c["tables"].get(name) if c else None
-        n = previous["n"] if previous else (buckets or self.bucket_count(rows))
+        previous = self._entry(name)
+        added = added.persist(StorageLevel.DISK_ONLY)
+        total = added.count() + (previous["rows"] if previous else 0)
+        n = previous["n"] if previous else buckets or 1
+        while buckets is None and total > n * self.rows_per_bucket:
+            n *= 2
+        schema = T.StructType.fromJson(json.loads(previous["schema"])) if previous else added.schema
+        kept = dict(previous["buckets"]) if previous else {}
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
-        touched = sorted(r[0] for r in keys_df.select(bucket.alias("_b")).distinct().collect())
-        entry = dict(previous) if previous else {"n": n, "keys": keys, "schema": rows.schema.json(), "buckets": {}}
-        entry["buckets"] = dict(entry["buckets"])
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        paths = [entry["buckets"][str(b)] for b in touched if str(b) in entry["buckets"]]
-        new_rows = rows.select(*schema.fieldNames())
-        if paths:
-            kept = self.spark.read.schema(schema).parquet(*paths).join(keys_df.select(*keys), keys, "left_anti")
-            new_rows = kept.unionByName(new_rows)
-        for b in touched:
-            entry["buckets"].pop(str(b), None)
-        if touched:
-            base = f"{self.root}/{name}/v-{run_id()}"
-            (new_rows.withColumn("_b", bucket).repartition(len(touched), "_b")
-             .write.mode("errorifexists").partitionBy("_b").parquet(base))
-            written = {f.split("/_b=")[1].split("/")[0] for f in self.spark.read.parquet(base).inputFiles()} \
-                if self._has_files(base) else set()
-            for b in written:
-                entry["buckets"][b] = f"{base}/_b={b}"
-        self._staged_entries[name] = entry
-        return self._load(entry)
+        if previous and n == previous["n"]:
+            touched = [str(r[0]) for r in keys_df.select(bucket.alias("_b")).distinct().collect()]
+        else:
+            touched = list(kept)
+        paths = sorted(kept.pop(b) for b in touched if b in kept)
+        current = self.spark.read.schema(schema).parquet(*paths) if paths else None
+        rows = combine(current, added.select(*schema.fieldNames()))
+        base = f"{self.root}/{name}/v-{run_id()}"
+        rows.withColumn("_b", bucket).repartition("_b").write.mode("errorifexists").partitionBy("_b").parquet(base)
+        added.unpersist()
+        if self._has_files(base):
+            for file in self.spark.read.parquet(base).inputFiles():
+                b = file.split("/_b=")[1].split("/")[0]
+                kept[b] = f"{base}/_b={b}"
+        entry = {"n": n, "keys": keys, "schema": schema.json(), "buckets": kept, "rows": 0}
+        table = self._load(entry)
+        self._staged_entries[name] = entry | {"rows": table.count()}
+        return table
 
     def _has_files(self, path: str) -> bool:
         try:
@@ -175,47 +176,32 @@ class TableStore:
                 return False
             raise
 
+    def replace_bucketed(self, name: str, keys_df: DataFrame, rows: DataFrame, keys: Sequence[str],
+                         buckets: int | None = None) -> DataFrame:
+        """Replace, in table ``name``, every row whose key is in ``keys_df`` by ``rows``.
+
+        Only the hash buckets of those keys are read and rewritten; a bucket left without
+        rows is dropped from the manifest. Returns the whole table as it will be committed.
+        """
+        keys = list(keys)
+
+        def combine(current: DataFrame | None, new: DataFrame) -> DataFrame:
+            return new if current is None else current.join(keys_df.select(*keys), keys, "left_anti").unionByName(new)
+
+        return self._rewrite(name, keys, keys_df, rows, buckets, combine)
+
     def upsert_bucketed(self, name: str, batch: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
                         buckets: int | None = None) -> DataFrame:
         """Merge ``batch`` into table ``name`` keeping the latest version per key, rewriting
         only the buckets the batch touches; returns the whole table as it will be committed.
 
-        Rows live in hash buckets of the key, each bucket in its own folder; the number of
-        buckets is fixed when the table is created (``buckets``, or about
-        ``ROWS_PER_BUCKET`` rows per bucket of the first batch). A
-        merge reads the committed files of the touched buckets only, keeps the latest
-        version per key over them and the batch, and writes those buckets anew (one task
-        per bucket); untouched buckets keep their files. Only the touched bucket numbers,
-        at most ``buckets`` integers, reach the driver. The new version is staged and
-        becomes visible with the next ``commit``.
+        Rows live in hash buckets of the key, each bucket in its own folder. The number of
+        buckets doubles when the table outgrows them, unless ``buckets`` fixes it. Only the
+        touched bucket numbers reach the driver. The new version is staged and becomes visible
+        with the next ``commit``.
         """
         keys = [key] if isinstance(key, str) else list(key)
-        previous = self._staged_entries.get(name)
-        if previous is None:
-            c = self.latest_commit()
-            previous = c["tables"].get(name) if c else None
-        if isinstance(previous, str):
-            raise ValueError(f"{name} is not a bucketed table")
-        n = previous["n"] if previous else (buckets or self.bucket_count(batch))
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
-        rows = batch.withColumn("_b", bucket)
-        touched = sorted(r[0] for r in rows.select("_b").distinct().collect())
-        entry = dict(previous) if previous else {
-            "n": n, "keys": keys, "schema": batch.schema.json(), "buckets": {}}
-        entry["buckets"] = dict(entry["buckets"])
-        current_paths = [entry["buckets"][str(b)] for b in touched if str(b) in entry["buckets"]]
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        current = None
-        if current_paths:
-            current = self.spark.read.schema(schema).parquet(*current_paths).withColumn("_b", bucket)
-        merged = merge_latest(current, rows.select(*schema.fieldNames(), "_b"), keys, order)
-        if touched:
-            base = f"{self.root}/{name}/v-{run_id()}"
-            merged.repartition(len(touched), "_b").write.mode("errorifexists").partitionBy("_b").parquet(base)
-            for b in touched:
-                entry["buckets"][str(b)] = f"{base}/_b={b}"
-        self._staged_entries[name] = entry
-        return self._load(entry)
+        return self._rewrite(name, keys, batch, batch, buckets, lambda current, new: merge_latest(current, new, keys, order))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new, not yet committed version of ``name`` and return it read back.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -369,62 +370,84 @@ LEFT JOIN erp_materials m ON m.mandt = i.mandt AND m.matnr = i.matnr
 
 def incremental_document_load(store: TableStore, items: DataFrame, headers: DataFrame,
                               customers: DataFrame, materials: DataFrame) -> DataFrame:
-    """Load ERP extracts newer than the committed high-water mark into the flat silver table.
+    """Load ERP extract rows that are not loaded yet into the flat silver table.
 
     Steps of one load:
 
-    1. read only extract rows with ``extracted_at`` above the high-water mark (the filter
-       is pushed into the Parquet scans);
+    1. take the extract rows that the store doesn't have: those above their table's high-water
+       mark, and late ones that are newer than the current version of their key;
     2. merge them into the current item, header and customer tables (latest version per
        key), rewriting only the hash buckets the new rows touch;
     3. rebuild the flat rows of the documents they touch (new items, new headers, headers
-       of changed customers) and replace those documents' rows in the silver table, whose
-       rows are unique by ``surrogate_key`` and bucketed by document, so only the buckets
-       of touched documents are rewritten;
-    4. commit all tables and the new high-water mark together.
+       of changed customers, items of changed materials) and replace those documents' rows
+       in the silver table, whose rows are unique by ``surrogate_key`` and bucketed by
+       document, so only the buckets of touched documents are rewritten;
+    4. commit all tables and the marks together.
 
     Items whose header has not arrived stay in the current item table, listed by
     ``quarantined_items``, and enter the silver table in the load that brings their header.
     A load that stops before step 4 is simply redone by the next run.
     """
-    hwm = store.meta().get("high_water_mark")
-    def newer(df: DataFrame) -> DataFrame:
-        return df if hwm is None else df.where(F.col("extracted_at") > F.lit(hwm).cast("timestamp"))
-
-    new_items, new_headers, new_customers = newer(items), newer(headers), newer(customers)
-    marks = (new_items.select("extracted_at").unionByName(new_headers.select("extracted_at"))
-             .unionByName(new_customers.select("extracted_at")).agg(F.max("extracted_at").alias("m")).first())
-    if marks is None or marks["m"] is None:
-        current = store.read("flat_documents")
-        return current if current is not None else flat_documents(items.limit(0), headers.limit(0),
-                                                                   customers.limit(0), materials)
-
+    marks = dict(store.meta().get("high_water_marks", {}))
+    extracts = {"items": (items, ITEM_KEY), "headers": (headers, HEADER_KEY), "customers": (customers, CUSTOMER_KEY)}
+    new = {name: not_loaded(df, store.read(name), key, marks.get(name)).persist(StorageLevel.DISK_ONLY)
+           for name, (df, key) in extracts.items()}
+    texts = materials.select(*MATERIAL_KEY, "maktx").dropDuplicates(list(MATERIAL_KEY))
+    known = store.read("materials")
+    changed = texts if known is None else texts.join(
+        known.withColumnRenamed("maktx", "_known").withColumn("_old", F.lit(True)), list(MATERIAL_KEY), "left"
+    ).where(F.col("_old").isNull() | ~F.col("maktx").eqNullSafe(F.col("_known"))).select(*MATERIAL_KEY)
     first_load = store.read("flat_documents") is None
-    cur_items = store.upsert_bucketed("items", new_items, list(ITEM_KEY), "extracted_at")
-    cur_headers = store.upsert_bucketed("headers", new_headers, list(HEADER_KEY), "extracted_at")
-    cur_customers = store.upsert_bucketed("customers", new_customers, list(CUSTOMER_KEY), "extracted_at")
+    for name, df in new.items():
+        # Microseconds since 1970, whatever the time zone of the session or the machine.
+        newest = df.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
+        if newest is not None:
+            marks[name] = max(newest, marks.get(name, newest))
+    if not first_load and all(df.isEmpty() for df in [*new.values(), changed]):
+        return store.read("flat_documents")
+
+    cur_items, cur_headers, cur_customers = (
+        store.upsert_bucketed(name, new[name], list(key), "extracted_at") for name, (_, key) in extracts.items()
+    )
     doc_keys = ["mandt", "document_id"]
     if first_load:
         flat = flat_documents(cur_items, cur_headers, cur_customers, materials).select(*FLAT_COLUMNS)
         store.replace_bucketed("flat_documents", flat.select(*doc_keys).distinct(), flat, doc_keys)
     else:
         touched = (
-            new_items.select(*HEADER_KEY)
-            .unionByName(new_headers.select(*HEADER_KEY))
-            .unionByName(cur_headers.join(new_customers.select(*CUSTOMER_KEY).distinct(), list(CUSTOMER_KEY),
+            new["items"].select(*HEADER_KEY)
+            .unionByName(new["headers"].select(*HEADER_KEY))
+            .unionByName(cur_headers.join(new["customers"].select(*CUSTOMER_KEY).distinct(), list(CUSTOMER_KEY),
                                           "left_semi").select(*HEADER_KEY))
+            .unionByName(cur_items.join(changed, list(MATERIAL_KEY), "left_semi").select(*HEADER_KEY))
             .distinct()
         )
         rebuilt = flat_documents(
             cur_items.join(touched, list(HEADER_KEY), "left_semi"), cur_headers, cur_customers, materials
         ).select(*FLAT_COLUMNS)
         store.replace_bucketed("flat_documents", touched.withColumnRenamed("vbeln", "document_id"), rebuilt, doc_keys)
-    meta = dict(store.meta())
-    meta["high_water_mark"] = marks["m"].isoformat(sep=" ")
-    store.commit({}, meta)
+    store.stage("materials", texts)
+    store.commit({}, {**store.meta(), "high_water_marks": marks})
+    for df in new.values():
+        df.unpersist()
     return store.read("flat_documents")
 
 
+def not_loaded(extract: DataFrame, current: DataFrame | None, key: Sequence[str], mark: int | None) -> DataFrame:
+    """Rows of ``extract`` newer than the current version of their key.
+
+    Rows above ``mark`` (microseconds since 1970) are newer than anything loaded and need no
+    comparison; only those that arrived late are looked up.
+    """
+    if current is None or mark is None:
+        return extract
+    at = F.timestamp_micros(F.lit(mark))
+    loaded = current.select(*key, F.col("extracted_at").alias("_loaded"))
+    late = extract.where(F.col("extracted_at") <= at).join(loaded, list(key), "left")
+    late = late.where(F.col("_loaded").isNull() | (F.col("extracted_at") > F.col("_loaded")))
+    return extract.where(F.col("extracted_at") > at).unionByName(late.select(*extract.columns))
+
+
 def quarantined_items(store: TableStore) -> DataFrame | None:
     """Current items whose document header has not arrived yet."""
     items, headers = store.read("items"), store.read("headers")

@@ -133,18 +133,17 @@ def train_test_split(service: DataFrame, seed: int = 42, test_fraction: float =
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """n, RMSE and R2 (label first) of predictions, in a single aggregation pass.
 
-    The total sum of squares is taken from the sums of the label and of its square,
-    which needs no second pass over the label's mean.
+    The total sum of squares is the label's variance times n, which is exactly 0 for a
+    constant label; R2 is then NULL.
     """
     y = F.col(label).cast("double")
     resid = y - F.col(prediction)
     agg = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(resid * resid).alias("ss_res"),
-        F.sum(y).alias("sy"),
-        F.sum(y * y).alias("syy"),
+        F.var_pop(y).alias("variance"),
     )
-    ss_tot = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), F.col("n").cast("double"))
+    ss_tot = F.col("variance") * F.col("n")
     return agg.select(
         "n",
         F.sqrt(F.try_divide(F.col("ss_res"), F.col("n").cast("double"))).alias("rmse"),
@@ -350,8 +349,8 @@ def feature_drift_psi(service: DataFrame, baseline: tuple[str, str] = DRIFT_BASE
                                  "feature string, bin int")
     full = grid.join(counts, ["feature", "bin"], "left").fillna(0, ["nb", "nc"])
     totals = Window.partitionBy("feature")
-    p = F.greatest(F.try_divide(F.col("nb").cast("double"), F.sum("nb").over(totals)), F.lit(PSI_FLOOR))
-    q = F.greatest(F.try_divide(F.col("nc").cast("double"), F.sum("nc").over(totals)), F.lit(PSI_FLOOR))
+    p = F.try_divide(F.col("nb").cast("double"), F.sum("nb").over(totals))
+    q = F.try_divide(F.col("nc").cast("double"), F.sum("nc").over(totals))
     shares = full.select("feature", "nb", "nc",
                          F.when(F.col("nb") == 0, F.lit(PSI_FLOOR)).otherwise(p).alias("p"),
                          F.when(F.col("nc") == 0, F.lit(PSI_FLOOR)).otherwise(q).alias("q"))

@@ -298,17 +298,16 @@ UNION ALL SELECT 'obsolete_moved', 'parts_stock',
 
 
 def _error_text(exc: Exception) -> str:
-    return (str(exc).strip().splitlines() or [type(exc).__name__])[0][:500]
+    return str(exc).strip() or type(exc).__name__
 
 
 def data_quality_scorecard(spark: SparkSession, tables: dict[str, DataFrame | Callable[[], DataFrame]],
                            rules: Sequence[Rule] | None = None) -> DataFrame:
     """Evaluate every rule and report its violation count, or its error.
 
-    Predicate rules of one table are fused into a single ``count_if`` aggregation, so each
-    table is scanned once for all of them. Each rule is first resolved against its table's
-    schema; a rule whose table or columns cannot be resolved yields a row with the error
-    and NULL violations while the other rules still run.
+    Predicate rules of one table are counted in a single pass. When that pass fails, each of
+    its rules is counted alone, so that a rule which can't run leaves the others their counts:
+    it yields a row with the error and NULL violations.
     """
     rules = list(rules or default_rules())
     resolved: dict[str, DataFrame] = {}
@@ -316,54 +315,38 @@ def data_quality_scorecard(spark: SparkSession, tables: dict[str, DataFrame | Ca
     for name, source in tables.items():
         try:
             resolved[name] = source() if callable(source) else source
-            resolved[name].schema
         except Exception as exc:  # a missing table is reported, not raised
             errors[name] = _error_text(exc)
+    counts: dict[str, int] = {}
 
-    results: list[DataFrame] = []
-    failed: list[tuple[str, str, str]] = []
-    by_table: dict[str, list[tuple[str, Column]]] = {}
-    for rule in rules:
-        if rule.table in errors:
-            failed.append((rule.name, rule.table, errors[rule.table]))
-            continue
-        if rule.table not in resolved:
-            failed.append((rule.name, rule.table, f"table {rule.table} is not available"))
+    def count(named: Sequence[Rule]) -> None:
+        table = resolved[named[0].table]
+        row = table.agg(*[F.count_if(rule.predicate()).alias(rule.name) for rule in named]).first()
+        counts.update(row.asDict())
+
+    for table in dict.fromkeys(rule.table for rule in rules):
+        if table not in resolved:
+            errors.setdefault(table, f"table {table} is not available")
             continue
+        plain = [rule for rule in rules if rule.table == table and rule.predicate is not None]
         try:
-            if rule.predicate is not None:
-                cond = rule.predicate()
-                resolved[rule.table].select(cond).schema
-                by_table.setdefault(rule.table, []).append((rule.name, cond))
-            else:
-                counted = rule.counter(resolved)
-                counted.schema
-                results.append(counted.select(
-                    F.lit(rule.name).alias("rule"), F.lit(rule.table).alias("table_name"),
-                    F.col("violations").cast("bigint").alias("violations"),
-                    F.lit(None).cast("string").alias("error"),
-                ))
-        except Exception as exc:  # an unresolvable rule becomes an error row
-            failed.append((rule.name, rule.table, _error_text(exc)))
-
-    for table, conds in by_table.items():
-        counts = resolved[table].agg(*[F.count_if(c).alias(n) for n, c in conds])
-        stack = ", ".join(f"'{n}', `{n}`" for n, _ in conds)
-        results.append(counts.selectExpr(f"stack({len(conds)}, {stack}) AS (rule, violations)").select(
-            "rule", F.lit(table).alias("table_name"), F.col("violations").cast("bigint").alias("violations"),
-            F.lit(None).cast("string").alias("error"),
-        ))
-    if failed:
-        results.append(spark.createDataFrame(
-            [(r, t, None, e) for r, t, e in failed], SCORECARD_SCHEMA))
-    out = results[0]
-    for df in results[1:]:
-        out = out.unionByName(df)
-    order = {r.name: i for i, r in enumerate(rules)}
-    rank = F.lit(len(order))
-    for name, i in order.items():
-        rank = F.when(F.col("rule") == name, F.lit(i)).otherwise(rank)
-    return out.orderBy(rank).select("rule", "table_name", "violations", "error")
+            if plain:
+                count(plain)
+        except Exception:  # found out below, rule by rule
+            pass
+    found = []
+    for rule in rules:
+        error = errors.get(rule.table)
+        if error is None and rule.name not in counts:
+            try:
+                if rule.predicate is not None:
+                    count([rule])
+                else:
+                    counts[rule.name] = rule.counter(resolved).first()["violations"]
+            except Exception as exc:  # a rule that can't run becomes an error row
+                error = _error_text(exc)
+        found.append((rule.name, rule.table, None if error else counts[rule.name], error))
+    return spark.createDataFrame(found, SCORECARD_SCHEMA)
 
 
 def scorecard_summary(scorecard: DataFrame) -> DataFrame:
@@ -379,7 +362,7 @@ def scorecard_summary(scorecard: DataFrame) -> DataFrame:
 
 
 def _render(c: Column, dtype: T.DataType) -> Column:
-    """Render a value as text: ISO dates, UTC timestamps, true/false, numbers as Spark prints them."""
+    """Render a value as text: ISO dates, UTC timestamps, true/false, numbers without an exponent."""
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -389,7 +372,13 @@ def _render(c: Column, dtype: T.DataType) -> Column:
         return F.when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
-    return c.cast("string")
+    text = c.cast("string")
+    if isinstance(dtype, T.FractionalType):
+        # 1.23E7 and 1.0E-4 as decimals; scales that fit either side of 1, then no trailing zeros.
+        wide, fine = (text.try_cast(f"decimal(38,{scale})").cast("string") for scale in (10, 37))
+        plain = F.regexp_replace(F.when(F.abs(c) < 1, fine).otherwise(wide), r"\.?0+$", "")
+        return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    return text
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -398,8 +387,7 @@ def table_profile(df: DataFrame) -> DataFrame:
     The type is Spark's SQL name of the column type, as in ``DataFrame.dtypes`` (bigint,
     int, string, date, timestamp, ...). Nulls, minimum and maximum of all columns come from one aggregation pass; min and max
     use each column's own ordering and are rendered as text afterwards. Distinct counts
-    come from a second pass over (column, value) pairs, de-duplicated on the map side
-    before the shuffle, instead of one distinct aggregate per column.
+    take one narrow pass per column.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -446,31 +434,22 @@ ROW_COUNTS_SCHEMA = T.StructType([
 
 
 def table_row_counts(spark: SparkSession, readers: dict[str, Callable[[], DataFrame]],
-                     bounds: Sequence[tuple[str, int, int]]) -> DataFrame:
+                     bounds: Sequence[tuple[str, int, int | None]]) -> DataFrame:
     """Presence check: each listed table can be read and its size lies within bounds.
 
+    An upper bound of None sets no limit.
     A table that fails to read gives ``present`` false and ``ok`` false; the remaining
     tables are still counted.
     """
-    parts: list[DataFrame] = []
-    missing: list[tuple[str, bool, int | None, bool]] = []
+    rows: list[tuple[str, bool, int | None, bool]] = []
     for name, lo, hi in bounds:
         try:
-            df = readers[name]()
-            df.schema
+            count = readers[name]().count()
         except Exception:  # an unreadable table is reported as absent
-            missing.append((name, False, None, False))
-            continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(True).alias("present"), "row_count",
-            F.col("row_count").between(lo, hi).alias("ok"),
-        ))
-    if missing:
-        parts.append(spark.createDataFrame(missing, ROW_COUNTS_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows.append((name, False, None, False))
+        else:
+            rows.append((name, True, count, count >= lo and (hi is None or count <= hi)))
+    return spark.createDataFrame(rows, ROW_COUNTS_SCHEMA)
 
 
 # --------------------------------------------------------------------------- alert board

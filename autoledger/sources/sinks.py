@@ -136,12 +136,17 @@ def list_layer_tables(spark: SparkSession, prefix: str = DEFAULT_PREFIX,
     ).orderBy("layer", "table_name")
 
 
+#: How exported CSV files write NULL.
+NULL_TEXT = "\\N"
+
+
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
     """Export a finished report under ``path`` and return it as read back from the files.
 
     Each export goes to a new folder ``<path>/run-<id>`` (nothing under ``path`` is deleted);
     the newest folder replaces earlier exports for readers. CSV is UTF-8 with a header
-    line, comma separators and quoted text where needed.
+    line, comma separators and quoted text where needed; NULL is written as \\N, so that it
+    differs from an empty text.
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError("fmt must be 'csv' or 'parquet'")
@@ -151,6 +156,8 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
         df.write.mode("errorifexists").parquet(target)
         return spark.read.parquet(target)
     (df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
-     .option("sep", ",").option("quoteAll", False).option("escape", '"').csv(target))
+     .option("sep", ",").option("escape", '"').option("nullValue", NULL_TEXT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
     return (spark.read.schema(df.schema).option("header", True).option("encoding", "UTF-8")
-            .option("escape", '"').csv(target))
+            .option("escape", '"').option("nullValue", NULL_TEXT).option("emptyValue", "").option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))

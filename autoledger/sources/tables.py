@@ -1,8 +1,7 @@
 """Table names, schemas and readers for the dealer-network tables.
 
-Each table is one Parquet dataset named after the table inside a base folder. Readers
-declare the schema so that a scan never infers it and so that a missing optional column
-fails at analysis time instead of deep inside a job.
+Each table is one Parquet dataset named after the table inside a base folder. A known table
+that lacks one of its columns fails when it is read, not deep inside a job.
 """
 
 from __future__ import annotations
@@ -86,11 +85,14 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table from ``base`` with its declared schema (known tables) or the file's own."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    """Read one table from ``base``: a known table's declared columns, or all of another's."""
+    df = spark.read.parquet(table_path(base, name))
+    if name not in SCHEMAS:
+        return df
+    missing = [c for c in SCHEMAS[name].names if c not in df.columns]
+    if missing:
+        raise ValueError(f"table {name} has no column {', '.join(missing)}")
+    return df.select(*SCHEMAS[name].names)
 
 
 class Tables:

@@ -35,15 +35,13 @@ def _batch_writer(store: TableStore, name: str, key: list[str], stream_id: str,
                   prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function upserting each micro-batch into ``store`` exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{stream_id}:{batch_id}"
         meta = dict(store.meta())
-        applied = set(meta.get(f"{name}.batches", []))
-        if tag in applied:
+        if batch_id <= meta.get(f"{name}.last_batch", -1):
             return
         rows = prepare(batch) if prepare else batch
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         store.upsert_bucketed(name, rows, key, "_batch")
-        meta[f"{name}.batches"] = sorted(applied | {tag})
+        meta[f"{name}.last_batch"] = batch_id
         store.commit({}, meta)
     return write
 
@@ -81,19 +79,23 @@ def dealer_daily_revenue_queries(sales_stream: DataFrame, store: TableStore, che
     """
     trigger = trigger or {"availableNow": True}
     valid = sales_stream.where(valid_sale()).withColumn("_day", _day_start_utc("sale_date"))
-    timely = on_time(valid, late_after_days).withWatermark("_day", f"{late_after_days + 1} days")
-    totals = timely.groupBy("dealer_id", "sale_date", "_day").agg(
-        F.sum("sale_price_usd").alias("revenue_usd"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.count(F.lit(1)).alias("n_sales"),
-    )
+    timely = on_time(valid, late_after_days)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("dealer_id", "sale_date", "_day").agg(
+            F.sum("sale_price_usd").alias("revenue_usd"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.count(F.lit(1)).alias("n_sales"),
+        ).drop("_day")
+
+    # Without a watermark, as files may arrive in any order; the state holds one row per dealer and day.
     current = (
-        totals.drop("_day").writeStream.outputMode("update")
+        totals(timely).writeStream.outputMode("update")
         .foreachBatch(_batch_writer(store, "daily_revenue", ["dealer_id", "sale_date"], "current"))
         .option("checkpointLocation", f"{checkpoint}/current").trigger(**trigger).start()
     )
     finalized = (
-        totals.drop("_day").writeStream.outputMode("append").format("parquet")
+        totals(timely.withWatermark("_day", f"{late_after_days + 1} days")).writeStream.outputMode("append").format("parquet")
         .option("path", finalized_path).option("checkpointLocation", f"{checkpoint}/finalized")
         .trigger(**trigger).start()
     )
@@ -119,26 +121,21 @@ def run_dealer_daily_revenue(sales_stream: DataFrame, store: TableStore, checkpo
 
 def sales_dedup_query(sales_stream: DataFrame, store: TableStore, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Drop re-sent rows in the stream and upsert the latest version per sale id.
+    """Upsert the latest version per sale id, which also drops re-sent rows.
 
-    Re-sent rows repeat (sale_id, recorded_at) and arrive close together in capture order,
-    so the in-stream duplicate filter keys on both and its state is bounded by a watermark
-    on ``recorded_at``; the upsert keeps the latest ``recorded_at`` per sale id.
+    Files may arrive in any order: the merge compares each row with the current version.
     """
     trigger = trigger or {"availableNow": True}
-    deduped = sales_stream.withWatermark("recorded_at", "1 day").dropDuplicates(["sale_id", "recorded_at"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"dedup:{batch_id}"
         meta = dict(store.meta())
-        applied = set(meta.get("sales_current.batches", []))
-        if tag in applied:
+        if batch_id <= meta.get("sales_current.last_batch", -1):
             return
         store.upsert_bucketed("sales_current", batch, "sale_id", "recorded_at")
-        meta["sales_current.batches"] = sorted(applied | {tag})
+        meta["sales_current.last_batch"] = batch_id
         store.commit({}, meta)
 
-    return (deduped.writeStream.outputMode("append").foreachBatch(write)
+    return (sales_stream.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
@@ -172,10 +169,8 @@ def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: s
     cols = ["service_order_id", "updated_at", "order_date", "dealer_id", "status", "csi_score"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"csi:{batch_id}"
         meta = dict(store.meta())
-        applied = set(meta.get("csi.batches", []))
-        if tag in applied:
+        if batch_id <= meta.get("csi.last_batch", -1):
             return
         new = batch.select(*cols)
         changed_ids = new.select("service_order_id").distinct()
@@ -190,7 +185,7 @@ def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: s
             touched.withColumnRenamed("week_start", "_w"), ["dealer_id", "_w"], "left_semi").drop("_w")
         fresh = csi_alerts(orders_touched)
         store.replace_bucketed("alerts", touched, fresh, ["dealer_id", "week_start"])
-        meta["csi.batches"] = sorted(applied | {tag})
+        meta["csi.last_batch"] = batch_id
         store.commit({}, meta)
 
     return (service_stream.writeStream.outputMode("append").foreachBatch(write)
@@ -223,7 +218,7 @@ def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealer
     two queries write separate stores and can run concurrently; ``kpi_table`` joins them.
     """
     trigger = trigger or {"availableNow": True}
-    lookup = F.broadcast(one_per_key(dealers.select("dealer_id", "country"), "dealer_id"))
+    lookup = one_per_key(dealers.select("dealer_id", "country"), "dealer_id")
     sales_side = (
         sales_stream.where(F.col("dealer_id") != 99999).join(lookup, "dealer_id")
         .groupBy(F.col("sale_date").alias("kpi_date"), "country")
@@ -231,10 +226,8 @@ def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealer
     )
 
     def write_service(batch: DataFrame, batch_id: int) -> None:
-        tag = f"service:{batch_id}"
         meta = dict(service_store.meta())
-        applied = set(meta.get("kpi.batches", []))
-        if tag in applied:
+        if batch_id <= meta.get("kpi.last_batch", -1):
             return
         cols = ["service_order_id", "updated_at", "order_date", "dealer_id", "labor_cost_usd", "parts_cost_usd"]
         new = batch.select(*cols)
@@ -254,7 +247,7 @@ def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealer
                  F.sum("parts_cost_usd").alias("parts_revenue_usd"))
         )
         service_store.replace_bucketed("service_side", days, fresh, ["kpi_date", "country"])
-        meta["kpi.batches"] = sorted(applied | {tag})
+        meta["kpi.last_batch"] = batch_id
         service_store.commit({}, meta)
 
     sales_q = (sales_side.writeStream.outputMode("update")

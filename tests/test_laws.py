@@ -98,20 +98,21 @@ def test_streaming_restart_resumes_without_double_counting(spark, scratch):
     assert finalized.count() <= first.count()
 
 
-def test_generators_do_not_depend_on_partitioning(spark):
-    a = generate.gen_vehicle_sales(spark, 5000, 20, seed=3)
-    b = generate.gen_vehicle_sales(spark, 5000, 20, seed=3).repartition(13)
-    assert rows(a, ["sale_id"]) == rows(b, ["sale_id"])
-    c = generate.gen_service_orders(spark, 3000, 20).coalesce(1)
-    d = generate.gen_service_orders(spark, 3000, 20).repartition(5)
-    assert rows(c, ["service_order_id"]) == rows(d, ["service_order_id"])
+def test_resampling_does_not_depend_on_partitioning(spark):
+    sales = Tables(spark, data("sf0.01")).vehicle_sales.dropDuplicates(["sale_id"])
+    one = generate.resampled(sales, "sale_id", seed=3)
+    assert rows(one, ["sale_id"]) == rows(generate.resampled(sales.repartition(13), "sale_id", seed=3), ["sale_id"])
+    assert abs(one.count() / sales.count() - 1) < 0.05
+    assert one.select("sale_id").distinct().count() == one.count()
 
 
 def test_sales_injection_laws(spark):
-    clean = generate.gen_vehicle_sales(spark, 200_000, 50, seed=5)
+    sales = Tables(spark, data("sf0.1")).vehicle_sales
+    clean = sales.where("dealer_id <> 99999 and sale_price_usd > 0").dropDuplicates(["sale_id"])
+    count = clean.count()
     out = generate.inject_sales_defects(clean, seed=19)
-    assert out.count() == 200_000 + 100
-    zero_share = out.where(F.col("sale_price_usd") == 0).count() / 200_000
+    assert out.count() == count + 100
+    zero_share = out.where(F.col("sale_price_usd") == 0).count() / count
     assert abs(zero_share - 0.0005) <= 0.0003
     orphans = out.where(F.col("dealer_id") == 99999)
     assert orphans.count() == 60 and orphans.where(F.col("sale_id").rlike(r"^VS-ZZ[0-9]{6}$")).count() == 60
@@ -119,13 +120,15 @@ def test_sales_injection_laws(spark):
 
 
 def test_service_and_stock_injection_rates(spark):
-    clean = generate.gen_service_orders(spark, 1_000_000, 50)
+    tables = Tables(spark, data("sf0.1"))
+    clean = tables.service_orders.where("coalesce(csi_score, 1) < 6").dropDuplicates(["service_order_id"])
+    count = clean.count()
     out = generate.inject_service_defects(clean, seed=27)
     scaled = out.join(clean.select("service_order_id", F.col("total_usd").alias("t0")), "service_order_id") \
-        .where(F.col("total_usd") != F.col("t0")).count() / 1_000_000
-    bad = out.where(F.col("csi_score") == 7).count() / 1_000_000
+        .where(F.col("total_usd") != F.col("t0")).count() / count
+    bad = out.where(F.col("csi_score") == 7).count() / count
     assert abs(scaled - 0.0017) <= 0.0005 and abs(bad - 0.0004) <= 0.0002
-    stock = generate.gen_parts_stock(spark, 200_000, 50)
+    stock = tables.parts_stock.where("last_movement_date < '2026-06-01'").distinct()
     moved = generate.inject_stock_contradiction(stock)
     changed = moved.exceptAll(stock)
     assert moved.count() == stock.count()

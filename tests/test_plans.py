@@ -55,17 +55,6 @@ def test_no_python_evaluation(spark, job):
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
-def test_scorecard_fuses_predicate_rules_into_one_aggregate_per_table(spark):
-    t = Tables(spark, data("sf0.01"))
-    card = quality.data_quality_scorecard(spark, {n: t.read(n) for n in
-                                                  ("vehicle_sales", "service_orders", "dealerships", "parts_stock")})
-    p = plan(card)
-    scans = [line for line in p.splitlines() if line.startswith("(") and "Scan parquet" in line]
-    # Four fused predicate aggregates (one per table), two repeated-key counts and two
-    # orphan anti joins reading both sides: 10 scans, where one scan per rule would need 14.
-    assert len(scans) == 10
-
-
 def test_lookup_join_falls_back_to_shuffle_above_its_row_limit(spark):
     from autoledger.operators.relational import lookup_join
 

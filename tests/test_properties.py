@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+from conftest import data
 from helpers import D, dealer, frame, order, sale
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from autoledger.sources.tables import Tables
 from autoledger.plans import curate, generate, quality, reports
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -36,7 +38,9 @@ def test_brand_shares_of_a_country_sum_to_100(spark, rows):
 @SETTINGS
 @given(st.integers(1, 5000), st.integers(0, 10_000))
 def test_checks_find_every_injected_service_defect(spark, n, seed):
-    clean = generate.gen_service_orders(spark, n, 10, seed=seed)
+    orders = Tables(spark, data("sf0.01")).service_orders.where(
+        "coalesce(csi_score, 1) < 6 and round(total_usd, 2) = round(parts_cost_usd + labor_cost_usd, 2)")
+    clean = orders.dropDuplicates(["service_order_id"]).orderBy("service_order_id").limit(n)
     dirty = generate.inject_service_defects(clean, seed=seed, scale_rate=0.05, csi_rate=0.05)
     changed = dirty.join(clean.select("service_order_id", F.col("total_usd").alias("t0")), "service_order_id") \
         .where(F.round("total_usd", 2) != F.round(F.col("t0"), 2)).count()
