@@ -8,8 +8,6 @@ codes within the radius. Those are ranked again by the inner product of the vect
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

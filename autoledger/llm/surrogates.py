@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import hmac
 import re
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
