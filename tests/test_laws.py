@@ -5,7 +5,6 @@ import os
 
 import pytest
 from conftest import data
-from helpers import D, TS, frame, order, sale
 from pyspark.sql import functions as F
 
 from autoledger import jobs

@@ -8,7 +8,7 @@ import pytest
 from conftest import data
 
 from autoledger import jobs
-from autoledger.plans import quality
+
 from autoledger.sources.tables import Tables
 
 
