@@ -21,7 +21,7 @@ class ChunkTable:
     the boundaries proper.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: Callable[[str], bool], most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: Callable[[str], bool], most: int = 400_000):
         self.encode, self.boundary, self.odd, self.most = encode, re.compile(boundary), odd, most
         self.entries: dict[str, object] = {}
         self.former: dict[str, object] = {}

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from autoledger.llm.chunks import ChunkTable
 
 MARKER = "▁"
+#: Words that a worker's table takes before it forgets old ones; each costs about 300 bytes, twice.
+MOST_WORDS = 150_000
 CODED = "ids array<int>, decoded string"
 
 
@@ -36,7 +38,7 @@ class Coder:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.apart = words_stay_apart(self.processor)
         self.lone = self.processor.piece_to_id(MARKER)
-        self.table = ChunkTable(self._segment, r"(?<=[^ ]) ", lambda word: not word)
+        self.table = ChunkTable(self._segment, r"(?<=[^ ]) ", lambda word: not word, MOST_WORDS)
 
     def _segment(self, words: list[str]) -> list[tuple[bytes, str]]:
         coded = self.processor.encode(words, num_threads=1)
