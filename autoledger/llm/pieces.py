@@ -21,7 +21,7 @@ from autoledger.llm.chunks import ChunkTable
 
 MARKER = "▁"
 #: Words that a worker's table takes before it forgets old ones; each costs about 300 bytes, twice.
-MOST_WORDS = 150_000
+MOST_WORDS = 120_000
 CODED = "ids array<int>, decoded string"
 
 
@@ -73,10 +73,14 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            coded = [coder(model).code(text.as_py()) for text in texts]
-            offsets = np.cumsum([0] + [len(ids) // 4 for ids, _ in coded])
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join([ids for ids, _ in coded]), np.int32)))
-            yield pa.StructArray.from_arrays([ids, pa.array([text for _, text in coded], pa.string())], names=["ids", "decoded"])
+            # Few texts at a time, so that ids and texts are held once, in Arrow.
+            yield pa.concat_arrays([part(texts.slice(start, 250)) for start in range(0, max(1, len(texts)), 250)])
+
+    def part(texts: pa.Array) -> pa.Array:
+        coded = [coder(model).code(text.as_py()) for text in texts]
+        offsets = np.cumsum([0] + [len(ids) // 4 for ids, _ in coded])
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join([ids for ids, _ in coded]), np.int32)))
+        return pa.StructArray.from_arrays([ids, pa.array([text for _, text in coded], pa.string())], names=["ids", "decoded"])
 
     coded = F.arrow_udf(code, CODED)(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.withColumn("_coded", coded).withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
