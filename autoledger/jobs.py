@@ -256,7 +256,8 @@ def daily_kpi_rollup(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     kpis = curate.daily_kpis(t.vehicle_sales, t.service_orders, t.dealerships, null_safe=False)
     table = sinks.publish_table(kpis, "gold", "daily_kpis",
-                                "Daily vehicle and service KPIs per date, country and region")
+                                "Daily vehicle and service KPIs per date, country and region",
+                                source=_source_key(base))
     log.info("daily_kpis rows written: %d", table.count())
     return table
 
@@ -583,9 +584,14 @@ def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- added checks and reports
 
 def kpi_layer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    """Gold daily KPI revenue and units reconciled with the sales they came from, per date and country."""
+    """The published gold table daily_kpis reconciled with the sales it came from, per date and country.
+
+    If the table is absent or was built from another folder, it is published first.
+    """
     t = _t(spark, base)
-    kpis = curate.daily_kpis(t.vehicle_sales, t.service_orders, t.dealerships)
+    kpis = sinks.published_table(spark, "gold", "daily_kpis", _source_key(base))
+    if kpis is None:
+        kpis = daily_kpi_rollup(spark, base)
     return quality.kpi_layer_reconciliation(kpis, t.vehicle_sales, t.dealerships)
 
 

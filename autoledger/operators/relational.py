@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autoledger.sources.sinks import state_root
+
 # Largest lookup table, in rows, that is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -55,6 +57,12 @@ def one_per_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(_cols(keys))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and written to the checkpoint folder, for a result that several steps read."""
+    state_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -35,11 +35,10 @@ FROM p WHERE on_hand_qty <= reorder_point AND NOT obsolete_flag
 def inventory_reorder_alerts(stock: DataFrame) -> DataFrame:
     """Parts at or below their reorder point in each dealer's latest snapshot.
 
-    Within the snapshot, exact repeated rows collapse and one row per (dealer, part) is
-    kept: the smallest quantity, ties by the largest reorder point, then a non-obsolete
+    Within the snapshot, one row per (dealer, part) is kept, whether or not it repeats: the smallest quantity, ties by the largest reorder point, then a non-obsolete
     row before an obsolete one.
     """
-    latest = stock_at_latest_snapshot(stock).dropDuplicates()
+    latest = stock_at_latest_snapshot(stock)
     order = F.struct(
         (-F.col("on_hand_qty")).alias("q"), F.col("reorder_point").alias("r"), (~F.col("obsolete_flag")).alias("o"),
     )

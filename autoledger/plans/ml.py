@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autoledger.functions.exprs import clean_service, margin_pct, uniform, valid_sale
-from autoledger.operators.relational import lookup_join
+from autoledger.operators.relational import computed_once, lookup_join
 from autoledger.sources.sinks import state_root
 
 # --------------------------------------------------------------------------- demand features
@@ -171,7 +171,7 @@ def regression_metrics_baseline(service: DataFrame) -> DataFrame:
     rows are never partitioned by the few service types.
     """
     rows = service.where(F.col("total_usd").isNotNull()).select("service_type", "total_usd")
-    means = rows.groupBy("service_type").agg(F.avg("total_usd").alias("prediction"))
+    means = computed_once(rows.groupBy("service_type").agg(F.avg("total_usd").alias("prediction")))
     scored = lookup_join(rows, means, rows["service_type"].eqNullSafe(means["service_type"]), "inner")
     return regression_metrics(scored.select(F.col("total_usd").alias("label"), "prediction"))
 
@@ -398,32 +398,39 @@ FEATURE_DRIFT_PSI_SQL = feature_drift_psi_sql()
 # --------------------------------------------------------------------------- forecast
 
 def service_demand_forecast(service: DataFrame, holdout_fraction: float = 0.2, seed: int = 42,
-                            trees: int = 40, depth: int = 6) -> DataFrame:
+                            trees: int = 40, depth: int = 6, horizon: int = 7) -> DataFrame:
     """Forecast each dealer's daily orders from lagged and rolling demand features.
 
-    Features describe only past days (lags of 1 and 7 rows, mean of the previous 7 rows,
-    weekday), so they are known when the forecast is made. The last ``holdout_fraction``
-    of the calendar is held out: the model is trained on earlier days and every day is
-    scored, with ``split`` telling the two apart.
+    The ``horizon`` days after the last order date of all dealers are forecast (``split`` is
+    forecast, ``n_orders`` is NULL). Features are the weekday and what the dealer's series
+    held ``horizon`` rows before and earlier, so they are known for every one of these days.
+    Past days are scored too: the last ``holdout_fraction`` of the calendar is held out
+    (holdout), and the model is trained on earlier days (train). Dealers with fewer than
+    ``horizon`` days of orders are forecast for the days that have all features. Rows without
+    a dealer or a date are left out.
     """
-    daily = daily_service_orders(service.where(F.col("dealer_id").isNotNull()))
+    known = daily_service_orders(service.where(F.col("dealer_id").isNotNull() & F.col("order_date").isNotNull()))
+    last = known.agg(F.max("order_date")).first()[0]
+    coming = known.select("dealer_id").distinct().select(
+        "dealer_id", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead")
+    ).select("dealer_id", F.date_add(F.lit(last).cast("date"), F.col("_ahead")).alias("order_date"), F.lit(None).cast("long").alias("n_orders"))
     w = Window.partitionBy("dealer_id").orderBy("order_date")
-    feats = daily.select(
+    feats = known.unionByName(coming).select(
         "dealer_id", "order_date", "n_orders",
         F.dayofweek("order_date").cast("double").alias("dow"),
-        F.lag("n_orders", 1).over(w).cast("double").alias("lag_1d"),
-        F.lag("n_orders", 7).over(w).cast("double").alias("lag_7d"),
-        F.avg("n_orders").over(w.rowsBetween(-7, -1)).alias("mean_prev_7d"),
-    ).where(F.col("lag_7d").isNotNull())
-    bounds = feats.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+        F.lag("n_orders", horizon).over(w).cast("double").alias("lag"),
+        F.avg("n_orders").over(w.rowsBetween(-horizon - 6, -horizon)).alias("mean_7d"),
+    ).where(F.col("lag").isNotNull())
+    bounds = feats.where(F.col("n_orders").isNotNull()).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
     if bounds["lo"] is None:
         return feats.select("dealer_id", "order_date", "n_orders", F.lit(None).cast("double").alias("predicted_orders"),
                             F.lit(None).cast("string").alias("split"))
     span = (bounds["hi"] - bounds["lo"]).days
     cutoff = bounds["lo"] + _dt.timedelta(days=int(math.floor(span * (1 - holdout_fraction))))
-    feats = feats.withColumn("split", F.when(F.col("order_date") > F.lit(cutoff), F.lit("holdout"))
+    feats = feats.withColumn("split", F.when(F.col("n_orders").isNull(), F.lit("forecast"))
+                             .when(F.col("order_date") > F.lit(cutoff), F.lit("holdout"))
                              .otherwise(F.lit("train"))).persist(StorageLevel.MEMORY_AND_DISK)
-    features = ["dow", "lag_1d", "lag_7d", "mean_prev_7d"]
+    features = ["dow", "lag", "mean_7d"]
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol="n_orders", maxIter=trees, maxDepth=depth, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(feats.where(F.col("split") == "train")

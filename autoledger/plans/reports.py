@@ -23,6 +23,7 @@ from autoledger.functions.exprs import (
     valid_sale,
 )
 from autoledger.operators.relational import (
+    computed_once,
     latest_by,
     lookup_join,
     one_per_key,
@@ -658,10 +659,11 @@ LEFT JOIN k ON d.dealer_id = k.dealer_id
 def stock_at_latest_snapshot(stock: DataFrame) -> DataFrame:
     """Stock rows of each dealer's latest snapshot date.
 
-    The latest dates form one row per dealer; that small table is broadcast (after a size
-    check) into a semi join, so the stock itself is filtered in place without a shuffle.
+    The latest dates form one row per dealer; that small table is computed once and broadcast
+    (after a size check) into a semi join, so the stock itself is filtered in place without a
+    shuffle.
     """
-    latest = stock.groupBy("dealer_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    latest = computed_once(stock.groupBy("dealer_id").agg(F.max("snapshot_date").alias("snapshot_date")))
     return lookup_join(stock, latest, ["dealer_id", "snapshot_date"], "left_semi")
 
 
@@ -687,13 +689,15 @@ def dealer_scorecard(dealers: DataFrame, sales: DataFrame, service: DataFrame,
         round_half_up(F.avg(F.when(F.col("csi_score").between(1, 5), F.col("csi_score")))).alias("csi_avg"),
     )
     value = F.greatest(F.col("on_hand_qty"), F.lit(0)) * F.col("unit_cost_usd")
-    k = (
-        stock_at_latest_snapshot(stock.select("dealer_id", "snapshot_date", "on_hand_qty", "unit_cost_usd", "obsolete_flag"))
-        .groupBy("dealer_id")
+    # Sums of every snapshot, then the latest of each dealer: the stock is read once.
+    k = latest_by(
+        stock.where(F.col("snapshot_date").isNotNull())
+        .groupBy("dealer_id", "snapshot_date")
         .agg(
             F.sum(value).alias("stock_value_usd"),
             F.sum(F.when(F.col("obsolete_flag"), value)).alias("obsolete_value_usd"),
-        )
+        ),
+        "dealer_id", "snapshot_date",
     )
     out = d.join(s, "dealer_id", "left").join(v, "dealer_id", "left").join(k, "dealer_id", "left")
     zero = F.lit(0.0)

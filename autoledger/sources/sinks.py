@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 DEFAULT_PREFIX = "autoledger"
+#: Table property that names the data a table was built from.
+SOURCE_PROPERTY = "autoledger.source"
 
 
 def run_id() -> str:
@@ -65,11 +67,12 @@ def ensure_layers(spark: SparkSession, prefix: str = DEFAULT_PREFIX,
 
 def publish_table(df: DataFrame, layer: str, name: str, comment: str | None = None,
                   prefix: str = DEFAULT_PREFIX, fmt: str = "parquet",
-                  partition_by: Sequence[str] = ()) -> DataFrame:
+                  partition_by: Sequence[str] = (), source: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``<prefix>_<layer>.<name>`` and return it read back.
 
     The rows and the schema of the previous version are replaced. ``comment`` becomes the
-    table description.
+    table description. ``source`` names the data that the table was built from, for
+    ``published_table``.
     """
     spark = df.sparkSession
     db = ensure_layers(spark, prefix, [layer])[0]
@@ -78,7 +81,20 @@ def publish_table(df: DataFrame, layer: str, name: str, comment: str | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return register_table(spark, f"{db}.{name}", path, fmt, comment)
+    table = register_table(spark, f"{db}.{name}", path, fmt, comment)
+    if source:
+        spark.sql(f"ALTER TABLE {db}.{name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
+    return table
+
+
+def published_table(spark: SparkSession, layer: str, name: str, source: str,
+                    prefix: str = DEFAULT_PREFIX) -> DataFrame | None:
+    """The published table ``name`` if it was built from ``source``, else None."""
+    full_name = f"{layer_db(layer, prefix)}.{name}"
+    if not spark.catalog.tableExists(full_name):
+        return None
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()}
+    return spark.table(full_name) if properties.get(SOURCE_PROPERTY) == source else None
 
 
 def register_table(spark: SparkSession, full_name: str, path: str, fmt: str = "parquet",

@@ -248,6 +248,28 @@ def test_segmentation_and_forecast_run_on_spark(spark):
     fc = jobs.service_demand_forecast(spark, base)
     assert fc.where(F.col("split") == "holdout").count() > 0
     assert fc.where(F.col("predicted_orders").isNull()).count() == 0
+    last = Tables(spark, base).service_orders.agg(F.max("order_date")).first()[0]
+    coming = fc.where(F.col("order_date") > F.lit(last))
+    assert coming.select("order_date").distinct().count() == 7
+    assert coming.where("split <> 'forecast' or n_orders is not null").count() == 0
+    assert fc.where("split = 'forecast'").count() == coming.count()
+
+
+def test_reconciliation_reads_the_published_kpis(spark):
+    base = data("sf0.001")
+    kpis = jobs.daily_kpi_rollup(spark, base)
+    before = jobs.kpi_layer_reconciliation(spark, base)
+    assert before.where("status = 'mismatch'").count() == 0
+    picked = before.where("status = 'match'").orderBy("kpi_date", "country").first()
+    # A made-up error of 500 in the published table.
+    wrong = (F.col("kpi_date") == F.lit(picked["kpi_date"])) & (F.col("country") == picked["country"])
+    altered = kpis.withColumn("vehicle_revenue_usd", F.col("vehicle_revenue_usd") + F.when(wrong, 500.0).otherwise(0.0))
+    sinks.publish_table(altered, "gold", "daily_kpis", source=jobs._source_key(base))
+    found = jobs.kpi_layer_reconciliation(spark, base).where("status = 'mismatch'").collect()
+    assert [(r["kpi_date"], r["country"]) for r in found] == [(picked["kpi_date"], picked["country"])]
+    # The table of another folder isn't compared with these sales.
+    assert jobs.kpi_layer_reconciliation(spark, data("sf0.01")).where("status = 'mismatch'").count() == 0
+    jobs.daily_kpi_rollup(spark, base)
 
 
 @pytest.mark.parametrize("job", [jobs.daily_kpi_rollup, jobs.sales_document_flattening,

@@ -39,6 +39,12 @@ def test_orphans_are_a_broadcast_anti_join(spark):
     assert "BroadcastHashJoin LeftAnti" in p
 
 
+def test_scorecard_reads_the_stock_once(spark):
+    p = plan(jobs.dealer_scorecard(spark, data("sf0.01")))
+    scans = [line for line in p.splitlines() if line.startswith("Location") and "parts_stock" in line]
+    assert len(scans) == 1
+
+
 def test_sales_are_reduced_per_dealer_before_the_join(spark):
     p = plan(jobs.revenue_by_country(spark, data("sf0.01")))
     join_at = p.index("BroadcastHashJoin")
