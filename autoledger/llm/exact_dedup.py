@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from autoledger.llm.common import staged
 from autoledger.llm.perfect_hash import PerfectHash
 
-#: Distinct earlier digests of a shard, about; a shard is built and searched in one task.
+#: Distinct earlier digests of a shard, and distinct new ones, at most about; a shard is built and searched in one task.
 DIGESTS_PER_SHARD = 500_000
 
 LOOKUP = "digest binary, earlier_id long, earlier_rows long"
@@ -60,7 +60,8 @@ def _lookup(earlier: pa.Table, new: pa.Table) -> pa.Table:
 
 def known_digests(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """Which digest groups of ``new`` are among those of ``earlier``: digest, earlier_id, earlier_rows."""
-    shards = max(1, -(-earlier.count() // DIGESTS_PER_SHARD))
+    # The larger side sets the number, as either may hold nearly all texts.
+    shards = max(1, -(-max(earlier.count(), new.count()) // DIGESTS_PER_SHARD))
     shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).alias("shard")
     return (
         earlier.select("*", shard).groupBy("shard")

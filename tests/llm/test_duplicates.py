@@ -28,6 +28,19 @@ def test_exact_duplicates_match_grouping_by_text(spark, cut):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == expected
 
 
+@pytest.mark.parametrize("cut", [1, 199])
+def test_lookup_is_dealt_by_the_larger_side(spark, monkeypatch, capsys, cut):
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 20)
+    frame = docs(spark, [f"text {n // 2}" if n < 4 else f"text {n}" for n in range(200)])
+    earlier, new = frame.where(f"doc_id <= {cut}"), frame.where(f"doc_id > {cut}")
+    groups = [exact_dedup.groups(exact_dedup.digested(side)) for side in (earlier, new)]
+    exact_dedup.known_digests(*groups).explain("extended")
+    shards = {int(n) for n in re.findall(r"pmod\(xxhash64\(digest#\d+, 42\), (?:cast\()?(\d+)", capsys.readouterr().out)}
+    assert shards == {10}
+    found = exact_dedup.deduplicate(earlier, new).collect()
+    assert len(found) == 200 and sorted(r.doc_id for r in found if not r.kept) == [2, 4]
+
+
 def test_repeated_rows_become_one_and_rows_without_id_stay(spark):
     frame = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "b"), (3, "c")], "doc_id long, text string")
     kept = exact_dedup.distinct_texts(*exact_dedup.split_by_age(frame)).collect()
