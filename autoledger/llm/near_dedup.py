@@ -1,6 +1,6 @@
 """Near duplicates by MinHash bands, odd sketches and a check on full shingle sets.
 
-1. Every text gives its set of distinct five-word shingles and 24 band keys of six MinHash
+1. Every text gives its set of distinct five-word shingles and band keys of six MinHash
    values each. Texts with the same set are one class from here on.
 2. Classes that share a band key are candidates. Of these, an odd sketch is made: the
    smallest shingle of each of 4,096 ranges flips one bit of a bitmap, so that the number of
@@ -9,13 +9,16 @@
    their full sets, except where confirmed links join the two already. What leaves a bucket is
    a spanning forest of its confirmed links, so a group of n copies gives n - 1 rows.
 
-Two texts at a similarity of 0.85 share no band with a probability of about 1 in 80,000.
+The lower the similarity asked for, the more bands there are, so that two texts just at it
+share no band with a probability of at most 1 in 80,000.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,10 @@ from autoledger.llm.common import staged, utf8
 from autoledger.llm.graph import components
 from autoledger.llm.hashing import mix, seeds, shingles, slices, word_hashes
 
-#: Texts are linked from this many per cent of common shingles.
-PERCENT = 85
-BANDS, ROWS = 24, 6
+#: MinHash values of a band.
+ROWS = 6
+#: The most likely that two texts just similar enough share no band.
+MISSED = 1 / 80_000
 RANGES_LOG2 = 12
 SKETCH_BITS = 4096
 #: Classes and shingles of a bucket that are compared in one piece, about; of larger buckets,
@@ -51,20 +55,25 @@ def _text_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, li
             done += len(texts)
 
 
-def _band_keys(shingle_set: np.ndarray) -> np.ndarray:
-    factors, shifts = (seeds(BANDS * ROWS, salt).astype(np.uint32)[:, None] | np.uint32(1) for salt in (31, 37))
+def bands_for(percent: int) -> int:
+    """How many bands find texts with this many per cent of common shingles."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** ROWS))
+
+
+def _band_keys(shingle_set: np.ndarray, count: int) -> np.ndarray:
+    factors, shifts = (seeds(count * ROWS, salt).astype(np.uint32)[:, None] | np.uint32(1) for salt in (31, 37))
     short = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
+    lowest = np.full(count * ROWS, 2**32 - 1, np.uint32)
     for start in range(0, len(short), 1024):
         np.minimum(lowest, (short[start : start + 1024] * factors + shifts).min(axis=1), out=lowest)
-    rows = lowest.astype(np.uint64).reshape(BANDS, ROWS) * seeds(ROWS, 41)
-    return mix(rows.sum(axis=1) + seeds(BANDS, 43)).view(np.int64)
+    rows = lowest.astype(np.uint64).reshape(count, ROWS) * seeds(ROWS, 41)
+    return mix(rows.sum(axis=1) + seeds(count, 43)).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _text_sets(batches):
         prints = [hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in sets]
-        bands = [_band_keys(x) if len(x) else None for x in sets]
+        bands = [_band_keys(x, count) if len(x) else None for x in sets]
         yield pa.record_batch(
             [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
             names=["doc_id", "n_shingles", "fingerprint", "bands"],
@@ -94,8 +103,9 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Bucket:
     """The classes of one bucket: ids, set sizes, sample counts, sketches and full sets."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, percent: int):
         rows = rows.combine_chunks()
+        self.percent = percent
         self.nodes = rows["node"].to_numpy()
         self.sizes, self.samples = (rows[name].to_numpy().astype(float) for name in ("n_shingles", "samples"))
         self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(self.nodes), -1)
@@ -103,9 +113,9 @@ class Bucket:
 
     def likely(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that may be linked to ``one`` by their sketches."""
-        wanted, ranges = PERCENT / 100, 1 << RANGES_LOG2
+        wanted, ranges = self.percent / 100, 1 << RANGES_LOG2
         sizes = self.sizes[others]
-        others = others[np.minimum(sizes, self.sizes[one]) * 100 >= PERCENT * np.maximum(sizes, self.sizes[one])]
+        others = others[np.minimum(sizes, self.sizes[one]) * 100 >= self.percent * np.maximum(sizes, self.sizes[one])]
         differing = np.bitwise_count(self.sketches[others] ^ self.sketches[one]).sum(axis=1, dtype=np.int64)
         apart = -SKETCH_BITS / 2 * np.log1p(-2 * np.minimum(differing / SKETCH_BITS, 0.499))
         common = (self.samples[others] + self.samples[one] - apart) / 2
@@ -125,7 +135,7 @@ class Bucket:
         shared = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
         sizes = self.sizes[others].astype(np.int64)
         common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes) - sizes)
-        return others[100 * common >= PERCENT * (len(own) + sizes - common)]
+        return others[100 * common >= self.percent * (len(own) + sizes - common)]
 
     def forest(self) -> Iterator[tuple[int, int]]:
         """Confirmed links that join all classes which any confirmed links join."""
@@ -143,13 +153,13 @@ class Bucket:
                 others = others[group[others] != group[one]]
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Confirmed links of each bucket; a bucket's rows follow one another."""
 
     def linked(rows: pa.Table) -> pa.RecordBatch:
         keys = rows["bucket"].to_numpy()
         bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
-        pairs = [pair for a, b in zip(bounds, bounds[1:]) if b > a + 1 for pair in Bucket(rows.slice(a, b - a)).forest()]
+        pairs = [pair for a, b in zip(bounds, bounds[1:]) if b > a + 1 for pair in Bucket(rows.slice(a, b - a), percent).forest()]
         ends = np.array(pairs, np.int64).reshape(-1, 2)
         return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
@@ -187,16 +197,17 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return named.distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The group of near copies of each document: doc_id, n_shingles, component_id, kept.
 
+    Texts are linked from ``percent`` per cent of common shingles.
     ``component_id`` is the smallest doc_id that confirmed links reach; that document is kept.
     Null, empty and blank texts have no shingles and are linked with nothing. Rows that repeat
     a doc_id count as one document; a row without a doc_id is kept, with no component. Other
     columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    signatures = staged(texts.mapInArrow(_signatures, SIGNATURE), "near-signatures")
+    signatures = staged(texts.mapInArrow(partial(_signatures, count=bands_for(percent)), SIGNATURE), "near-signatures")
     with_words = signatures.where("doc_id is not null and fingerprint is not null")
     same = with_words.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     classes = with_words.join(same.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "bands")
@@ -204,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
     members = staged(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_members, MEMBER), "near-members")
     rows = buckets.join(members, "node").repartition("bucket").sortWithinPartitions("bucket")
-    groups = components(rows.mapInArrow(_links, "a long, b long"))
+    groups = components(rows.mapInArrow(partial(_links, percent=percent), "a long, b long"))
     by_set = same.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return signatures.join(by_set, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -21,7 +21,7 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For each document, its group of near copies and whether it is the one that stays."""
-    return near_dedup.near_duplicates(documents(spark, base))
+    return near_dedup.near_duplicates(documents(spark, base), percent=85)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: F.Column) -> DataFrame:

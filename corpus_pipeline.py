@@ -17,6 +17,8 @@ from autoledger.sources.tables import read_table
 
 #: Documents at least this likely to be toxic go.
 MOST_TOXIC = 0.5
+#: Documents with this many per cent of common shingles are near copies.
+NEAR_COPY_PERCENT = 80
 #: The share of all text that the mix keeps.
 KEPT_TEXT = 0.9
 
@@ -34,7 +36,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near copies."""
-    dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from corpus import docs, odd_texts, words
@@ -53,12 +54,12 @@ def shingle_set(text):
     return {tuple(found[n : n + size]) for n in range(len(found) - size + 1)} if found else set()
 
 
-def expected_groups(texts):
+def expected_groups(texts, percent=85):
     """Components by comparing every two texts."""
     sets, group = [shingle_set(t) for t in texts], list(range(1, len(texts) + 1))
     for a, one in enumerate(sets):
         for b, other in enumerate(sets[:a]):
-            if one and other and 100 * len(one & other) >= 85 * len(one | other) and group[a] != group[b]:
+            if one and other and 100 * len(one & other) >= percent * len(one | other) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     return group
@@ -82,6 +83,19 @@ def test_near_duplicates_match_comparing_all_pairs(spark, monkeypatch):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_pairs_between_two_thresholds_are_linked_at_the_lower_one(spark):
+    texts = []
+    for seed in range(30):
+        base = words(150, seed + 100)
+        texts += [" ".join(base), " ".join("changed" if n in (20, 70, 120) else w for n, w in enumerate(base))]
+    assert expected_groups(texts, 80) != expected_groups(texts, 85)
+    for percent in (80, 85):
+        found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs(spark, texts), percent).collect()}
+        assert [found[n] for n in range(1, len(texts) + 1)] == expected_groups(texts, percent)
+        assert (1 - (percent / 100) ** near_dedup.ROWS) ** near_dedup.bands_for(percent) <= 1 / 80_000
+    assert corpus_pipeline.without_near_copies(spark, docs(spark, texts), "").count() == 30
+
+
 def test_components_of_chains_stars_and_no_links(spark):
     chain = [(n, n + 1) for n in range(1, 40)]
     star = [(100, n) for n in range(101, 140)]
