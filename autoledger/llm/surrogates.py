@@ -21,11 +21,25 @@ TITLES = {t: "m" for t in MALE + CYRILLIC_MALE} | {t: "f" for t in FEMALE + CYRI
 #: Consonants and vowels of the scripts that names are built in.
 SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдклмнпрст", "аеиоу")}
 WORD = r"[A-ZÀ-ÞА-Я][a-zß-ÿа-я]+"
+#: Country codes, as none begins with another one.
+COUNTRY = r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+ABROAD = rf"{COUNTRY}[ .-]?(?:\(0\)[ .-]?)?"
+PHONES = (
+    # +1 (234) 555-0100, 020 7946 0958, 612 345 678
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}",
+    # 01 42 68 53 00; one separator throughout, as dates with a time have several
+    rf"(?:{ABROAD}|0)[1-9](?P<a>[ .-]?)\d\d(?:(?P=a)\d\d){{3}}",
+    # 612 34 56 78, 91 234 56 78
+    rf"(?:{ABROAD})?[6-9]\d\d(?P<b>[ .-])\d\d(?:(?P=b)\d\d){{2}}",
+    rf"(?:{ABROAD})?[6-9]\d(?P<c>[ .-])\d{{3}}(?:(?P=c)\d\d){{2}}",
+    # 0151 23456789, (030) 12345678, 089 12345-678, 030 / 12 34 56 78
+    rf"(?:(?:{ABROAD}|0)[1-9]\d{{1,3}}|\(0[1-9]\d{{1,3}}\))(?:[ .-]?| ?/ ?)(?:\d{{4,8}}-\d{{1,4}}|\d{{6,9}}|\d\d(?: \d\d){{2,3}})",
+)
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
     "card": re.compile(r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])"),
-    "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)"),
+    "phone": re.compile(rf"(?=[+(\d])(?<![\w.])(?:{'|'.join(PHONES)})(?!\w)"),
     "name": re.compile(rf"\b(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? ({WORD}(?: {WORD})?)"),
 }
 ENTITY = "struct<kind:string,entity:string>"
@@ -56,10 +70,11 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def canonical(kind: str, written: str) -> str:
-    """One form for all ways to write an entity; phone numbers without their country code."""
-    if kind in ("phone", "card"):
-        digits = re.sub(r"\D", "", written)
-        return digits[-10:] if kind == "phone" else digits
+    """One form for all ways to write an entity; phone numbers without country code and leading 0."""
+    if kind == "phone":
+        return re.sub(rf"^(?:{COUNTRY})?0?", "", re.sub(r"[^\d+]", "", written))
+    if kind == "card":
+        return re.sub(r"\D", "", written)
     return written.lower()
 
 
@@ -98,7 +113,8 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(1 + draws.below(254)) for _ in range(4))
     if kind == "phone":
-        return draws.like(entity)
+        # Numbers from 6 on stay such, as mobile ones are told by it; none begins with 0.
+        return str(6 + draws.below(4) if entity[0] > "5" else 1 + draws.below(5)) + draws.like(entity[1:])
     if kind == "card":
         digits = entity[0] + draws.like(entity[1:-1])
         valid = _check_digit(entity[:-1]) == entity[-1]

@@ -47,6 +47,38 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert found[4:] == [t or "" for t in odd_texts()]
 
 
+# Phone numbers made up for the test: each line holds one number in the formats of a country.
+PHONES = [
+    ["+1 (234) 555-0100", "(234) 555-0100", "234-555-0100", "+12345550100"],
+    ["+44 7700 900123", "07700 900123", "+44 (0)7700 900123"],
+    ["+33 1 42 68 53 00", "01 42 68 53 00", "01.42.68.53.00", "0142685300", "+33142685300", "0033 1 42 68 53 00"],
+    ["+49 30 12345678", "030 12345678", "(030) 12345678", "030/12345678", "+49 (0)30 12345678", "030 12 34 56 78"],
+    ["0151 23456789", "+4915123456789", "+49 151 23456789", "015123456789"],
+    ["+34 612 34 56 78", "612 34 56 78", "612 345 678", "+34612345678"],
+    ["+34 91 234 56 78", "91 234 56 78"],
+]
+
+
+@pytest.mark.parametrize("formats", PHONES)
+def test_phone_numbers_of_each_country(formats):
+    drawn = set()
+    for written in formats:
+        text, count = surrogates.replaced(f"Tel. {written}, 12 h", KEY, {})
+        new = text.removeprefix("Tel. ").removesuffix(", 12 h")
+        assert count == 1 and new != written
+        assert [c for c in new if not c.isdigit()] == [c for c in written if not c.isdigit()]
+        assert [m[2:] for m in surrogates.mentions(text)] == [("phone", surrogates.canonical("phone", new))]
+        drawn.add(surrogates.canonical("phone", new))
+        if written[0] == "+":
+            assert new[:2] == written[:2] and (written[1] == "1" or new[:3] == written[:3])
+    assert len(drawn) == 1
+
+
+@pytest.mark.parametrize("text", ["01.02.2024 10:30", "01-02-2024 10:30:00", "2024-01-02", "01022024", "0.123456789", "00012345", "12 345 pages", "1 000 000"])
+def test_dates_and_amounts_are_no_phone_numbers(text):
+    assert surrogates.mentions(text) == []
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     known = spark.createDataFrame([("given-f", w) for w in ("ann", "eva", "ida", "mia", "lea", "zoe", "amy", "joy", "may", "sue") for _ in range(1)] + [("ip", f"1.1.{a}.{b}") for a in range(60) for b in range(60)], "kind string, entity string")
     pool = spark.createDataFrame([("surname", f"n{a}") for a in range(9000)], "kind string, entity string").union(known)
