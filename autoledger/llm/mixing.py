@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights by iterative proportional fitting.
 
 The tokens of each combination of source, language and topic are scaled in turn until the
-totals of each of these meet their targets. Documents are then drawn with the probabilities
-that follow.
+totals of each of these meet their targets. The factors are the probabilities that documents
+are drawn with, so none goes above 1: what a combination can't give, others of the same value do.
 """
 
 from __future__ import annotations
@@ -12,90 +12,100 @@ from pyspark.sql import functions as F
 
 from autoledger.llm.common import staged
 
-#: Values of a column that get a target of their own, the largest ones; the rest shares one.
-MOST_VALUES = 200
+#: Stands for null, and for all values that given targets don't name.
 REST = "(rest)"
-ROUNDS = 200
+ROUNDS = 40
+#: Rounds after which targets that no draw meets together give way.
+FIRM_ROUNDS = 8
 
 Targets = dict[str, dict[str, float]]
-Cell = tuple[str, ...]
 
 
-def rake(cells: dict[Cell, float], targets: Targets) -> dict[Cell, float]:
-    """Factors that bring the totals of ``cells`` to the shares that ``targets`` give.
-
-    Cells are keyed by one value for each column of ``targets``, in their order. Values without
-    tokens are left out of the targets, the others keep their proportions.
-    """
-    total = sum(cells.values())
-    factors = dict.fromkeys(cells, 1.0)
-    for _ in range(ROUNDS):
-        change = 0.0
-        for place, shares in enumerate(targets.values()):
-            now: dict[str, float] = {}
-            for cell, tokens in cells.items():
-                now[cell[place]] = now.get(cell[place], 0.0) + tokens * factors[cell]
-            present = sum(shares.get(value, 0.0) for value, tokens in now.items() if tokens)
-            for cell in cells:
-                tokens = now[cell[place]]
-                scale = shares.get(cell[place], 0.0) / present * total / tokens if tokens and present else 1.0
-                factors[cell] *= scale
-                change = max(change, abs(scale - 1))
-        if change < 1e-6:
-            break
-    return factors
+def with_goals(totals: DataFrame, kept: float, goal: str) -> DataFrame:
+    """``totals`` with the tokens to draw of each value: ``kept`` dealt by _weight, at most its _own."""
+    level = 0.0
+    while True:
+        whole = F.col("_weight") * F.lit(level) >= F.col("_own")
+        sums = totals.agg(F.sum(F.when(whole, F.col("_own"))).alias("own"), F.sum(F.when(~whole, F.col("_weight"))).alias("weight")).first()
+        higher = (kept - (sums.own or 0.0)) / sums.weight if sums.weight else level
+        if higher <= level * (1 + 1e-9):
+            return totals.withColumn(goal, F.least("_own", F.col("_weight") * F.lit(level)))
+        level = higher
 
 
-def probabilities(cells: dict[Cell, float], factors: dict[Cell, float], keep: float) -> dict[Cell, float]:
-    """Drawing probabilities in proportion to the factors, at most 1, that keep a share of all tokens."""
-    low, high = 0.0, 1.0
-    kept = lambda scale: sum(tokens * min(1.0, scale * factors[cell]) for cell, tokens in cells.items())
-    wanted = keep * sum(cells.values())
-    reachable = sum(tokens for cell, tokens in cells.items() if factors[cell] > 0)
-    while kept(high) < min(wanted, reachable * (1 - 1e-9)):
-        high *= 2
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if kept(middle) < wanted else (low, middle)
-    return {cell: min(1.0, high * factor) for cell, factor in factors.items()}
+def rake(cells: DataFrame, goals: dict[str, str]) -> DataFrame:
+    """``cells`` with each _chance scaled until the values of all columns have their goals drawn.
 
-
-def tempered(totals: dict[str, float], exponent: float) -> dict[str, float]:
-    """Target shares in proportion to a power of the present totals: below 1 evens them out."""
-    raised = {value: tokens**exponent for value, tokens in totals.items() if tokens > 0}
-    return {value: weight / sum(raised.values()) for value, weight in raised.items()}
+    ``goals`` names the column with the goal for each column of values. Goals that can't all be
+    met move towards what is drawn.
+    """
+    for turn in range(ROUNDS):
+        change = F.lit(0.0)
+        for column, goal in goals.items():
+            drawn = cells.groupBy(column).agg(
+                F.max(goal).alias("_goal"), F.sum(F.col("_tokens") * F.col("_chance")).alias("_now"),
+                F.sum(F.when(F.col("_chance") >= 1, F.col("_tokens")).otherwise(0.0)).alias("_whole"),
+            )
+            if turn >= FIRM_ROUNDS:
+                drawn = drawn.withColumn("_goal", (F.col("_goal") + F.col("_now")) / 2)
+            # Only cells that aren't drawn whole can give more.
+            scale = (
+                F.when(F.col("_now") <= 0, 1.0).when(F.col("_goal") <= F.col("_now"), F.col("_goal") / F.col("_now"))
+                .when(F.col("_now") - F.col("_whole") > F.col("_now") * 1e-9, (F.col("_goal") - F.col("_whole")) / (F.col("_now") - F.col("_whole")))
+                .otherwise(1.0)
+            )
+            scales = drawn.select(column, F.col("_goal").alias(goal), scale.alias("_scale"))
+            cells = staged(cells.drop(goal).join(scales, column).withColumns({
+                "_chance": F.least(F.lit(1.0), F.col("_chance") * F.col("_scale")),
+                "_change": F.greatest(change, F.abs(F.col("_scale") - 1)),
+            }).drop("_scale"), "mix-round")
+            change = F.col("_change")
+        if (cells.agg(F.max("_change")).first()[0] or 0.0) < 1e-4:
+            break
+    return cells
+
+
+def chances(counted: DataFrame, columns: list[str], keep: float, exponent: float, targets: Targets) -> DataFrame:
+    """The drawing probability of each combination of values: ``columns`` and _chance."""
+    total = counted.agg(F.sum("_tokens")).first()[0]
+    if not total:
+        return counted.select(*columns, F.lit(1.0).alias("_chance"))
+    cells, given = counted, {}
+    for column, shares in targets.items():
+        wanted = [(value, float(share)) for value, share in shares.items() if share > 0]
+        given[column] = counted.sparkSession.createDataFrame(wanted, f"{column} string, _weight double")
+        cells = cells.join(given[column], column, "left_semi")
+    kept = min(keep * total, cells.agg(F.sum("_tokens")).first()[0] or 0.0)
+    goals = {column: f"_goal{column}" for column in columns}
+    aimed = cells.withColumn("_chance", F.lit(float(keep)))
+    for column, goal in goals.items():
+        totals = cells.groupBy(column).agg(F.sum("_tokens").alias("_own"))
+        totals = totals.join(given[column], column) if column in given else totals.withColumn("_weight", F.pow("_own", F.lit(exponent)))
+        aimed = aimed.join(with_goals(staged(totals, "mix-totals"), kept, goal).select(column, goal), column)
+    return rake(staged(aimed, "mix-goals"), goals).select(*columns, "_chance")
 
 
 def mix(docs: DataFrame, columns: list[str], tokens: F.Column, keep: float, exponent: float = 0.7, targets: Targets | None = None, seed: int = 1) -> DataFrame:
     """All columns of ``docs``, with probability and selected in place of columns of those names.
 
-    ``columns`` are raked to ``targets`` or, where a column has none, to its tempered totals.
-    A null value counts as the rest, as do all values beyond the 200 with most tokens. Draws
-    depend on ``seed`` and doc_id alone, so rows that repeat an id are drawn together. Rows
-    without tokens are drawn like the others of their cell. An empty table stays empty.
+    A share ``keep`` of all tokens is drawn. In it, the values of ``columns`` have the shares that
+    ``targets`` give or, where a column has none, shares in proportion to a power of their totals:
+    an exponent below 1 evens them out. A value with fewer tokens than that is drawn whole, and the
+    others of its column share the difference; so the less is kept, the nearer the draw comes to
+    the shares. Null is a value of its own; with given targets it counts as the rest, as do all
+    values without a target. Draws depend on ``seed`` and doc_id alone, so rows that repeat an id
+    are drawn together. Rows without tokens are drawn like the others of their cell. An empty
+    table stays empty.
     """
-    values = {c: F.coalesce(F.col(c).cast("string"), F.lit(REST)) for c in columns}
-    counted = staged(docs.groupBy(*(v.alias(c) for c, v in values.items())).agg(F.sum(F.coalesce(tokens, F.lit(0)).cast("double")).alias("_tokens")), "mix-cells")
-    everything = counted.agg(F.sum("_tokens")).first()[0] or 0.0
-    shares: Targets = {}
-    for column in columns:
-        largest = counted.groupBy(column).agg(F.sum("_tokens").alias("t")).orderBy(F.desc("t"), column).limit(MOST_VALUES).collect()
-        totals = {REST: 0.0} | {r[column]: r.t for r in largest}
-        totals[REST] += max(0.0, everything - sum(totals.values()))
-        shares[column] = (targets or {}).get(column) or tempered(totals, exponent)
-
-    def classed(column: str, value: F.Column) -> F.Column:
-        return F.when(value.isin(*shares[column]), value).otherwise(REST)
-
-    # At most one row for each combination of values with a target.
-    grouped = counted.groupBy(*(classed(c, F.col(c)).alias(c) for c in columns)).agg(F.sum("_tokens").alias("t")).collect()
-    cells = {tuple(r[c] for c in columns): r.t for r in grouped}
-    chances = probabilities(cells, rake(cells, shares), keep) if sum(cells.values()) else dict.fromkeys(cells, 1.0)
-    names = [f"_cell_{n}" for n in range(len(columns))]
-    table = docs.sparkSession.createDataFrame([(*cell, p) for cell, p in chances.items()], ", ".join(f"{n} string" for n in names) + ", _chance double")
-    place = docs.drop("probability", "selected").withColumns({n: classed(c, values[c]) for n, c in zip(names, columns)})
+    names = {column: f"_cell_{n}" for n, column in enumerate(columns)}
+    given = {names[column]: shares for column, shares in (targets or {}).items() if shares and column in names}
+    values = {name: F.coalesce(F.col(column).cast("string"), F.lit(REST)) for column, name in names.items()}
+    values |= {name: F.when(values[name].isin(*shares), values[name]).otherwise(REST) for name, shares in given.items()}
+    counted = staged(docs.groupBy(*(v.alias(n) for n, v in values.items())).agg(F.sum(F.coalesce(tokens, F.lit(0)).cast("double")).alias("_tokens")), "mix-cells")
+    table = chances(counted, list(values), keep, exponent, given)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (
-        place.join(F.broadcast(table), names).withColumn("probability", F.col("_chance"))
-        .withColumn("selected", draw < F.col("_chance")).drop("_chance", *names)
+        docs.drop("probability", "selected").withColumns(values).join(table, list(values), "left")
+        .withColumn("probability", F.coalesce("_chance", F.lit(0.0)))
+        .withColumn("selected", draw < F.col("probability")).drop("_chance", *values)
     )

@@ -7,13 +7,26 @@ from autoledger.llm import mixing, surrogates
 KEY = b"a key for tests"
 
 
-def test_raking_meets_all_targets():
+def drawn_shares(found, column, tokens="size"):
+    """Each value's share of the tokens that are expected to be drawn."""
+    drawn = (found[tokens] * found.probability).groupby(found[column]).sum()
+    return (drawn / drawn.sum()).to_dict()
+
+
+def test_raking_meets_all_targets(spark):
     cells = {("a", "x"): 100.0, ("a", "y"): 10.0, ("b", "x"): 30.0, ("b", "y"): 60.0}
     targets = {"one": {"a": 0.5, "b": 0.5}, "two": {"x": 0.3, "y": 0.7}}
-    factors = mixing.rake(cells, targets)
-    for place, shares in enumerate(targets.values()):
-        for value, share in shares.items():
-            assert sum(t * factors[c] for c, t in cells.items() if c[place] == value) == pytest.approx(200 * share, rel=1e-4)
+    frame = spark.createDataFrame([(n, *cell, size) for n, (cell, size) in enumerate(cells.items())], "doc_id long, one string, two string, size double")
+    found = mixing.mix(frame, ["one", "two"], F.col("size"), keep=0.2, targets=targets).toPandas()
+    assert (found["size"] * found.probability).sum() == pytest.approx(40, rel=1e-4)
+    for column, shares in targets.items():
+        assert drawn_shares(found, column) == pytest.approx(shares, rel=1e-4)
+
+
+def test_each_of_many_equal_sources_has_the_same_weight(spark):
+    frame = spark.range(6000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).alias("source"), F.lit(10).alias("size"))
+    found = mixing.mix(frame, ["source"], F.col("size"), keep=0.5).toPandas()
+    assert found.probability.min() == pytest.approx(0.5) and found.probability.max() == pytest.approx(0.5)
 
 
 def test_mix_keeps_the_share_asked_for(spark):
