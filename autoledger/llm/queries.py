@@ -111,8 +111,8 @@ def mixed(docs: DataFrame, keep: float) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """The probability with which each document is drawn for half of all text, and whether it is."""
-    return mixed(documents(spark, base), keep=0.5).select("doc_id", "source", "lang", "topic", F.length("text").alias("size"), "probability", "selected")
+    """The probability with which each document is drawn for two fifths of all text, and whether it is."""
+    return mixed(documents(spark, base), keep=0.4).select("doc_id", "source", "lang", "topic", F.length("text").alias("size"), "probability", "selected")
 
 
 def personal_data_surrogates(spark: SparkSession, base: str) -> DataFrame:

@@ -19,8 +19,8 @@ from autoledger.sources.tables import read_table
 MOST_TOXIC = 0.5
 #: Documents with this many per cent of common shingles are near copies.
 NEAR_COPY_PERCENT = 80
-#: The share of all text that the mix keeps.
-KEPT_TEXT = 0.9
+#: The share of all text that the mix keeps; of more, rare topics have too little for their weights.
+KEPT_TEXT = 0.4
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

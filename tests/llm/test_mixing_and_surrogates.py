@@ -23,6 +23,19 @@ def test_raking_meets_all_targets(spark):
         assert drawn_shares(found, column) == pytest.approx(shares, rel=1e-4)
 
 
+def test_text_drawn_from_a_hot_source_meets_the_targets(spark):
+    # Source 0 holds 40 per cent of the rows; legal texts are rare, most of all in it.
+    source = F.when(F.col("id") % 5 < 2, 0).otherwise(1 + F.col("id") % 7)
+    topic = F.when(F.col("id") % 23 == 0, "legal").when((F.col("id") % 11 == 0) & (source > 0), "legal").otherwise("prose")
+    frame = spark.range(20_000).select(F.col("id").alias("doc_id"), source.alias("source"), topic.alias("topic"), F.lit(10).alias("size"))
+    found = mixing.mix(frame, ["source", "topic"], F.col("size"), keep=0.5).toPandas()
+    for column in ("source", "topic"):
+        weights = found.groupby(column)["size"].sum() ** 0.7
+        expected = (weights / weights.sum()).to_dict()
+        assert drawn_shares(found, column) == pytest.approx(expected, rel=0.01)
+        assert drawn_shares(found[found.selected].assign(probability=1), column) == pytest.approx(expected, rel=0.15)
+
+
 def test_each_of_many_equal_sources_has_the_same_weight(spark):
     frame = spark.range(6000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).alias("source"), F.lit(10).alias("size"))
     found = mixing.mix(frame, ["source"], F.col("size"), keep=0.5).toPandas()
