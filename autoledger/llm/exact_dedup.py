@@ -28,9 +28,14 @@ def normalized(text: F.Column) -> F.Column:
     return F.when(text.rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")).otherwise(text)
 
 
+def digest() -> F.Column:
+    """SHA-256 of the normalised text, 32 bytes."""
+    return F.unhex(F.sha2(normalized(F.col("text")), 256))
+
+
 def digested(docs: DataFrame) -> DataFrame:
-    """doc_id and digest (SHA-256 of the normalised text, 32 bytes) of every row."""
-    return docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(normalized(F.col("text")), 256)).alias("digest"))
+    """doc_id and digest of every row."""
+    return docs.select(F.col("doc_id").cast("long"), digest().alias("digest"))
 
 
 def groups(digests: DataFrame) -> DataFrame:
@@ -100,8 +105,8 @@ def distinct_texts(earlier: DataFrame, new: DataFrame) -> DataFrame:
     Rows without a doc_id are compared with one another only.
     """
     decided = staged(deduplicate(earlier, new), "exact-duplicates")
-    dropped = decided.where("not kept").select("doc_id").distinct()
-    kept = earlier.unionByName(new).join(dropped, "doc_id", "left_anti")
+    dropped = decided.where("not kept").select("doc_id", F.col("digest").alias("_digest")).distinct()
+    kept = earlier.unionByName(new).withColumn("_digest", digest()).join(dropped, ["doc_id", "_digest"], "left_anti").drop("_digest")
     left = decided.where("kept or doc_id is null").groupBy(F.col("doc_id").alias("again"))
     repeated = staged(left.agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("again"), "repeated-rows")
     if repeated.isEmpty():

@@ -43,9 +43,9 @@ def test_lookup_is_dealt_by_the_larger_side(spark, monkeypatch, capsys, cut):
 
 
 def test_repeated_rows_become_one_and_rows_without_id_stay(spark):
-    frame = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "b"), (3, "c")], "doc_id long, text string")
+    frame = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "d"), (None, "b"), (3, "c")], "doc_id long, text string")
     kept = exact_dedup.distinct_texts(*exact_dedup.split_by_age(frame)).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "b"), (1, "a"), (3, "c")]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "b"), (1, "a"), (2, "d"), (3, "c")]
 
 
 def shingle_set(text):
