@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import exact_dedup, mixing, near_dedup, neighbours, pieces, quality, secrets, surrogates, toxicity
+from autoledger.llm import exact_dedup, mixing, near_dedup, neighbours, phrases, pieces, quality, secrets, surrogates, toxicity
 from autoledger.llm.common import documents, new_folder
 from autoledger.llm.token_files import read_tokens, write_tokens
 from autoledger.sources.tables import read_table
@@ -118,3 +118,17 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, base: str) -> DataFrame:
     """Every document's text with surrogates for personal data."""
     return surrogates.replace_personal_data(documents(spark, base), SAMPLE_KEY).select("doc_id", "text", "n_replaced")
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document lie in ten or more that it shares with a benchmark item."""
+    found = phrases.find_phrases(phrases.index_words(documents(spark, base)), read_table(spark, base, "benchmark"), size=10)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda match: match["item_id"].cast("string"))))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        phrases.covered("matches").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"),
+    )
