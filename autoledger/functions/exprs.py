@@ -49,6 +49,16 @@ def week_start(c: str | Column) -> Column:
     return F.date_trunc("week", col(c)).cast("date")
 
 
+def day_start_utc(c: str | Column, plus_days: int = 0) -> Column:
+    """Midnight UTC of a date plus ``plus_days``, whatever the time zone of the session."""
+    return F.timestamp_seconds((F.unix_date(col(c)) + plus_days).cast("bigint") * 86400)
+
+
+def quarter_number(c: str | Column) -> Column:
+    """Calendar quarters since year 0, so that differences count quarters."""
+    return F.year(col(c)) * 4 + F.quarter(col(c)) - 1
+
+
 def uniform(seed: int | str, *cols: str | Column) -> Column:
     """A repeatable draw in [0, 1) from a seed and the given columns.
 

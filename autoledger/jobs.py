@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from autoledger.operators import merge, relational
 from autoledger.operators.merge import TableStore
-from autoledger.plans import curate, erp, generate, inventory, ml, quality, reports
+from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, reports, saved_reports
 from autoledger.sources import sinks, streams
-from autoledger.sources.tables import ALL_TABLES, Tables, table_path
+from autoledger.sources.tables import ALL_TABLES, BUSINESS_TABLES, Tables, table_path
 from autoledger.streaming import jobs as streaming
 
 log = logging.getLogger("autoledger.jobs")
@@ -598,3 +598,52 @@ def kpi_layer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def open_service_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Open service orders per dealer (NULL dealer its own row) by age band, in their latest version."""
     return reports.open_service_backlog(_t(spark, base).service_orders)
+
+
+def validation_suite_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Each validation check's count of findings, its expected range and whether it lies within."""
+    t = _t(spark, base)
+    tables = {name: (lambda n=name: t.read(n)) for name in BUSINESS_TABLES}
+    verdicts = relational.computed_once(quality.validation_verdicts(spark, tables))
+    log.info("validation suite: %s", quality.verdict_summary(verdicts).first())
+    return verdicts
+
+
+def saved_sql_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Run the saved SQL reports, publish each under its name, and list row counts and control totals."""
+    t = _t(spark, base)
+    return saved_reports.run_saved_reports(spark, {"vehicle_sales": t.vehicle_sales, "dealerships": t.dealerships})
+
+
+def stock_transfer_proposals(spark: SparkSession, base: str) -> DataFrame:
+    """Parts that dealers should send to others in their country to cover stock below the reorder point."""
+    t = _t(spark, base)
+    return inventory.stock_transfer_proposals(t.parts_stock, t.dealerships)
+
+
+def parts_stock_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """Days that stock lasts per dealer and part category, from successive snapshots."""
+    return inventory.parts_stock_turnover(_t(spark, base).parts_stock)
+
+
+def monthly_revenue_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per country and month as known at month close against today's figure."""
+    t = _t(spark, base)
+    return over_time.monthly_revenue_restatement(t.vehicle_sales, t.dealerships)
+
+
+def service_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Share of sold vehicles that come back for service in each quarter since the sale."""
+    t = _t(spark, base)
+    return over_time.service_retention_cohorts(t.vehicle_sales, t.service_orders)
+
+
+def dealer_sales_funnel_by_salesperson(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, units, revenue, finance share and delivery time per salesperson and month."""
+    return over_time.salesperson_funnel(_t(spark, base).vehicle_sales)
+
+
+def erp_customer_credit_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Open document value per customer in the currency of its credit limit, against that limit."""
+    t = _t(spark, base)
+    return credit.customer_credit_exposure(t.erp_doc_headers, t.erp_credit_limits, t.erp_exchange_rates)

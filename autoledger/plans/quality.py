@@ -309,7 +309,7 @@ def data_quality_scorecard(spark: SparkSession, tables: dict[str, DataFrame | Ca
     its rules is counted alone, so that a rule which can't run leaves the others their counts:
     it yields a row with the error and NULL violations.
     """
-    rules = list(rules or default_rules())
+    rules = list(default_rules() if rules is None else rules)
     resolved: dict[str, DataFrame] = {}
     errors: dict[str, str] = {}
     for name, source in tables.items():
@@ -358,6 +358,64 @@ def scorecard_summary(scorecard: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------- verdicts
+
+# Expected number of findings per check, both ends included; None sets no bound.
+EXPECTED_FINDINGS: dict[str, tuple[int | None, int | None]] = {
+    "total_mismatch": (80, 320),
+    "csi_out_of_range": (10, 90),
+    "region_null": (10, None),
+    "duplicate_dealer_ids": (1, None),
+    "duplicate_sale_ids": (1, None),
+    "orphan_sales": (20, 100),
+    "bad_price": (0, None),
+    "orphan_service_orders": (0, None),
+    "obsolete_moved": (1, None),
+}
+
+VERDICT_SCHEMA = "check_name string, observed bigint, lo bigint, hi bigint, ok boolean, error string"
+
+VALIDATION_VERDICTS_SQL = f"""
+WITH card AS ({DATA_QUALITY_SCORECARD_SQL}),
+expected(rule, lo, hi) AS (VALUES {", ".join(
+    f"('{name}', {'NULL' if lo is None else lo}, {'NULL' if hi is None else hi})" for name, (lo, hi) in EXPECTED_FINDINGS.items())})
+SELECT rule AS check_name, violations AS observed, CAST(lo AS BIGINT) AS lo, CAST(hi AS BIGINT) AS hi,
+       violations >= COALESCE(lo, violations) AND violations <= COALESCE(hi, violations) AS ok,
+       CAST(NULL AS VARCHAR) AS error
+FROM card JOIN expected USING (rule)
+"""
+
+
+def validation_verdicts(spark: SparkSession, tables: dict[str, DataFrame | Callable[[], DataFrame]],
+                        expected: dict[str, tuple[int | None, int | None]] | None = None,
+                        rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Judge each check's count of findings against its expected range.
+
+    ``expected`` names the checks to run, each with its lowest and highest accepted count
+    (None: no bound). A check that can't run, or that no rule defines, has an error, no count
+    and isn't ok; the others still run.
+    """
+    expected = EXPECTED_FINDINGS if expected is None else expected
+    known = {rule.name: rule for rule in rules or default_rules()}
+    chosen = [known[name] for name in expected if name in known]
+    card = {row["rule"]: row for row in data_quality_scorecard(spark, tables, chosen).collect()} if chosen else {}
+    verdicts = []
+    for name, (lo, hi) in expected.items():
+        observed, error = (card[name]["violations"], card[name]["error"]) if name in card else (None, f"no rule is named {name}")
+        ok = observed is not None and (lo is None or observed >= lo) and (hi is None or observed <= hi)
+        verdicts.append((name, observed, lo, hi, ok, error))
+    return spark.createDataFrame(verdicts, VERDICT_SCHEMA)
+
+
+def verdict_summary(verdicts: DataFrame) -> DataFrame:
+    """Checks passed, checks run, and the names of those that failed or could not run."""
+    return verdicts.agg(
+        F.count_if("ok").alias("passed"),
+        F.count(F.lit(1)).alias("checks"),
+        F.array_sort(F.collect_list(F.when(~F.col("ok"), F.col("check_name")))).alias("failed"),
+    )
+
+
 # --------------------------------------------------------------------------- profile
 
 

@@ -17,6 +17,8 @@ ERP_CUSTOMERS = "erp_customers"
 ERP_MATERIALS = "erp_materials"
 ERP_DOC_HEADERS = "erp_doc_headers"
 ERP_DOC_ITEMS = "erp_doc_items"
+ERP_CREDIT_LIMITS = "erp_credit_limits"
+ERP_EXCHANGE_RATES = "erp_exchange_rates"
 
 S, D, L, I, F, B, TS = (
     T.StringType(),
@@ -72,6 +74,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("mandt", S), ("vbeln", S), ("posnr", S), ("matnr", S), ("arktx", S), ("kwmeng", I),
         ("netwr", F), ("werks", S), ("meins", S), ("extracted_at", TS),
     ),
+    ERP_CREDIT_LIMITS: _schema(("mandt", S), ("kunnr", S), ("klimk", F), ("waers", S), ("extracted_at", TS)),
+    ERP_EXCHANGE_RATES: _schema(("fcurr", S), ("tcurr", S), ("valid_from", D), ("ukurs", F)),
 }
 
 BUSINESS_TABLES = (DEALERSHIPS, VEHICLE_SALES, SERVICE_ORDERS, PARTS_STOCK)

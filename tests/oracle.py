@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from autoledger.sources.tables import ALL_TABLES, table_path
+from autoledger.sources.tables import SCHEMAS, table_path
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -20,7 +20,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 def duckdb_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ALL_TABLES:
+    for name in SCHEMAS:
         path = table_path(base, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -6,7 +6,7 @@ from oracle import compare
 
 from autoledger import jobs
 from autoledger.operators import merge
-from autoledger.plans import curate, erp, generate, inventory, ml, quality, reports
+from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, reports, saved_reports
 from autoledger.streaming import jobs as streaming
 
 CASES = [
@@ -70,6 +70,14 @@ CASES = [
     (jobs.streaming_daily_kpis, streaming.DAILY_COUNTRY_KPIS_SQL),
     (jobs.kpi_layer_reconciliation, curate.kpi_layer_reconciliation_sql()),
     (jobs.open_service_backlog, reports.OPEN_SERVICE_BACKLOG_SQL),
+    (jobs.validation_suite_verdicts, quality.VALIDATION_VERDICTS_SQL),
+    (jobs.saved_sql_reports, saved_reports.SAVED_SQL_REPORTS_SQL),
+    (jobs.stock_transfer_proposals, inventory.STOCK_TRANSFER_PROPOSALS_SQL),
+    (jobs.parts_stock_turnover, inventory.PARTS_STOCK_TURNOVER_SQL),
+    (jobs.monthly_revenue_restatement, over_time.MONTHLY_REVENUE_RESTATEMENT_SQL),
+    (jobs.service_retention_cohorts, over_time.SERVICE_RETENTION_COHORTS_SQL),
+    (jobs.dealer_sales_funnel_by_salesperson, over_time.SALESPERSON_FUNNEL_SQL),
+    (jobs.erp_customer_credit_exposure, credit.CUSTOMER_CREDIT_EXPOSURE_SQL),
 ]
 
 
