@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autoledger.operators import merge, relational
-from autoledger.operators.merge import TableStore
+from autoledger.operators.merge import TableVersions
 from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, reports, saved_reports
 from autoledger.sources import sinks, streams
 from autoledger.sources.tables import ALL_TABLES, BUSINESS_TABLES, Tables, table_path
@@ -344,22 +344,21 @@ def _source_key(base: str) -> str:
     return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
 
 
-def _store(spark: SparkSession, layer: str, name: str, base: str) -> TableStore:
-    """The store of one source folder's merged tables; each run goes on from the last commit."""
-    return TableStore(spark, f"{sinks.storage_root(spark)}/{sinks.layer_db(layer)}.db/{name}/source-{_source_key(base)}")
+def _versions(spark: SparkSession, layer: str, name: str, base: str) -> TableVersions:
+    """The merged tables of one source folder; each run goes on from the last commit."""
+    return TableVersions(spark, f"{sinks.storage_root(spark)}/{sinks.layer_db(layer)}.db/{name}/source-{_source_key(base)}")
 
 
 def customer_history_scd2(spark: SparkSession, base: str) -> DataFrame:
     """Customer master history as validity intervals with a current flag, merged into a history store."""
-    store = _store(spark, "silver", "customer_history", base)
-    return erp.merge_customer_history(store, _t(spark, base).erp_customers)
+    return erp.merge_customer_history(_versions(spark, "silver", "customer_history", base), _t(spark, base).erp_customers)
 
 
 def erp_documents_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Load ERP extracts newer than the committed high-water mark into the flat silver table."""
     t = _t(spark, base)
-    store = _store(spark, "silver", "erp_documents", base)
-    return erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers, t.erp_customers,
+    tables = _versions(spark, "silver", "erp_documents", base)
+    return erp.incremental_document_load(tables, t.erp_doc_items, t.erp_doc_headers, t.erp_customers,
                                          t.erp_materials)
 
 
@@ -486,17 +485,29 @@ def dealer_segmentation(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- upserts and current state
 
+def _current_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Bring the current table of a source up to date; readers find it as ``current_<source>`` in the silver layer."""
+    source = merge.CURRENT_TABLES[name]
+    versions = _versions(spark, "silver", f"current_{name}", base)
+    table = merge.upsert_latest(versions, name, _t(spark, base).read(name), source.key, source.version)
+    db = sinks.ensure_layers(spark, layers=["silver"])[0]
+    path = versions.current()["tables"][name]
+    return sinks.register_table(spark, f"{db}.current_{name}", path, comment=f"Latest version of each row of {name}").select(*table.columns)
+
+
 def sales_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The latest version of each sale id, upserted into a current-sales table."""
-    store = _store(spark, "silver", "sales_current", base)
-    return merge.upsert_latest(store, "sales_current", _t(spark, base).vehicle_sales, "sale_id", "recorded_at")
+    return _current_table(spark, base, "vehicle_sales")
 
 
 def service_order_current_state(spark: SparkSession, base: str) -> DataFrame:
     """The latest version of each service order, merged into a current-state table."""
-    store = _store(spark, "silver", "service_orders_current", base)
-    return merge.upsert_latest(store, "service_orders_current", _t(spark, base).service_orders,
-                               "service_order_id", "updated_at")
+    return _current_table(spark, base, "service_orders")
+
+
+def current_tables_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bring all current tables up to date, and list their rows, amounts and newest versions."""
+    return merge.refresh_all(spark, lambda name: _current_table(spark, base, name))
 
 
 def sales_dedup_by_key(spark: SparkSession, base: str) -> DataFrame:
@@ -547,38 +558,37 @@ TABLE_DESCRIPTIONS = {
 
 # --------------------------------------------------------------------------- streaming
 
-def _stream_state(spark: SparkSession, name: str, base: str) -> tuple[TableStore, str, str]:
-    """Store, checkpoint and folder of one source's stream; a restart goes on from them."""
+def _stream_folders(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
+    """Folders for the changes and the checkpoints of one source's stream; a restart goes on from them."""
     root = f"{sinks.storage_root(spark)}/_streams/{name}/source-{_source_key(base)}"
-    return TableStore(spark, f"{root}/store"), f"{root}/checkpoint", root
+    return f"{root}/changes", f"{root}/checkpoint"
 
 
 def streaming_dealer_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Valid on-time revenue per dealer and sale day maintained from the sales capture stream."""
-    store, checkpoint, root = _stream_state(spark, "dealer_daily_revenue", base)
+    folder, checkpoint = _stream_folders(spark, "dealer_daily_revenue", base)
     stream = streams.stream_table(spark, base, "vehicle_sales")
-    return streaming.run_dealer_daily_revenue(stream, store, checkpoint, f"{root}/finalized")
+    totals = streaming.run_dealer_daily_revenue(stream, folder, checkpoint, f"{folder}-finalized")
+    log.info("rows captured too late: %s", streaming.late_rows_per_day(spark, folder).agg(F.sum("late_rows")).first()[0])
+    return totals
 
 
 def streaming_sales_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Re-sent sale rows dropped from the capture stream; the latest version per sale id upserted."""
-    store, checkpoint, _ = _stream_state(spark, "sales_dedup", base)
-    return streaming.run_sales_dedup(streams.stream_table(spark, base, "vehicle_sales"), store, checkpoint)
+    """The latest version of each sale from the capture stream, without re-sent rows."""
+    return streaming.run_sales_dedup(streams.stream_table(spark, base, "vehicle_sales"), *_stream_folders(spark, "sales_dedup", base))
 
 
 def streaming_csi_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Weekly low-satisfaction alerts per dealer maintained from the service-order update stream."""
-    store, checkpoint, _ = _stream_state(spark, "csi_alerts", base)
-    return streaming.run_csi_alerts(streams.stream_table(spark, base, "service_orders"), store, checkpoint)
+    return streaming.run_csi_alerts(streams.stream_table(spark, base, "service_orders"), *_stream_folders(spark, "csi_alerts", base))
 
 
 def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
-    """Daily country KPIs from the sales and service streams joined to the dealer lookup."""
-    store, checkpoint, root = _stream_state(spark, "daily_kpis", base)
-    service_store = TableStore(spark, f"{root}/service_store")
-    return streaming.run_daily_kpis(
+    """Daily country KPIs from the sales and service streams, published as the gold table country_kpis."""
+    kpis = streaming.run_daily_kpis(
         streams.stream_table(spark, base, "vehicle_sales"), streams.stream_table(spark, base, "service_orders"),
-        _t(spark, base).dealerships, store, service_store, checkpoint)
+        _t(spark, base).dealerships, *_stream_folders(spark, "daily_kpis", base))
+    return sinks.publish_table(kpis, "gold", "country_kpis", "Daily vehicle and service KPIs per country from the streams")
 
 
 # --------------------------------------------------------------------------- added checks and reports

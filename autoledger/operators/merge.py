@@ -1,271 +1,140 @@
-"""Keyed merges into versioned tables, with a commit log for restartable loads.
+"""Tables that are brought up to date by merging, so that a stopped run leaves them as they were.
 
-Open-source Spark writes Parquet without transactions, so merges here use
-copy-on-write versions and an append-only commit log:
-
-* every write of a table goes to a new version folder and nothing is deleted; keyed
-  tables are split into hash buckets of the key and a merge rewrites only the buckets
-  its batch touches (``TableStore.upsert_bucketed``);
-* a load becomes visible only when its commit record is written, after all its data;
-* a commit record names the version of every table of the store and carries the load's
-  own bookkeeping (high-water mark, applied batch ids).
-
-A load that stops before its commit leaves the previous commit in force, so rerunning it
-neither loses nor double-applies data. Merges keep the latest version per key, which is
-idempotent: applying a batch twice, or a batch of older versions, changes nothing.
+Plain Parquet tables can't be changed in place. A merge therefore writes the new version of each
+table to a folder of its own, and then one record that names the folders which are current from
+now on. Until that record exists, readers see the versions before. Merges keep the latest version
+of each key, so that rows may come in any order, late or repeatedly.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+import logging
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from autoledger.operators.relational import latest_by
 from autoledger.sources.sinks import run_id
 
-# Rows per hash bucket of a keyed table, at most on average; a table that outgrows its buckets
-# is written anew with twice as many.
-ROWS_PER_BUCKET = 2_000_000
+log = logging.getLogger("autoledger.merge")
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("tables", T.StringType()),
-    T.StructField("meta", T.StringType()),
-])
+_RECORD = "seq long, tables string, notes string"
 
 
-class TableStore:
-    """A folder of versioned tables sharing one commit log.
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table in ``path``, or None before anything is written there."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
-    A store has a single writer at a time: concurrent loads must use separate stores.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+class TableVersions:
+    """Tables in one folder that change together. They have one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows_per_bucket = rows_per_bucket
-        self._latest: dict[str, Any] | None = None
-        self._loaded = False
-        self._staged: dict[str, str] = {}
-        self._staged_entries: dict[str, dict] = {}
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    def latest_commit(self) -> dict[str, Any] | None:
-        """The newest commit record, or None before the first commit.
-
-        The log is read once per store object; later commits through this object update
-        the cached record (a store has a single writer).
-        """
-        if not self._loaded:
-            self._latest = self._read_latest()
-            self._loaded = True
-        return self._latest
-
-    def _read_latest(self) -> dict[str, Any] | None:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(self._commits)
-            row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        except Exception as exc:  # no commit log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        if not row:
-            return None
-        return {"seq": row[0]["seq"], "tables": json.loads(row[0]["tables"]), "meta": json.loads(row[0]["meta"])}
+        self.staged: dict[str, str] = {}
 
-    def meta(self) -> dict[str, Any]:
-        """Bookkeeping of the latest commit (empty before the first)."""
-        c = self.latest_commit()
-        return c["meta"] if c else {}
+    def current(self) -> dict[str, Any]:
+        """The newest record: its number, the folder of each table, and the notes of the load."""
+        records = read_if_written(self.spark, f"{self.root}/_current/*", _RECORD)
+        newest = records.orderBy(F.desc("seq")).first() if records is not None else None
+        if newest is None:
+            return {"seq": 0, "tables": {}, "notes": {}}
+        return {"seq": newest["seq"], "tables": json.loads(newest["tables"]), "notes": json.loads(newest["notes"])}
 
     def read(self, name: str) -> DataFrame | None:
-        """The committed version of table ``name``, or None."""
-        c = self.latest_commit()
-        if not c or name not in c["tables"]:
-            return None
-        return self._load(c["tables"][name])
-
-    def _load(self, entry: str | dict) -> DataFrame:
-        if isinstance(entry, str):
-            return self.spark.read.parquet(entry)
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        paths = sorted(entry["buckets"].values())
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_touching(self, name: str, keys_df: DataFrame) -> DataFrame | None:
-        """Rows of table ``name`` (staged version if any) whose key appears in ``keys_df``.
-
-        For a bucketed table only the buckets of those keys are read.
-        """
-        entry = self._staged_entries.get(name)
-        if entry is None:
-            c = self.latest_commit()
-            entry = c["tables"].get(name) if c else None
-        if entry is None:
-            return None
-        if isinstance(entry, str):
-            table = self._load(entry)
-            return table.join(keys_df, keys_df.columns, "left_semi")
-        keys = entry["keys"]
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(entry["n"])).cast("int")
-        wanted = sorted(r[0] for r in keys_df.select(bucket.alias("_b")).distinct().collect())
-        paths = [entry["buckets"][str(b)] for b in wanted if str(b) in entry["buckets"]]
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).join(keys_df.select(*keys), keys, "left_semi")
-
-    def _entry(self, name: str) -> dict | None:
-        """What the staged or else the committed version of a bucketed table consists of."""
-        commit = self.latest_commit()
-        entry = self._staged_entries.get(name) or (commit["tables"].get(name) if commit else None)
-        if isinstance(entry, str):
-            raise ValueError(f"{name} is not a bucketed table")
-        return entry
-
-    def _rewrite(self, name: str, keys: list[str], keys_df: DataFrame, added: DataFrame, buckets: int | None,
-                 combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-        """Replace the buckets of ``keys_df`` by what ``combine`` makes of their rows and ``added``.
-
-        A table whose buckets have become too large is rewritten whole, with more of them.
-        """
-        previous = self._entry(name)
-        added = added.persist(StorageLevel.DISK_ONLY)
-        total = added.count() + (previous["rows"] if previous else 0)
-        n = previous["n"] if previous else buckets or 1
-        while buckets is None and total > n * self.rows_per_bucket:
-            n *= 2
-        schema = T.StructType.fromJson(json.loads(previous["schema"])) if previous else added.schema
-        kept = dict(previous["buckets"]) if previous else {}
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
-        if previous and n == previous["n"]:
-            touched = [str(r[0]) for r in keys_df.select(bucket.alias("_b")).distinct().collect()]
-        else:
-            touched = list(kept)
-        paths = sorted(kept.pop(b) for b in touched if b in kept)
-        current = self.spark.read.schema(schema).parquet(*paths) if paths else None
-        rows = combine(current, added.select(*schema.fieldNames()))
-        base = f"{self.root}/{name}/v-{run_id()}"
-        rows.withColumn("_b", bucket).repartition("_b").write.mode("errorifexists").partitionBy("_b").parquet(base)
-        added.unpersist()
-        if self._has_files(base):
-            for file in self.spark.read.parquet(base).inputFiles():
-                b = file.split("/_b=")[1].split("/")[0]
-                kept[b] = f"{base}/_b={b}"
-        entry = {"n": n, "keys": keys, "schema": schema.json(), "buckets": kept, "rows": 0}
-        table = self._load(entry)
-        self._staged_entries[name] = entry | {"rows": table.count()}
-        return table
-
-    def _has_files(self, path: str) -> bool:
-        try:
-            return bool(self.spark.read.parquet(path).inputFiles())
-        except Exception as exc:  # an empty write leaves no data files to infer a schema from
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-                return False
-            raise
-
-    def replace_bucketed(self, name: str, keys_df: DataFrame, rows: DataFrame, keys: Sequence[str],
-                         buckets: int | None = None) -> DataFrame:
-        """Replace, in table ``name``, every row whose key is in ``keys_df`` by ``rows``.
-
-        Only the hash buckets of those keys are read and rewritten; a bucket left without
-        rows is dropped from the manifest. Returns the whole table as it will be committed.
-        """
-        keys = list(keys)
-
-        def combine(current: DataFrame | None, new: DataFrame) -> DataFrame:
-            return new if current is None else current.join(keys_df.select(*keys), keys, "left_anti").unionByName(new)
-
-        return self._rewrite(name, keys, keys_df, rows, buckets, combine)
-
-    def upsert_bucketed(self, name: str, batch: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
-                        buckets: int | None = None) -> DataFrame:
-        """Merge ``batch`` into table ``name`` keeping the latest version per key, rewriting
-        only the buckets the batch touches; returns the whole table as it will be committed.
-
-        Rows live in hash buckets of the key, each bucket in its own folder. The number of
-        buckets doubles when the table outgrows them, unless ``buckets`` fixes it. Only the
-        touched bucket numbers reach the driver. The new version is staged and becomes visible
-        with the next ``commit``.
-        """
-        keys = [key] if isinstance(key, str) else list(key)
-        return self._rewrite(name, keys, batch, batch, buckets, lambda current, new: merge_latest(current, new, keys, order))
-
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new, not yet committed version of ``name`` and return it read back.
-
-        Later steps of the same load read the written copy instead of recomputing ``df``,
-        which also cuts the lineage. The version becomes visible with the next ``commit``.
-        """
-        path = f"{self.root}/{name}/v-{run_id()}"
-        df.write.mode("errorifexists").parquet(path)
-        self._staged[name] = path
-        return self.spark.read.parquet(path)
-
-    def commit(self, tables: Mapping[str, DataFrame], meta: Mapping[str, Any]) -> dict[str, str]:
-        """Write new versions of ``tables`` and then the commit record naming them.
-
-        Staged versions are committed too; tables neither named nor staged keep their
-        committed version.
-        """
-        previous = self.latest_commit()
-        versions = dict(previous["tables"]) if previous else {}
-        versions.update(self._staged)
-        versions.update(self._staged_entries)
-        self._staged = {}
-        self._staged_entries = {}
-        rid = run_id()
-        for name, df in tables.items():
-            path = f"{self.root}/{name}/v-{rid}"
-            df.write.mode("errorifexists").parquet(path)
-            versions[name] = path
-        seq = (previous["seq"] + 1) if previous else 1
-        record = self.spark.createDataFrame(
-            [(seq, json.dumps(versions, sort_keys=True), json.dumps(dict(meta), sort_keys=True, default=str))],
-            _COMMIT_SCHEMA,
-        )
-        record.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits}/c-{seq:012d}-{rid}")
-        self._latest = {"seq": seq, "tables": json.loads(json.dumps(versions)),
-                        "meta": json.loads(json.dumps(dict(meta), default=str))}
-        self._loaded = True
-        return versions
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str | Sequence[str],
-                 order: str | Sequence[str]) -> DataFrame:
-    """The latest version per key over the current table and a batch of new rows."""
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return latest_by(rows, key, order)
-
-
-def upsert_latest(store: TableStore, name: str, batch: DataFrame, key: str | Sequence[str],
-                  order: str | Sequence[str], batch_id: str | None = None) -> DataFrame:
-    """Upsert ``batch`` into table ``name`` keeping the latest version per key.
-
-    With a ``batch_id``, a batch already recorded by a commit is skipped, so a restarted
-    load does not apply it twice (the merge would be unchanged anyway).
+        """The current version of a table, or None before its first one."""
+        path = self.current()["tables"].get(name)
+        return self.spark.read.parquet(path) if path else None
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the next version of a table and return it. It becomes current with ``commit``."""
+        self.staged[name] = f"{self.root}/{name}/v-{run_id()}"
+        rows.write.parquet(self.staged[name])
+        return self.spark.read.parquet(self.staged[name])
+
+    def commit(self, notes: dict[str, Any] | None = None) -> None:
+        """Make all staged versions current at once, and add ``notes`` to those of earlier loads."""
+        now = self.current()
+        record = (now["seq"] + 1, json.dumps(now["tables"] | self.staged), json.dumps(now["notes"] | (notes or {})))
+        self.spark.createDataFrame([record], _RECORD).coalesce(1).write.parquet(f"{self.root}/_current/{run_id()}")
+        self.staged = {}
+
+
+def not_merged(rows: DataFrame, current: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
+    """Rows with a new key, or newer than the current version of theirs."""
+    keys = [key] if isinstance(key, str) else list(key)
+    known = current.select(*keys, F.col(order).alias("_known"))
+    return rows.join(known, keys, "left").where(F.col("_known").isNull() | (F.col(order) > F.col("_known"))).select(*rows.columns)
+
+
+def upsert_latest(tables: TableVersions, name: str, rows: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
+    """Merge ``rows`` into a table that keeps the latest version of each key by ``order``, and return it.
+
+    A run that brings nothing new writes nothing.
+    """
+    current = tables.read(name)
+    if current is not None:
+        rows = rows.select(*current.columns)
+        if not_merged(rows, current, key, order).isEmpty():
+            return current
+        rows = current.unionByName(rows)
+    merged = tables.stage(name, latest_by(rows, key, order))
+    tables.commit()
+    return merged
+
+
+# --------------------------------------------------------------------------- current tables
+
+class CurrentTable(NamedTuple):
+    """What identifies a row of a source, what dates its versions, and the amount to total."""
+
+    key: tuple[str, ...]
+    version: str
+    amount: str | None = None
+
+
+CURRENT_TABLES = {
+    "vehicle_sales": CurrentTable(("sale_id",), "recorded_at", "sale_price_usd"),
+    "service_orders": CurrentTable(("service_order_id",), "updated_at", "total_usd"),
+    "erp_customers": CurrentTable(("mandt", "kunnr"), "extracted_at"),
+    "erp_doc_headers": CurrentTable(("mandt", "vbeln"), "extracted_at", "netwr"),
+    "erp_doc_items": CurrentTable(("mandt", "vbeln", "posnr"), "extracted_at", "netwr"),
+}
+
+CURRENT_TABLES_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, COUNT(*) AS n_current, {f"SUM({source.amount})" if source.amount else "CAST(NULL AS DOUBLE)"} AS amount_total,
+       MAX({source.version}) AS latest_version
+FROM (SELECT * FROM {name} QUALIFY ROW_NUMBER() OVER (PARTITION BY {", ".join(source.key)} ORDER BY {source.version} DESC) = 1)
+""" for name, source in CURRENT_TABLES.items())
+
+
+def refresh_all(spark: SparkSession, refresh: Callable[[str], DataFrame]) -> DataFrame:
+    """Refresh every current table and list its rows, total amount and newest version.
+
+    ``refresh`` brings the table of a source up to date and returns it. A source that fails is
+    logged and has a row without figures; its table stays as it was, and the others go on.
     """
-    applied = set(store.meta().get(f"{name}.batches", []))
-    if batch_id is not None and batch_id in applied:
-        return store.read(name)
-    store.upsert_bucketed(name, batch, key, order)
-    meta = dict(store.meta())
-    if batch_id is not None:
-        meta[f"{name}.batches"] = sorted(applied | {batch_id})
-    store.commit({}, meta)
-    return store.read(name)
+    found = []
+    for name, source in CURRENT_TABLES.items():
+        try:
+            amount = F.sum(source.amount) if source.amount else F.lit(None)
+            totals = refresh(name).agg(F.count(F.lit(1)), amount.cast("double"), F.max(source.version)).first()
+        except Exception:  # whatever is wrong with one source must not stop the others
+            log.exception("the current table of %s was not refreshed", name)
+            totals = (None, None, None)
+        found.append((name, *totals))
+    return spark.createDataFrame(found, "table_name string, n_current bigint, amount_total double, latest_version timestamp")
 
 
 LATEST_SALES_SQL = """

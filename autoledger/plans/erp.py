@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from autoledger.functions.exprs import hash_key, int_between, month_start, pick, round_half_up, uniform
-from autoledger.operators.merge import TableStore
+from autoledger.operators.merge import TableVersions, not_merged
 from autoledger.operators.relational import latest_by, lookup_join
 
 ITEM_KEY = ("mandt", "vbeln", "posnr")
@@ -291,34 +291,29 @@ def customer_history(extracts: DataFrame, attributes: Sequence[str] = SCD2_ATTRI
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_customer_history(store: TableStore, new_extracts: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """Merge a batch of customer extracts into the history table of ``store``.
+def merge_customer_history(tables: TableVersions, new_extracts: DataFrame) -> DataFrame:
+    """Merge a batch of customer extracts into the history table.
 
-    The raw extract rows are kept (table ``customer_extracts``) so that the customers
-    touched by the batch are rebuilt from all their rows, in extract order; their previous
-    current version is closed by the rebuild. Untouched customers keep their rows.
+    The extract rows are kept (table ``customer_extracts``), as a late one may split an interval. The
+    customers that the batch brings new rows for are rebuilt from all their rows, in extract
+    order, which also closes their current version; the others keep theirs.
     """
-    meta = dict(store.meta())
-    done = set(meta.get("customer_history.batches", []))
-    if batch_id is not None and batch_id in done:
-        return store.read("customer_history")
     keys = list(CUSTOMER_KEY)
-    cols = [*keys, *SCD2_ATTRIBUTES, "extracted_at"]
-    new = new_extracts.select(*cols)
-    raw_prev = store.read("customer_extracts")
-    raw = new if raw_prev is None else raw_prev.unionByName(new)
-    raw = store.stage("customer_extracts", raw.dropDuplicates())
-    hist_prev = store.read("customer_history")
-    if hist_prev is None:
-        history = customer_history(raw)
+    new = new_extracts.select(*keys, *SCD2_ATTRIBUTES, "extracted_at").dropDuplicates([*keys, "extracted_at"])
+    known, history = tables.read("customer_extracts"), tables.read("customer_history")
+    if known is not None:
+        new = new.join(known, [*keys, "extracted_at"], "left_anti").select(*known.columns)
+        if new.isEmpty():
+            return history
+    extracts = tables.stage("customer_extracts", new if known is None else known.unionByName(new))
+    if history is None:
+        history = customer_history(extracts)
     else:
         touched = new.select(*keys).distinct()
-        rebuilt = customer_history(raw.join(touched, keys, "left_semi"))
-        history = hist_prev.join(touched, keys, "left_anti").unionByName(rebuilt)
-    if batch_id is not None:
-        meta["customer_history.batches"] = sorted(done | {batch_id})
-    store.commit({"customer_history": history}, meta)
-    return store.read("customer_history")
+        history = history.join(touched, keys, "left_anti").unionByName(customer_history(extracts.join(touched, keys, "left_semi")))
+    history = tables.stage("customer_history", history)
+    tables.commit()
+    return history
 
 
 # --------------------------------------------------------------------------- incremental flat documents
@@ -368,69 +363,65 @@ LEFT JOIN erp_materials m ON m.mandt = i.mandt AND m.matnr = i.matnr
 """
 
 
-def incremental_document_load(store: TableStore, items: DataFrame, headers: DataFrame,
+def incremental_document_load(tables: TableVersions, items: DataFrame, headers: DataFrame,
                               customers: DataFrame, materials: DataFrame) -> DataFrame:
     """Load ERP extract rows that are not loaded yet into the flat silver table.
 
     Steps of one load:
 
-    1. take the extract rows that the store doesn't have: those above their table's high-water
-       mark, and late ones that are newer than the current version of their key;
-    2. merge them into the current item, header and customer tables (latest version per
-       key), rewriting only the hash buckets the new rows touch;
-    3. rebuild the flat rows of the documents they touch (new items, new headers, headers
-       of changed customers, items of changed materials) and replace those documents' rows
-       in the silver table, whose rows are unique by ``surrogate_key`` and bucketed by
-       document, so only the buckets of touched documents are rewritten;
-    4. commit all tables and the marks together.
+    1. take the extract rows that are new: those above their table's high-water mark, and late
+       ones that are newer than the current version of their key;
+    2. merge them into the current item, header and customer tables;
+    3. rebuild the flat rows of the documents they touch (new items, new headers, headers of
+       changed customers, items of changed materials); all other documents keep theirs;
+    4. make all tables and the marks current together.
 
     Items whose header has not arrived stay in the current item table, listed by
     ``quarantined_items``, and enter the silver table in the load that brings their header.
     A load that stops before step 4 is simply redone by the next run.
     """
-    marks = dict(store.meta().get("high_water_marks", {}))
+    marks = dict(tables.current()["notes"].get("high_water_marks", {}))
     extracts = {"items": (items, ITEM_KEY), "headers": (headers, HEADER_KEY), "customers": (customers, CUSTOMER_KEY)}
-    new = {name: not_loaded(df, store.read(name), key, marks.get(name)).persist(StorageLevel.DISK_ONLY)
+    before = {name: tables.read(name) for name in [*extracts, "materials", "flat_documents"]}
+    new = {name: not_loaded(df, before[name], key, marks.get(name)).persist(StorageLevel.DISK_ONLY)
            for name, (df, key) in extracts.items()}
     texts = materials.select(*MATERIAL_KEY, "maktx").dropDuplicates(list(MATERIAL_KEY))
-    known = store.read("materials")
-    changed = texts if known is None else texts.join(
-        known.withColumnRenamed("maktx", "_known").withColumn("_old", F.lit(True)), list(MATERIAL_KEY), "left"
+    changed = texts if before["materials"] is None else texts.join(
+        before["materials"].withColumnRenamed("maktx", "_known").withColumn("_old", F.lit(True)), list(MATERIAL_KEY), "left"
     ).where(F.col("_old").isNull() | ~F.col("maktx").eqNullSafe(F.col("_known"))).select(*MATERIAL_KEY)
-    first_load = store.read("flat_documents") is None
     for name, df in new.items():
         # Microseconds since 1970, whatever the time zone of the session or the machine.
         newest = df.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
         if newest is not None:
             marks[name] = max(newest, marks.get(name, newest))
-    if not first_load and all(df.isEmpty() for df in [*new.values(), changed]):
-        return store.read("flat_documents")
-
-    cur_items, cur_headers, cur_customers = (
-        store.upsert_bucketed(name, new[name], list(key), "extracted_at") for name, (_, key) in extracts.items()
-    )
-    doc_keys = ["mandt", "document_id"]
-    if first_load:
-        flat = flat_documents(cur_items, cur_headers, cur_customers, materials).select(*FLAT_COLUMNS)
-        store.replace_bucketed("flat_documents", flat.select(*doc_keys).distinct(), flat, doc_keys)
+    flat = before["flat_documents"]
+    if flat is not None and all(df.isEmpty() for df in [*new.values(), changed]):
+        return flat
+
+    now = {}
+    for name, (_, key) in extracts.items():
+        rows = new[name] if before[name] is None else before[name].unionByName(new[name])
+        now[name] = tables.stage(name, latest_by(rows, list(key), "extracted_at"))
+    tables.stage("materials", texts)
+    if flat is None:
+        flat = flat_documents(now["items"], now["headers"], now["customers"], materials)
     else:
         touched = (
             new["items"].select(*HEADER_KEY)
             .unionByName(new["headers"].select(*HEADER_KEY))
-            .unionByName(cur_headers.join(new["customers"].select(*CUSTOMER_KEY).distinct(), list(CUSTOMER_KEY),
-                                          "left_semi").select(*HEADER_KEY))
-            .unionByName(cur_items.join(changed, list(MATERIAL_KEY), "left_semi").select(*HEADER_KEY))
+            .unionByName(now["headers"].join(new["customers"].select(*CUSTOMER_KEY).distinct(), list(CUSTOMER_KEY),
+                                             "left_semi").select(*HEADER_KEY))
+            .unionByName(now["items"].join(changed, list(MATERIAL_KEY), "left_semi").select(*HEADER_KEY))
             .distinct()
         )
-        rebuilt = flat_documents(
-            cur_items.join(touched, list(HEADER_KEY), "left_semi"), cur_headers, cur_customers, materials
-        ).select(*FLAT_COLUMNS)
-        store.replace_bucketed("flat_documents", touched.withColumnRenamed("vbeln", "document_id"), rebuilt, doc_keys)
-    store.stage("materials", texts)
-    store.commit({}, {**store.meta(), "high_water_marks": marks})
+        rebuilt = flat_documents(now["items"].join(touched, list(HEADER_KEY), "left_semi"), now["headers"], now["customers"], materials)
+        kept = flat.join(touched.withColumnRenamed("vbeln", "document_id"), ["mandt", "document_id"], "left_anti")
+        flat = kept.unionByName(rebuilt)
+    flat = tables.stage("flat_documents", flat.select(*FLAT_COLUMNS))
+    tables.commit({"high_water_marks": marks})
     for df in new.values():
         df.unpersist()
-    return store.read("flat_documents")
+    return flat
 
 
 def not_loaded(extract: DataFrame, current: DataFrame | None, key: Sequence[str], mark: int | None) -> DataFrame:
@@ -442,15 +433,13 @@ def not_loaded(extract: DataFrame, current: DataFrame | None, key: Sequence[str]
     if current is None or mark is None:
         return extract
     at = F.timestamp_micros(F.lit(mark))
-    loaded = current.select(*key, F.col("extracted_at").alias("_loaded"))
-    late = extract.where(F.col("extracted_at") <= at).join(loaded, list(key), "left")
-    late = late.where(F.col("_loaded").isNull() | (F.col("extracted_at") > F.col("_loaded")))
-    return extract.where(F.col("extracted_at") > at).unionByName(late.select(*extract.columns))
+    late = not_merged(extract.where(F.col("extracted_at") <= at), current, key, "extracted_at")
+    return extract.where(F.col("extracted_at") > at).unionByName(late)
 
 
-def quarantined_items(store: TableStore) -> DataFrame | None:
+def quarantined_items(tables: TableVersions) -> DataFrame | None:
     """Current items whose document header has not arrived yet."""
-    items, headers = store.read("items"), store.read("headers")
+    items, headers = tables.read("items"), tables.read("headers")
     if items is None:
         return None
     return items if headers is None else items.join(headers.select(*HEADER_KEY), list(HEADER_KEY), "left_anti")

@@ -101,14 +101,22 @@ def register_table(spark: SparkSession, full_name: str, path: str, fmt: str = "p
                    comment: str | None = None) -> DataFrame:
     """Point the catalog entry ``full_name`` at the data in ``path`` (an external table).
 
-    An existing external entry is replaced (its files stay); an existing managed table is
-    never dropped, since that would delete data this run did not write.
+    An entry with the same columns is moved in one step, so that readers always find it; one with
+    others is replaced. Files stay in both cases. An existing managed table is never dropped,
+    since that would delete data this run did not write.
     """
     if spark.catalog.tableExists(full_name):
         if spark.catalog.getTable(full_name).tableType.upper() == "MANAGED":
             raise ValueError(f"{full_name} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {full_name}")
-    spark.catalog.createTable(full_name, path=path, source=fmt, description=comment)
+        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").collect()}
+        columns = spark.read.format(fmt).load(path).schema
+        if details.get("Provider") == fmt and "# Partition Information" not in details and spark.table(full_name).schema == columns:
+            spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(full_name)
+        else:
+            spark.sql(f"DROP TABLE {full_name}")
+    if not spark.catalog.tableExists(full_name):
+        spark.catalog.createTable(full_name, path=path, source=fmt, description=comment)
     if comment:
         comment_table(spark, full_name, comment)
     return spark.table(full_name)

@@ -1,14 +1,13 @@
 """Structured Streaming jobs over the sales capture stream and the service-order update stream.
 
-Each job is a function from streaming DataFrames (and sinks) to started queries; the
-``run_*`` helpers drive them to the end of the available input with the ``availableNow``
-trigger and return the final table. Every query has its own checkpoint folder, so a
-restarted query resumes from its last committed micro-batch:
-
-* aggregations use Spark's state store with a watermark, so state for finished days is
-  dropped and finalized rows are appended exactly once by the file sink;
-* keyed upserts run in ``foreachBatch`` through ``TableStore``: the micro-batch id is
-  recorded in the same commit as the data, so a batch replayed after a failure is skipped.
+Each job is a function from streaming DataFrames and folders to started queries; the ``run_*``
+helpers drive them to the end of the available input with the ``availableNow`` trigger and
+return the result. Every query has its own checkpoint folder, so a restarted query resumes
+from its last finished micro-batch.
+
+Queries append what changed to a table of changes, which never rewrites what is there. Readers take
+the latest change of each key. A micro-batch that is repeated after a failure appends the same
+changes again, which alters nothing.
 """
 
 from __future__ import annotations
@@ -19,33 +18,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from autoledger.functions.exprs import round_half_up, valid_sale, week_start
-from autoledger.operators.merge import TableStore
-from autoledger.operators.relational import one_per_key
+from autoledger.functions.exprs import day_start_utc, round_half_up, valid_sale, week_start
+from autoledger.operators.merge import read_if_written
+from autoledger.operators.relational import latest_by, one_per_key
+from autoledger.sources.tables import SCHEMAS
 
 LATE_AFTER_DAYS = 7
+#: Orders every alert and KPI of the service stream is computed from.
+ORDER_COLUMNS = ["service_order_id", "updated_at", "order_date", "dealer_id", "status", "csi_score", "labor_cost_usd", "parts_cost_usd"]
 
 
-def _day_start_utc(date_col: str, plus_days: int = 0):
-    """Midnight UTC of a date plus ``plus_days``, independent of the session time zone."""
-    return F.timestamp_seconds((F.unix_date(F.col(date_col)) + plus_days).cast("bigint") * 86400)
-
-
-def _batch_writer(store: TableStore, name: str, key: list[str], stream_id: str,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function upserting each micro-batch into ``store`` exactly once."""
+def append_changes(folder: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each micro-batch to the changes in ``folder``, with its number."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        meta = dict(store.meta())
-        if batch_id <= meta.get(f"{name}.last_batch", -1):
-            return
-        rows = prepare(batch) if prepare else batch
-        rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        store.upsert_bucketed(name, rows, key, "_batch")
-        meta[f"{name}.last_batch"] = batch_id
-        store.commit({}, meta)
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(folder)
     return write
 
 
+def changes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All changes in ``folder``; none before the first micro-batch."""
+    schema = f"{schema}, _batch bigint"
+    written = read_if_written(spark, folder, schema)
+    return spark.createDataFrame([], schema) if written is None else written
+
+
+def _start(changed: DataFrame, folder: str, checkpoint: str, mode: str, trigger: dict | None) -> StreamingQuery:
+    return (changed.writeStream.outputMode(mode).foreachBatch(append_changes(folder))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -54,98 +55,84 @@ def _run(query: StreamingQuery) -> None:
 
 # --------------------------------------------------------------------------- dealer daily revenue
 
-def on_time(sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Rows captured no more than ``late_after_days`` after the end of their sale day (UTC)."""
-    return sales.where(F.col("recorded_at") <= _day_start_utc("sale_date", 1 + late_after_days))
-
+DAILY_REVENUE = "dealer_id bigint, sale_date date, revenue_usd double, units bigint, n_sales bigint, late_rows bigint"
 
-def late_store(store: TableStore) -> TableStore:
-    """The store holding the late-row counts that belong to the dealer daily revenue ``store``."""
-    return TableStore(store.spark, f"{store.root}/late")
 
+def is_late(late_after_days: int = LATE_AFTER_DAYS) -> F.Column:
+    """Whether a row was captured more than ``late_after_days`` after the end of its sale day (UTC)."""
+    return F.col("recorded_at") > day_start_utc("sale_date", 1 + late_after_days)
 
-def dealer_daily_revenue_queries(sales_stream: DataFrame, store: TableStore, checkpoint: str,
-                                 finalized_path: str, late_after_days: int = LATE_AFTER_DAYS,
-                                 trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the three queries of the dealer daily revenue stream.
 
-    * ``current``: running totals per (dealer, day), upserted into ``store`` each batch;
-    * ``finalized``: the same totals appended once a day can no longer change, i.e. when
-      the watermark (latest sale day seen minus the lateness allowance) has passed it;
-    * ``late``: rows captured too late, counted per sale day, upserted into the store
-      ``late_store(store)``.
+def on_time(sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    return sales.where(~is_late(late_after_days))
 
-    Every query writes its own store, as a store has exactly one writer.
-    """
-    trigger = trigger or {"availableNow": True}
-    valid = sales_stream.where(valid_sale()).withColumn("_day", _day_start_utc("sale_date"))
-    timely = on_time(valid, late_after_days)
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dealer_id", "sale_date", "_day").agg(
-            F.sum("sale_price_usd").alias("revenue_usd"),
-            F.sum("units").cast("bigint").alias("units"),
-            F.count(F.lit(1)).alias("n_sales"),
-        ).drop("_day")
+def dealer_daily_revenue_queries(sales_stream: DataFrame, folder: str, checkpoint: str, finalized_path: str,
+                                 late_after_days: int = LATE_AFTER_DAYS, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the two queries of the dealer daily revenue stream.
 
+    * ``current``: running totals per (dealer, day), with the rows that came too late to count;
+      each micro-batch appends the totals that it changed to ``folder``;
+    * ``finalized``: the totals of a day once it can no longer change, i.e. when the watermark
+      (latest sale day seen minus the lateness allowance) has passed it.
+    """
+    late = is_late(late_after_days)
+    counts = valid_sale() & ~late
     # Without a watermark, as files may arrive in any order; the state holds one row per dealer and day.
-    current = (
-        totals(timely).writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(store, "daily_revenue", ["dealer_id", "sale_date"], "current"))
-        .option("checkpointLocation", f"{checkpoint}/current").trigger(**trigger).start()
-    )
-    finalized = (
-        totals(timely.withWatermark("_day", f"{late_after_days + 1} days")).writeStream.outputMode("append").format("parquet")
-        .option("path", finalized_path).option("checkpointLocation", f"{checkpoint}/finalized")
-        .trigger(**trigger).start()
+    current = sales_stream.groupBy("dealer_id", "sale_date").agg(
+        F.sum(F.when(counts, F.col("sale_price_usd"))).alias("revenue_usd"),
+        F.sum(F.when(counts, F.col("units"))).cast("bigint").alias("units"),
+        F.count_if(counts).alias("n_sales"),
+        F.count_if(late).alias("late_rows"),
     )
-    late_rows = sales_stream.where(F.col("recorded_at") > _day_start_utc("sale_date", 1 + late_after_days))
-    late = (
-        late_rows.groupBy("sale_date").agg(F.count(F.lit(1)).alias("late_rows"))
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(late_store(store), "late_rows", ["sale_date"], "late"))
-        .option("checkpointLocation", f"{checkpoint}/late").trigger(**trigger).start()
-    )
-    return [current, finalized, late]
+    day = sales_stream.where(counts).withColumn("_day", day_start_utc("sale_date")).withWatermark("_day", f"{late_after_days + 1} days")
+    finalized = day.groupBy("dealer_id", "sale_date", "_day").agg(
+        F.sum("sale_price_usd").alias("revenue_usd"), F.sum("units").cast("bigint").alias("units"), F.count(F.lit(1)).alias("n_sales")).drop("_day")
+    return [
+        _start(current, folder, f"{checkpoint}/current", "update", trigger),
+        finalized.writeStream.outputMode("append").format("parquet").option("path", finalized_path)
+        .option("checkpointLocation", f"{checkpoint}/finalized").trigger(**(trigger or {"availableNow": True})).start(),
+    ]
 
 
-def run_dealer_daily_revenue(sales_stream: DataFrame, store: TableStore, checkpoint: str,
-                             finalized_path: str) -> DataFrame:
-    """Process the available sales stream and return the current per-dealer daily totals."""
-    for q in dealer_daily_revenue_queries(sales_stream, store, checkpoint, finalized_path):
-        _run(q)
-    return store.read("daily_revenue").drop("_batch")
+def _daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_by(changes(spark, folder, DAILY_REVENUE), ["dealer_id", "sale_date"], "_batch").drop("_batch")
 
 
-# --------------------------------------------------------------------------- sales dedup
+def late_rows_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that were captured too late, per sale day."""
+    return _daily_revenue(spark, folder).where("late_rows > 0").groupBy("sale_date").agg(F.sum("late_rows").alias("late_rows"))
 
-def sales_dedup_query(sales_stream: DataFrame, store: TableStore, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the latest version per sale id, which also drops re-sent rows.
 
-    Files may arrive in any order: the merge compares each row with the current version.
-    """
-    trigger = trigger or {"availableNow": True}
+def run_dealer_daily_revenue(sales_stream: DataFrame, folder: str, checkpoint: str, finalized_path: str) -> DataFrame:
+    """Process the available sales stream and return the current per-dealer daily totals."""
+    for query in dealer_daily_revenue_queries(sales_stream, folder, checkpoint, finalized_path):
+        _run(query)
+    return _daily_revenue(sales_stream.sparkSession, folder).where("n_sales > 0").drop("late_rows")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        meta = dict(store.meta())
-        if batch_id <= meta.get("sales_current.last_batch", -1):
-            return
-        store.upsert_bucketed("sales_current", batch, "sale_id", "recorded_at")
-        meta["sales_current.last_batch"] = batch_id
-        store.commit({}, meta)
 
-    return (sales_stream.writeStream.outputMode("append").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+# --------------------------------------------------------------------------- sales dedup
 
+def run_sales_dedup(sales_stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Process the available sales stream and return the latest version of each sale.
 
-def run_sales_dedup(sales_stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    _run(sales_dedup_query(sales_stream, store, checkpoint))
-    return store.read("sales_current")
+    Files may arrive in any order, as versions are compared by when they were recorded.
+    """
+    _run(_start(sales_stream, folder, checkpoint, "append", None))
+    spark, columns = sales_stream.sparkSession, sales_stream.columns
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["vehicle_sales"])
+    return latest_by(changes(spark, folder, fields).select(*columns), "sale_id", "recorded_at")
 
 
 # --------------------------------------------------------------------------- CSI alerts
 
+def current_orders(service_stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Process the available order updates and return the latest version of each order."""
+    _run(_start(service_stream.select(*ORDER_COLUMNS), folder, checkpoint, "append", None))
+    fields = ", ".join(f"{name} {SCHEMAS['service_orders'][name].dataType.simpleString()}" for name in ORDER_COLUMNS)
+    return latest_by(changes(service_stream.sparkSession, folder, fields).drop("_batch"), "service_order_id", "updated_at")
+
+
 def csi_alerts(orders: DataFrame, min_orders: int = 5, threshold: float = 4.0) -> DataFrame:
     """Weekly low-satisfaction alerts from the current version of each order."""
     closed = orders.where(F.col("dealer_id").isNotNull() & (F.col("status") == "Closed")
@@ -156,131 +143,41 @@ def csi_alerts(orders: DataFrame, min_orders: int = 5, threshold: float = 4.0) -
         "dealer_id", "week_start", "n_orders", round_half_up("_mean").alias("csi_avg"))
 
 
-def csi_alerts_query(service_stream: DataFrame, store: TableStore, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Keep the latest version of every order and the alerts of the weeks it touches.
+def run_csi_alerts(service_stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Process the available order updates and return the alerts.
 
-    Per micro-batch: merge the new versions into the order state, recompute the alerts of
-    the (dealer, week) pairs whose orders changed (old and new placement), and replace
-    those pairs in the alert table; both tables rewrite only the hash buckets they touch,
-    and state, alerts and the batch id commit together.
+    Micro-batches only add the new versions of orders. Alerts are worked out when they are read, as
+    a later version can take an order out of a week.
     """
-    trigger = trigger or {"availableNow": True}
-    cols = ["service_order_id", "updated_at", "order_date", "dealer_id", "status", "csi_score"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        meta = dict(store.meta())
-        if batch_id <= meta.get("csi.last_batch", -1):
-            return
-        new = batch.select(*cols)
-        changed_ids = new.select("service_order_id").distinct()
-        # Earlier versions of the changed orders; their files stay in place after the upsert.
-        before = store.read_touching("orders", changed_ids)
-        orders = store.upsert_bucketed("orders", new, "service_order_id", "updated_at")
-        placements = store.read_touching("orders", changed_ids)
-        if before is not None:
-            placements = placements.unionByName(before)
-        touched = placements.select("dealer_id", week_start("order_date").alias("week_start")).distinct()
-        orders_touched = orders.withColumn("_w", week_start("order_date")).join(
-            touched.withColumnRenamed("week_start", "_w"), ["dealer_id", "_w"], "left_semi").drop("_w")
-        fresh = csi_alerts(orders_touched)
-        store.replace_bucketed("alerts", touched, fresh, ["dealer_id", "week_start"])
-        meta["csi.last_batch"] = batch_id
-        store.commit({}, meta)
-
-    return (service_stream.writeStream.outputMode("append").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-
-
-def run_csi_alerts(service_stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    _run(csi_alerts_query(service_stream, store, checkpoint))
-    alerts = store.read("alerts")
-    return alerts if alerts is not None else csi_alerts(service_stream.sparkSession.createDataFrame(
-        [], "service_order_id string, updated_at timestamp, order_date date, dealer_id bigint, status string,"
-            " csi_score int"))
+    return csi_alerts(current_orders(service_stream, folder, checkpoint))
 
 
 # --------------------------------------------------------------------------- daily country KPIs
 
-KPI_COLUMNS = ["kpi_date", "country", "vehicle_revenue_usd", "units_sold", "service_revenue_usd",
-               "parts_revenue_usd"]
+SALES_SIDE = "kpi_date date, country string, vehicle_revenue_usd double, units_sold bigint"
 
 
-def daily_kpi_queries(sales_stream: DataFrame, service_stream: DataFrame, dealers: DataFrame,
-                      sales_store: TableStore, service_store: TableStore, checkpoint: str,
-                      trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the sales and the service side of the daily country KPIs.
+def run_daily_kpis(sales_stream: DataFrame, service_stream: DataFrame, dealers: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Process both streams and return the KPIs per day and country.
 
-    Sales are joined to the static dealer lookup and summed per (day, country) in the state
-    store; the updated sums are upserted into ``sales_store`` each batch. Service orders
-    count once in their latest version, so that side keeps the order state in
-    ``service_store`` and recomputes the (day, country) sums of the days it touched. The
-    two queries write separate stores and can run concurrently; ``kpi_table`` joins them.
+    Every sale row counts, so Spark's state store keeps their sums, and each micro-batch appends
+    those that it changed. Service orders count once in their latest version, so that side
+    appends the versions and sums them up when the KPIs are read. A side without rows for a
+    day and country contributes zeros.
     """
-    trigger = trigger or {"availableNow": True}
+    spark = sales_stream.sparkSession
     lookup = one_per_key(dealers.select("dealer_id", "country"), "dealer_id")
-    sales_side = (
-        sales_stream.where(F.col("dealer_id") != 99999).join(lookup, "dealer_id")
-        .groupBy(F.col("sale_date").alias("kpi_date"), "country")
-        .agg(F.sum("sale_price_usd").alias("vehicle_revenue_usd"), F.sum("units").cast("bigint").alias("units_sold"))
-    )
-
-    def write_service(batch: DataFrame, batch_id: int) -> None:
-        meta = dict(service_store.meta())
-        if batch_id <= meta.get("kpi.last_batch", -1):
-            return
-        cols = ["service_order_id", "updated_at", "order_date", "dealer_id", "labor_cost_usd", "parts_cost_usd"]
-        new = batch.select(*cols)
-        changed = new.select("service_order_id").distinct()
-        # Earlier versions of the changed orders; their files stay in place after the upsert.
-        before = service_store.read_touching("orders", changed)
-        orders = service_store.upsert_bucketed("orders", new, "service_order_id", "updated_at")
-        placements = service_store.read_touching("orders", changed)
-        if before is not None:
-            placements = placements.unionByName(before)
-        days = placements.join(lookup, "dealer_id").select(F.col("order_date").alias("kpi_date"), "country").distinct()
-        fresh = (
-            orders.join(lookup, "dealer_id").withColumnRenamed("order_date", "kpi_date")
-            .join(days, ["kpi_date", "country"], "left_semi")
-            .groupBy("kpi_date", "country")
-            .agg(F.sum("labor_cost_usd").alias("service_revenue_usd"),
-                 F.sum("parts_cost_usd").alias("parts_revenue_usd"))
-        )
-        service_store.replace_bucketed("service_side", days, fresh, ["kpi_date", "country"])
-        meta["kpi.last_batch"] = batch_id
-        service_store.commit({}, meta)
-
-    sales_q = (sales_side.writeStream.outputMode("update")
-               .foreachBatch(_batch_writer(sales_store, "sales_side", ["kpi_date", "country"], "sales"))
-               .option("checkpointLocation", f"{checkpoint}/sales").trigger(**trigger).start())
-    service_q = (service_stream.writeStream.outputMode("append").foreachBatch(write_service)
-                 .option("checkpointLocation", f"{checkpoint}/service").trigger(**trigger).start())
-    return [sales_q, service_q]
-
-
-def kpi_table(spark: SparkSession, sales_store: TableStore, service_store: TableStore) -> DataFrame:
-    """Daily country KPIs from both sides; a side without rows for a key contributes zeros."""
-    s = sales_store.read("sales_side")
-    v = service_store.read("service_side")
-    s = (s.drop("_batch") if s is not None else spark.createDataFrame(
-        [], "kpi_date date, country string, vehicle_revenue_usd double, units_sold bigint"))
-    v = v if v is not None else spark.createDataFrame(
-        [], "kpi_date date, country string, service_revenue_usd double, parts_revenue_usd double")
-    kpis = s.join(v, ["kpi_date", "country"], "full_outer")
-    return kpis.select(
-        "kpi_date", "country",
-        F.coalesce("vehicle_revenue_usd", F.lit(0.0)).alias("vehicle_revenue_usd"),
-        F.coalesce("units_sold", F.lit(0).cast("bigint")).alias("units_sold"),
-        F.coalesce("service_revenue_usd", F.lit(0.0)).alias("service_revenue_usd"),
-        F.coalesce("parts_revenue_usd", F.lit(0.0)).alias("parts_revenue_usd"),
-    )
-
-
-def run_daily_kpis(sales_stream: DataFrame, service_stream: DataFrame, dealers: DataFrame,
-                   sales_store: TableStore, service_store: TableStore, checkpoint: str) -> DataFrame:
-    for q in daily_kpi_queries(sales_stream, service_stream, dealers, sales_store, service_store, checkpoint):
-        _run(q)
-    return kpi_table(sales_stream.sparkSession, sales_store, service_store)
+    sums = sales_stream.where(F.col("dealer_id") != 99999).join(lookup, "dealer_id").groupBy(F.col("sale_date").alias("kpi_date"), "country").agg(
+        F.sum("sale_price_usd").alias("vehicle_revenue_usd"), F.sum("units").cast("bigint").alias("units_sold"))
+    _run(_start(sums, f"{folder}/sales", f"{checkpoint}/sales", "update", None))
+    sales = latest_by(changes(spark, f"{folder}/sales", SALES_SIDE), ["kpi_date", "country"], "_batch").drop("_batch")
+    orders = current_orders(service_stream, f"{folder}/orders", f"{checkpoint}/orders")
+    # Summed up per dealer first: the join then sees one row per dealer and day.
+    per_dealer = orders.groupBy("dealer_id", F.col("order_date").alias("kpi_date")).agg(
+        F.sum("labor_cost_usd").alias("labor"), F.sum("parts_cost_usd").alias("parts"))
+    service = per_dealer.join(lookup, "dealer_id").groupBy("kpi_date", "country").agg(
+        F.sum("labor").alias("service_revenue_usd"), F.sum("parts").alias("parts_revenue_usd"))
+    return sales.join(service, ["kpi_date", "country"], "full_outer").fillna(0)
 
 
 DEALER_DAILY_REVENUE_SQL = """

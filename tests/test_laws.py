@@ -8,7 +8,7 @@ from conftest import data
 from pyspark.sql import functions as F
 
 from autoledger import jobs
-from autoledger.operators.merge import TableStore, upsert_latest
+from autoledger.operators.merge import TableVersions, upsert_latest
 from autoledger.plans import erp, generate, ml, reports
 from autoledger.sources import sinks
 from autoledger.sources.tables import Tables
@@ -23,15 +23,15 @@ def rows(df, order_by=None):
 def test_upsert_any_batch_split_and_order(spark, scratch):
     sales = Tables(spark, data("sf0.001")).vehicle_sales
     batches = [sales.where(F.hash("sale_id", "recorded_at") % 3 == i) for i in (0, 1, -1, 2, -2)]
-    store_a = TableStore(spark, f"{scratch}/a")
+    store_a = TableVersions(spark, f"{scratch}/a")
     for i, b in enumerate(batches):
-        upsert_latest(store_a, "t", b, "sale_id", "recorded_at", batch_id=str(i))
-    store_b = TableStore(spark, f"{scratch}/b")
+        upsert_latest(store_a, "t", b, "sale_id", "recorded_at")
+    store_b = TableVersions(spark, f"{scratch}/b")
     for i, b in reversed(list(enumerate(batches))):
-        upsert_latest(store_b, "t", b, "sale_id", "recorded_at", batch_id=str(i))
+        upsert_latest(store_b, "t", b, "sale_id", "recorded_at")
     # Replaying a batch (a restart after a stop) leaves the table unchanged.
-    upsert_latest(store_b, "t", batches[0], "sale_id", "recorded_at", batch_id="0")
-    one = upsert_latest(TableStore(spark, f"{scratch}/c"), "t", sales, "sale_id", "recorded_at")
+    upsert_latest(store_b, "t", batches[0], "sale_id", "recorded_at")
+    one = upsert_latest(TableVersions(spark, f"{scratch}/c"), "t", sales, "sale_id", "recorded_at")
     assert rows(store_a.read("t")) == rows(store_b.read("t")) == rows(one)
     assert one.count() == sales.select("sale_id").distinct().count()
 
@@ -42,7 +42,7 @@ def test_incremental_erp_load_in_batches_equals_one_load(spark, scratch):
     bounds = items.agg(F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi")).first()
     span = bounds["hi"] - bounds["lo"]
     cuts = [bounds["lo"] + span * f for f in (0.25, 0.5, 0.75)]
-    store = TableStore(spark, f"{scratch}/erp")
+    store = TableVersions(spark, f"{scratch}/erp")
     for cut in cuts + [None]:
         def upto(df, c=cut):
             return df if c is None else df.where(F.col("extracted_at") <= F.lit(c))
@@ -50,7 +50,7 @@ def test_incremental_erp_load_in_batches_equals_one_load(spark, scratch):
         if cut is not None:
             q = erp.quarantined_items(store)
             assert q is not None
-    once = erp.incremental_document_load(TableStore(spark, f"{scratch}/once"), items, headers, customers, materials)
+    once = erp.incremental_document_load(TableVersions(spark, f"{scratch}/once"), items, headers, customers, materials)
     got = store.read("flat_documents")
     assert rows(got, ["surrogate_key"]) == rows(once.select(*got.columns), ["surrogate_key"])
     # A further run with no newer extracts changes nothing.
@@ -60,10 +60,9 @@ def test_incremental_erp_load_in_batches_equals_one_load(spark, scratch):
 
 def test_customer_history_merge_equals_full_build(spark, scratch):
     customers = Tables(spark, data("sf0.01")).erp_customers
-    store = TableStore(spark, f"{scratch}/scd2")
+    store = TableVersions(spark, f"{scratch}/scd2")
     for i in range(3):
-        erp.merge_customer_history(store, customers.where(F.abs(F.hash("mandt", "kunnr", "extracted_at")) % 3 == i),
-                                   batch_id=str(i))
+        erp.merge_customer_history(store, customers.where(F.abs(F.hash("mandt", "kunnr", "extracted_at")) % 3 == i))
     merged = store.read("customer_history")
     full = erp.customer_history(customers)
     assert rows(merged, ["mandt", "kunnr", "valid_from"]) == rows(full.select(*merged.columns),
@@ -83,7 +82,7 @@ def test_streaming_restart_resumes_without_double_counting(spark, scratch):
     sales.where(F.col("recorded_at") < F.lit("2025-01-01").cast("timestamp")).write.parquet(f"{src}/part1")
     sales.where(F.col("recorded_at") >= F.lit("2025-01-01").cast("timestamp")).write.parquet(f"{src}/part2")
     from autoledger.sources.tables import SCHEMAS
-    store = TableStore(spark, f"{scratch}/store")
+    store = f"{scratch}/store"
     stream = spark.readStream.schema(SCHEMAS["vehicle_sales"]).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", True).parquet(f"{src}")
     # First run processes everything available; the second run (a restart) finds nothing new.
@@ -293,17 +292,16 @@ def test_scale_dirs_exist():
         assert os.path.isdir(data(name))
 
 
-def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+def test_runs_without_new_rows_write_nothing(spark, scratch):
     sales = Tables(spark, data("sf0.01")).vehicle_sales
-    store = TableStore(spark, f"{scratch}/buckets")
-    store.upsert_bucketed("t", sales, "sale_id", "recorded_at", buckets=64)
-    store.commit({}, {})
-    before = dict(store.latest_commit()["tables"]["t"]["buckets"])
+    tables = TableVersions(spark, f"{scratch}/current")
+    first = upsert_latest(tables, "t", sales, "sale_id", "recorded_at")
+    record = tables.current()
+    for nothing_new in (sales, sales.limit(5), sales.limit(0), sales.withColumn("recorded_at", F.col("recorded_at") - F.expr("INTERVAL 1 DAY"))):
+        assert upsert_latest(tables, "t", nothing_new, "sale_id", "recorded_at").count() == first.count()
+        assert tables.current() == record
     batch = sales.orderBy("sale_id").limit(3).withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 1 DAY"))
-    upsert_latest(store, "t", batch, "sale_id", "recorded_at", batch_id="fix")
-    after = store.latest_commit()["tables"]["t"]["buckets"]
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert 1 <= len(changed) <= 3 and len(before) > 3
-    assert store.read("t").count() == sales.select("sale_id").distinct().count()
-    moved = store.read("t").join(batch.select("sale_id", F.col("recorded_at").alias("r")), "sale_id")
+    moved = upsert_latest(tables, "t", batch, "sale_id", "recorded_at").join(batch.select("sale_id", F.col("recorded_at").alias("r")), "sale_id")
+    assert tables.current()["seq"] == record["seq"] + 1
     assert moved.where(F.col("recorded_at") != F.col("r")).count() == 0
+    assert tables.read("t").count() == sales.select("sale_id").distinct().count()

@@ -70,6 +70,7 @@ CASES = [
     (jobs.streaming_daily_kpis, streaming.DAILY_COUNTRY_KPIS_SQL),
     (jobs.kpi_layer_reconciliation, curate.kpi_layer_reconciliation_sql()),
     (jobs.open_service_backlog, reports.OPEN_SERVICE_BACKLOG_SQL),
+    (jobs.current_tables_refresh, merge.CURRENT_TABLES_SQL),
     (jobs.validation_suite_verdicts, quality.VALIDATION_VERDICTS_SQL),
     (jobs.saved_sql_reports, saved_reports.SAVED_SQL_REPORTS_SQL),
     (jobs.stock_transfer_proposals, inventory.STOCK_TRANSFER_PROPOSALS_SQL),

@@ -13,10 +13,13 @@ from helpers import frame, order, sale
 from pyspark.sql import functions as F
 
 from autoledger import jobs
-from autoledger.operators.merge import TableStore, upsert_latest
+from autoledger.operators import merge
+from autoledger.operators.merge import TableVersions
+from autoledger.operators.relational import latest_by
 from autoledger.plans import erp, ml, quality
 from autoledger.sources import sinks
 from autoledger.sources.tables import Tables
+from autoledger.streaming import jobs as streaming
 
 
 def same_rows(one, other):
@@ -31,50 +34,88 @@ def test_late_headers_and_materials_reach_the_flat_documents(spark, scratch, mon
         middle = t.erp_doc_headers.agg(F.percentile_approx(F.unix_micros("extracted_at"), 0.5)).first()[0]
         older = F.unix_micros("extracted_at") <= middle
         some = t.erp_materials.where("matnr % 2 = 0")
-        store = TableStore(spark, f"{scratch}/lag")
+        store = TableVersions(spark, f"{scratch}/lag")
         # Headers lag behind the items, and the later half of the headers comes before the older one.
         erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers.where(~older), t.erp_customers, some)
         erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers.where(older), t.erp_customers, some)
         loaded = erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers, t.erp_customers, t.erp_materials)
         once = erp.incremental_document_load(
-            TableStore(spark, f"{scratch}/once"), t.erp_doc_items, t.erp_doc_headers, t.erp_customers, t.erp_materials)
+            TableVersions(spark, f"{scratch}/once"), t.erp_doc_items, t.erp_doc_headers, t.erp_customers, t.erp_materials)
         assert same_rows(loaded, once)
-        commit = store.latest_commit()["seq"]
+        commit = store.current()["seq"]
         erp.incremental_document_load(store, t.erp_doc_items, t.erp_doc_headers, t.erp_customers, t.erp_materials)
-        assert store.latest_commit()["seq"] == commit
+        assert store.current()["seq"] == commit
     finally:
         monkeypatch.undo()
         time.tzset()
 
 
-def test_buckets_grow_with_the_table(spark, scratch):
-    sales = Tables(spark, data("sf0.01")).vehicle_sales
-    store = TableStore(spark, f"{scratch}/grow", rows_per_bucket=1000)
-    upsert_latest(store, "t", sales.limit(10), "sale_id", "recorded_at")
-    table = upsert_latest(store, "t", sales, "sale_id", "recorded_at")
-    assert len(store.latest_commit()["tables"]["t"]["buckets"]) >= 8
-    assert table.count() == sales.select("sale_id").distinct().count()
+MERGES = [jobs.sales_current_upsert, jobs.service_order_current_state, jobs.erp_documents_incremental_merge, jobs.customer_history_scd2]
+STREAMS = [jobs.streaming_sales_dedup, jobs.streaming_csi_alerts, jobs.streaming_dealer_daily_revenue, jobs.streaming_daily_kpis]
 
 
-@pytest.mark.parametrize("job", [jobs.sales_current_upsert, jobs.service_order_current_state, jobs.streaming_sales_dedup,
-                                 jobs.streaming_csi_alerts, jobs.streaming_dealer_daily_revenue])
+@pytest.mark.parametrize("job", MERGES + STREAMS)
 def test_stopped_jobs_resume(spark, scratch, monkeypatch, job):
     base = shutil.copytree(data("sf0.001"), f"{scratch}/source")
-    commit = TableStore.commit
+    append = streaming.append_changes
 
     def stop(*args):
         raise RuntimeError("stopped before the commit")
 
-    monkeypatch.setattr(TableStore, "commit", stop)
-    with pytest.raises(Exception):
-        job(spark, base)
-    monkeypatch.setattr(TableStore, "commit", commit)
+    def stop_after(folder):
+        def write(*batch):
+            append(folder)(*batch)
+            raise RuntimeError("stopped before the batch was done")
+        return write
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TableVersions, "commit", stop)
+        stopped.setattr(streaming, "append_changes", stop_after)
+        with pytest.raises(Exception):
+            job(spark, base)
     resumed = job(spark, base)
     assert same_rows(resumed, job(spark, data("sf0.001")))
     before = resumed.collect()
     assert sorted(map(str, job(spark, base).collect())) == sorted(map(str, before))
 
 
+def test_current_tables_from_late_repeated_and_stopped_runs(spark, scratch, monkeypatch):
+    """Any sequence of runs leaves the tables of one run over everything, under the same names."""
+    t, names = Tables(spark, data("sf0.001")), list(merge.CURRENT_TABLES)
+    base = f"{scratch}/landing"
+
+    def deliver(part):
+        for name in names:
+            rows = t.read(name)
+            chosen = F.pmod(F.xxhash64(*merge.CURRENT_TABLES[name].key, merge.CURRENT_TABLES[name].version), F.lit(3)) == part
+            rows.where(chosen).write.mode("overwrite").parquet(f"{base}/{name}.parquet")
+
+    deliver(1)
+    jobs.current_tables_refresh(spark, base)
+    deliver(0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TableVersions, "commit", lambda *args: 1 / 0)
+        failed = jobs.current_tables_refresh(spark, base).collect()
+        assert {row.n_current for row in failed} == {None}
+    for part in (2, 0, 1):
+        deliver(part)
+        found = jobs.current_tables_refresh(spark, base)
+    once = jobs.current_tables_refresh(spark, data("sf0.001")).collect()
+    for row, expected in zip(found.collect(), once):
+        assert row.amount_total == (None if expected.amount_total is None else pytest.approx(expected.amount_total))
+        assert (row.table_name, row.n_current, row.latest_version) == (expected.table_name, expected.n_current, expected.latest_version)
+    jobs.current_tables_refresh(spark, base)
+    for name, source in merge.CURRENT_TABLES.items():
+        assert same_rows(spark.table(f"autoledger_silver.current_{name}"), latest_by(t.read(name), list(source.key), source.version))
+
+
+def test_a_missing_source_leaves_the_other_current_tables(spark, scratch):
+    t = Tables(spark, data("sf0.001"))
+    t.erp_customers.write.parquet(f"{scratch}/part/erp_customers.parquet")
+    found = {row.table_name: row.n_current for row in jobs.current_tables_refresh(spark, f"{scratch}/part").collect()}
+    assert found == {name: None for name in merge.CURRENT_TABLES} | {"erp_customers": t.erp_customers.select("mandt", "kunnr").distinct().count()}
+
+
 def test_checks_survive_damaged_tables(spark, scratch):
     base = f"{scratch}/damaged"
     t = Tables(spark, data("sf0.001"))
