@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from autoledger.operators import merge, relational
 from autoledger.operators.merge import TableVersions
-from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, reports, saved_reports
+from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, quarantine, reports, saved_reports
 from autoledger.sources import sinks, streams
 from autoledger.sources.tables import ALL_TABLES, BUSINESS_TABLES, Tables, table_path
 from autoledger.streaming import jobs as streaming
@@ -657,3 +657,15 @@ def erp_customer_credit_exposure(spark: SparkSession, base: str) -> DataFrame:
     """Open document value per customer in the currency of its credit limit, against that limit."""
     t = _t(spark, base)
     return credit.customer_credit_exposure(t.erp_doc_headers, t.erp_credit_limits, t.erp_exchange_rates)
+
+
+def sales_publication_with_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Publish clean sales as the gold table published_sales; faulty ones wait in silver as quarantined_sales."""
+    t = _t(spark, base)
+    versions = _versions(spark, "gold", "published_sales", base)
+    listing = quarantine.publish_with_quarantine(versions, t.vehicle_sales, t.dealerships)
+    gold, silver = sinks.ensure_layers(spark, layers=["gold", "silver"])
+    paths = versions.current()["tables"]
+    sinks.register_table(spark, f"{gold}.published_sales", paths["published"], comment="Vehicle sales without faults, latest versions")
+    sinks.register_table(spark, f"{silver}.quarantined_sales", paths["quarantined"], comment="Faulty vehicle sales and their reasons")
+    return listing

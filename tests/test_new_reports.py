@@ -6,7 +6,8 @@ import pytest
 from helpers import D, TS, dealer, frame, order, sale, stock
 from pyspark.sql import functions as F
 
-from autoledger.plans import credit, inventory, over_time, quality, saved_reports
+from autoledger.operators.merge import TableVersions
+from autoledger.plans import credit, inventory, over_time, quality, quarantine, saved_reports
 from autoledger.plans.saved_reports import SavedReport
 
 
@@ -152,6 +153,27 @@ def test_funnel_keeps_sales_without_a_salesperson(spark):
     assert tuples(found) == [("SP-0001", month, 2, 2, 21.0, 50.0, 8.0), (None, month, 1, 1, 10.0, None, None)]
 
 
+def test_corrections_move_a_sale_out_of_quarantine_and_back(spark, scratch):
+    tables = TableVersions(spark, f"{scratch}/sales")
+
+    def run(dealers, *rows):
+        listing = quarantine.publish_with_quarantine(tables, frame(spark, "vehicle_sales", rows), frame(spark, "dealerships", [dealer(n) for n in dealers]))
+        found = {row.sale_id: row.reasons for row in listing.collect()}
+        published, held = (tables.read(name) for name in ("published", "quarantined"))
+        assert {row.sale_id for row in published.collect()} == {name for name, reasons in found.items() if not reasons}
+        assert {row.sale_id: row.reasons for row in held.collect()} == {name: reasons for name, reasons in found.items() if reasons}
+        assert published.count() + held.count() == len(found)
+        return found
+
+    good, bad = sale("A", 1, 10.0, recorded=TS(2024, 1, 1)), sale("B", 2, 0.0, cost=5.0, recorded=TS(2024, 1, 1))
+    assert run([1], good, bad, bad) == {"A": None, "B": "orphan_dealer,bad_price,negative_margin"}
+    corrected = sale("B", 1, 9.0, recorded=TS(2024, 1, 2))
+    assert run([1], corrected) == {"A": None, "B": None}
+    assert run([1], bad) == {"A": None, "B": None}  # an older version changes nothing
+    assert run([1], sale("B", 1, 9.0, cost=9.5, recorded=TS(2024, 1, 3)), sale("C", 3, 1.0)) == {"A": None, "B": "negative_margin", "C": "orphan_dealer"}
+    assert run([1, 3]) == {"A": None, "B": "negative_margin", "C": None}  # the dealer has become known
+
+
 @pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Lima"])
 def test_months_close_in_utc(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")

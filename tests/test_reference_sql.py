@@ -6,7 +6,7 @@ from oracle import compare
 
 from autoledger import jobs
 from autoledger.operators import merge
-from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, reports, saved_reports
+from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, quarantine, reports, saved_reports
 from autoledger.streaming import jobs as streaming
 
 CASES = [
@@ -71,6 +71,7 @@ CASES = [
     (jobs.kpi_layer_reconciliation, curate.kpi_layer_reconciliation_sql()),
     (jobs.open_service_backlog, reports.OPEN_SERVICE_BACKLOG_SQL),
     (jobs.current_tables_refresh, merge.CURRENT_TABLES_SQL),
+    (jobs.sales_publication_with_quarantine, quarantine.SALES_QUARANTINE_SQL),
     (jobs.validation_suite_verdicts, quality.VALIDATION_VERDICTS_SQL),
     (jobs.saved_sql_reports, saved_reports.SAVED_SQL_REPORTS_SQL),
     (jobs.stock_transfer_proposals, inventory.STOCK_TRANSFER_PROPOSALS_SQL),
