@@ -8,6 +8,8 @@
 3. In each bucket, the sketches tell which classes may be linked. Such pairs are checked on
    their full sets, except where confirmed links join the two already. What leaves a bucket is
    a spanning forest of its confirmed links, so a group of n copies gives n - 1 rows.
+4. The first bands find most groups. Buckets of the other bands only matter where their classes
+   aren't all in one group by then, so that few sets are sent to more than one bucket.
 
 The lower the similarity asked for, the more bands there are, so that two texts just at it
 share no band with a probability of at most 1 in 80,000.
@@ -38,6 +40,10 @@ SKETCH_BITS = 4096
 #: Classes and shingles of a bucket that are compared in one piece, about; of larger buckets,
 #: each two pieces meet once.
 PIECE, PIECE_SHINGLES = 1024, 2_000_000
+#: Bands of the first round; each of the others has its turn once the first groups are known.
+FIRST_BANDS = 6
+#: Bits that mark the candidates among all documents: a table of up to a million rows, whatever the input.
+MARKS_LOG2 = 26
 #: Standard errors by which an estimate may fall short and the link still be checked.
 TOLERANCE = 4.0
 
@@ -180,9 +186,11 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """Classes that share a band key: bucket, node. Buckets with the same nodes are one."""
-    keys = classes.select("node", "n_shingles", F.explode("bands").alias("key"))
-    crowded = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
+    """Classes of more than one component that share a band key: bucket, node. Buckets with the same nodes are one."""
+    keys = classes.select("node", "n_shingles", "component", F.explode("bands").alias("key"))
+    crowded = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"), F.min("component").alias("first"), F.max("component").alias("last")
+    ).where("first <> last")
     pieces = F.ceil(F.greatest(F.col("size") / PIECE, F.least(F.col("shingles") / PIECE_SHINGLES, "size"))).cast("int")
     dealt = keys.join(crowded, "key").select("key", "node", pieces.alias("pieces"), F.pmod(F.xxhash64("node"), pieces).cast("int").alias("piece"))
     # Each two pieces of a large bucket meet once.
@@ -197,6 +205,14 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return named.distinct()
 
 
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the ``wanted`` doc_ids, and by chance a few others, without a shuffle of texts."""
+    place = f"shiftrightunsigned(xxhash64(doc_id), {64 - MARKS_LOG2})"
+    row, bit = F.expr(f"shiftright({place}, 6)").alias("row"), F.expr(f"int({place} & 63)").alias("bit")
+    marks = wanted.select(row, bit).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    return texts.select("*", row, bit).join(F.broadcast(marks), "row").where("getbit(marks, bit) = 1").select(*texts.columns)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The group of near copies of each document: doc_id, n_shingles, component_id, kept.
 
@@ -207,15 +223,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    signatures = staged(texts.mapInArrow(partial(_signatures, count=bands_for(percent)), SIGNATURE), "near-signatures")
+    count = bands_for(percent)
+    signatures = staged(texts.mapInArrow(partial(_signatures, count=count), SIGNATURE), "near-signatures")
     with_words = signatures.where("doc_id is not null and fingerprint is not null")
     same = with_words.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     classes = with_words.join(same.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "bands")
-    buckets = staged(_buckets(classes), "near-buckets")
-    wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
-    members = staged(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_members, MEMBER), "near-members")
-    rows = buckets.join(members, "node").repartition("bucket").sortWithinPartitions("bucket")
-    groups = components(rows.mapInArrow(partial(_links, percent=percent), "a long, b long"))
+
+    def linked(grouped: DataFrame, first: int, last: int) -> DataFrame:
+        """Confirmed links between classes of different components by the bands from ``first`` to before ``last``."""
+        bands = F.slice("bands", first + 1, last - first).alias("bands")
+        buckets = staged(_buckets(grouped.select("node", "n_shingles", "component", bands)), "near-buckets")
+        wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
+        members = staged(_marked(texts, wanted).mapInArrow(_members, MEMBER), "near-members")
+        rows = buckets.join(members, "node").repartition("bucket").sortWithinPartitions("bucket")
+        return rows.mapInArrow(partial(_links, percent=percent), "a long, b long")
+
+    groups = staged(components(linked(classes.withColumn("component", F.col("node")), 0, FIRST_BANDS)), "near-groups")
+    grouped = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = components(groups.toDF("a", "b").unionByName(linked(grouped, FIRST_BANDS, count)))
     by_set = same.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return signatures.join(by_set, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
