@@ -17,12 +17,12 @@ WINDOW = 1 << 20
 class ChunkTable:
     """``encode`` turns new chunks into entries; ``boundary`` matches a blank between two chunks.
 
-    ``odd`` says which pieces of a text that was cut at every blank need the slower cut at
-    the boundaries proper.
+    Most texts can be cut at every blank, which is faster. ``odd`` matches the blanks that give a
+    text away that can't, where a blank stands in front of the whole text too.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: Callable[[str], bool], most: int = 400_000):
-        self.encode, self.boundary, self.odd, self.most = encode, re.compile(boundary), odd, most
+    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: str, most: int = 400_000):
+        self.encode, self.boundary, self.odd, self.most = encode, re.compile(boundary), re.compile(odd), most
         self.entries: dict[str, object] = {}
         self.former: dict[str, object] = {}
 
@@ -37,23 +37,18 @@ class ChunkTable:
         yield text[start:]
 
     def _found(self, chunks: list[str]) -> list:
-        found = list(map(self.entries.get, chunks))
-        if None not in found:
-            return found
-        missing = {c for c, entry in zip(chunks, found) if entry is None}
-        known = {c: self.former[c] for c in missing if c in self.former}
-        missing = list(missing.difference(known))
-        new = known | dict(zip(missing, self.encode(missing))) if missing else known
-        found = [new[c] if entry is None else entry for c, entry in zip(chunks, found)]
-        if len(self.entries) + len(new) > self.most:
+        missing = set(chunks).difference(self.entries)
+        if missing:
+            known = {chunk: self.former[chunk] for chunk in missing if chunk in self.former}
+            new = list(missing.difference(known))
+            self.entries.update(known)
+            self.entries.update(zip(new, self.encode(new)) if new else ())
+        found = list(map(self.entries.__getitem__, chunks))
+        if len(self.entries) > self.most:
             self.former, self.entries = self.entries, {}
-        self.entries.update(new)
         return found
 
     def rows(self, text: str) -> Iterator[list]:
         """The entries of a text's chunks in order, in lists of one window each."""
         for window in self._windows(text):
-            chunks = window.split(" ")
-            if any(map(self.odd, chunks)):
-                chunks = self.boundary.split(window)
-            yield self._found(chunks)
+            yield self._found(self.boundary.split(window) if self.odd.search(" " + window) else window.split(" "))

@@ -38,7 +38,7 @@ class Coder:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.apart = words_stay_apart(self.processor)
         self.lone = self.processor.piece_to_id(MARKER)
-        self.table = ChunkTable(self._segment, r"(?<=[^ ]) ", lambda word: not word, MOST_WORDS)
+        self.table = ChunkTable(self._segment, r"(?<=[^ ]) ", r" (?![^ ])", MOST_WORDS)
 
     def _segment(self, words: list[str]) -> list[tuple[bytes, str]]:
         coded = self.processor.encode(words, num_threads=1)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,23 +53,37 @@ class Encoder:
             word for word, _ in split.pre_tokenize_str("a b,  c\n d ")
         ] == ["a", "Ġb", ",", "Ġ", "Ġc", "Ċ", "Ġd", "Ġ"]
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.table = ChunkTable(self._encode_words, r" (?=\S)", lambda word: not word or word[0].isspace())
+        self.table = ChunkTable(self._encode_words, r" (?=\S)", r" (?!\S)")
         self.marks: dict[str, bytes] = {"": b""}
+        # How the library writes the bytes of letters, and of a blank, in its tokens.
+        self.written = {code: split.pre_tokenize_str(chr(code))[0][0] for code in [0x20, *range(0xC0, 0x250)]} if self.apart else {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_letters(self, words: list[str], before: str = "") -> list[bytes]:
+        """Ids of words of plain letters behind ``before``. These need no split pattern."""
+        tokenize, code = self.tokenizer.model.tokenize, "H" if self.kind.itemsize == 2 else "I"
+        before = before.translate(self.written)
+        written = [before + (word if word.isascii() else word.translate(self.written)) for word in words]
+        return [array(code, [token.id for token in tokenize(word)]).tobytes() for word in written]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words behind a blank. Marks behind plain letters are words of their own."""
         stems = [word.rstrip(MARKS) for word in words]
-        stems = [stem if LETTERS.fullmatch(stem) else word for word, stem in zip(words, stems)]
+        plain = [LETTERS.fullmatch(stem) is not None for stem in stems]
+        stems = [stem if letters else word for word, stem, letters in zip(words, stems, plain)]
         marks = [word[len(stem) :] for word, stem in zip(words, stems)]
         for mark in set(marks).difference(self.marks):
             self.marks[mark] = self._encode([mark])[0]
-        new = list(dict.fromkeys(stems))
+        new = {stem: letters for stem, letters in zip(stems, plain)}
         known = {stem: self.table.entries.get(stem) or self.table.former.get(stem) for stem in new}
-        new = [stem for stem in new if known[stem] is None]
-        known.update(zip(new, self._encode([" " + stem for stem in new])))
+        missing: dict[bool, list[str]] = {True: [], False: []}
+        for stem, letters in new.items():
+            if known[stem] is None:
+                missing[letters].append(stem)
+        known.update(zip(missing[True], self._encode_letters(missing[True], " ")))
+        known.update(zip(missing[False], self._encode([" " + stem for stem in missing[False]])))
         return [known[stem] + self.marks[mark] for stem, mark in zip(stems, marks)]
 
     def encode(self, text: str) -> bytes:
@@ -78,8 +93,9 @@ class Encoder:
         cut = self.table.boundary.search(text)
         if not cut:
             return self._encode([text])[0]
+        first = text[: cut.start()]
         rest = [b"".join(entries) for entries in self.table.rows(text[cut.end() :])]
-        return self._encode([text[: cut.start()]])[0] + b"".join(rest)
+        return (self._encode_letters if LETTERS.fullmatch(first) else self._encode)([first])[0] + b"".join(rest)
 
 
 def store_of(path: str) -> tuple[fs.FileSystem, str]:
