@@ -21,7 +21,7 @@ class ChunkTable:
     text away that can't, where a blank stands in front of the whole text too.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: str, most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list], boundary: str, odd: str, most: int):
         self.encode, self.boundary, self.odd, self.most = encode, re.compile(boundary), re.compile(odd), most
         self.entries: dict[str, object] = {}
         self.former: dict[str, object] = {}

@@ -108,6 +108,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, count: int = 20, radius: int
         if base.num_rows and asked.num_rows:
             ids, known, wanted = base["vec_id"].to_numpy(), _rows(base["vector"]), _rows(asked["vector"])
             index = MultiIndex(codes.of(known))
+            longest = np.linalg.norm(known, axis=1).max()
             for query, vector, code in zip(asked["vec_id"].to_numpy(), wanted, codes.of(wanted)):
                 reach = radius
                 near = index.within(code, reach)
@@ -116,6 +117,10 @@ def nearest(vectors: DataFrame, is_query: F.Column, count: int = 20, radius: int
                     near = index.within(code, reach)
                 near = near[ids[near] != query]
                 scores = known[near] @ vector
+                if len(near) > count:
+                    near = near[scores >= np.partition(scores, -count)[-count] - 1e-12 * longest * np.linalg.norm(vector)]
+                # The product above rounds equal vectors differently; summed up row by row, they tie.
+                scores = (known[near] * vector).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:count]
                 found.append((np.full(len(best), query), ids[near][best], scores[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]

@@ -27,6 +27,8 @@ from tokenizers import Tokenizer
 
 from autoledger.llm.chunks import ChunkTable
 
+#: Words that a worker's table takes before it forgets old ones; each costs about 250 bytes, twice.
+MOST_WORDS = 250_000
 SEQUENCE = 1024
 SEQUENCES_PER_BATCH = 256
 BATCH = SEQUENCE * SEQUENCES_PER_BATCH
@@ -53,7 +55,7 @@ class Encoder:
             word for word, _ in split.pre_tokenize_str("a b,  c\n d ")
         ] == ["a", "Ġb", ",", "Ġ", "Ġc", "Ċ", "Ġd", "Ġ"]
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.table = ChunkTable(self._encode_words, r" (?=\S)", r" (?!\S)")
+        self.table = ChunkTable(self._encode_words, r" (?=\S)", r" (?!\S)", MOST_WORDS)
         self.marks: dict[str, bytes] = {"": b""}
         # How the library writes the bytes of letters, and of a blank, in its tokens.
         self.written = {code: split.pre_tokenize_str(chr(code))[0][0] for code in [0x20, *range(0xC0, 0x250)]} if self.apart else {}

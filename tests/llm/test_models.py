@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from corpus import docs, odd_texts, words
 from pyspark.sql import functions as F
 
@@ -75,3 +76,14 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert listed[0] == "assign:2:28,hex:12:28,access:33:53"
     assert listed[1] == "" and listed[2] == f"markov:4:{4 + len(hidden)}" and listed[3] == ""
     assert listed[4:] == [""] * 5
+
+
+@pytest.mark.parametrize("size", [23, 103])
+def test_equal_vectors_tie_and_rank_by_id(spark, size):
+    draw = np.random.default_rng(size)
+    shared = draw.normal(size=(3, 64)).tolist()
+    frame = spark.createDataFrame([(n, shared[n % 3]) for n in range(size)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, F.col("vec_id") % 20 == 0).toPandas().sort_values(["query_id", "rank"])
+    for query, rows in found.groupby("query_id"):
+        scores = [(-float((np.array(shared[n % 3]) * shared[query % 3]).sum()), n) for n in range(size) if n != query]
+        assert rows.vec_id.tolist() == [n for _, n in sorted(scores)][:20]
