@@ -39,6 +39,18 @@ def margin_pct(price_sum: str | Column, cost_sum: str | Column, scale: int = 2)
     return pct(col(price_sum) - col(cost_sum), price_sum, scale)
 
 
+def plain_number(c: str | Column) -> Column:
+    """A double in plain decimal notation without needless zeros: 45000, 0.5, 12000000."""
+    text = col(c).cast("string")  # such as 45000.0 or 1.2E7
+    whole, digits = F.regexp_extract(text, r"^-?(\d+)", 1), F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)", 1), r"\.", "")
+    # How many digits stand before the decimal point.
+    before = F.length(whole) + F.coalesce(F.nullif(F.regexp_extract(text, r"E(-?\d+)$", 1), F.lit("")).cast("int"), F.lit(0))
+    shifted = F.when(before <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -before), digits)).otherwise(
+        F.concat(F.rpad(digits, before, "0"), F.lit("."), F.substring(digits, before + 1, F.length(digits))))
+    plain = F.concat(F.regexp_extract(text, "^-?", 0), F.regexp_replace(shifted, r"\.?0*$", ""))
+    return F.when(text.rlike(r"\d"), F.when(col(c) == 0, F.lit("0")).otherwise(plain)).otherwise(text)
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date, as a date."""
     return F.trunc(col(c), "month")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from autoledger.operators import merge, relational
 from autoledger.operators.merge import TableVersions
-from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, quarantine, reports, saved_reports
+from autoledger.plans import (
+    affinity, audit, credit, curate, erp, generate, inventory, ml, over_time, partners, quality, quarantine, release, reports, saved_reports,
+)
 from autoledger.sources import sinks, streams
 from autoledger.sources.tables import ALL_TABLES, BUSINESS_TABLES, Tables, table_path
 from autoledger.streaming import jobs as streaming
@@ -257,7 +260,7 @@ def daily_kpi_rollup(spark: SparkSession, base: str) -> DataFrame:
     kpis = curate.daily_kpis(t.vehicle_sales, t.service_orders, t.dealerships, null_safe=False)
     table = sinks.publish_table(kpis, "gold", "daily_kpis",
                                 "Daily vehicle and service KPIs per date, country and region",
-                                source=_source_key(base))
+                                source=_folder(base))
     log.info("daily_kpis rows written: %d", table.count())
     return table
 
@@ -339,9 +342,14 @@ def header_item_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return erp.header_item_reconciliation(t.erp_doc_headers, t.erp_doc_items)
 
 
+def _folder(base: str) -> str:
+    """A source folder as published tables record it."""
+    return base.rstrip("/")
+
+
 def _source_key(base: str) -> str:
     """A short name for a source folder, the same in every run."""
-    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return hashlib.sha256(_folder(base).encode()).hexdigest()[:16]
 
 
 def _versions(spark: SparkSession, layer: str, name: str, base: str) -> TableVersions:
@@ -593,16 +601,19 @@ def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- added checks and reports
 
+def _published_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """The gold table daily_kpis, published first if it is absent or was built from another folder."""
+    kpis = sinks.published_table(spark, "gold", "daily_kpis", _folder(base))
+    return daily_kpi_rollup(spark, base) if kpis is None else kpis
+
+
 def kpi_layer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """The published gold table daily_kpis reconciled with the sales it came from, per date and country.
 
     If the table is absent or was built from another folder, it is published first.
     """
     t = _t(spark, base)
-    kpis = sinks.published_table(spark, "gold", "daily_kpis", _source_key(base))
-    if kpis is None:
-        kpis = daily_kpi_rollup(spark, base)
-    return quality.kpi_layer_reconciliation(kpis, t.vehicle_sales, t.dealerships)
+    return quality.kpi_layer_reconciliation(_published_kpis(spark, base), t.vehicle_sales, t.dealerships)
 
 
 def open_service_backlog(spark: SparkSession, base: str) -> DataFrame:
@@ -669,3 +680,41 @@ def sales_publication_with_quarantine(spark: SparkSession, base: str) -> DataFra
     sinks.register_table(spark, f"{gold}.published_sales", paths["published"], comment="Vehicle sales without faults, latest versions")
     sinks.register_table(spark, f"{silver}.quarantined_sales", paths["quarantined"], comment="Faulty vehicle sales and their reasons")
     return listing
+
+
+def daily_kpi_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Days and countries missing from the published gold table daily_kpis, with the folder it was built from.
+
+    If the table is absent or was built from another folder, it is published first.
+    """
+    t = _t(spark, base)
+    kpis = _published_kpis(spark, base)
+    return curate.kpi_gaps(kpis, sinks.table_source(spark, "gold", "daily_kpis"), t.vehicle_sales, t.service_orders, t.dealerships)
+
+
+def gold_layer_release(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the six gold tables from current rows, release them in one step and list their figures."""
+    t = _t(spark, base)
+    return release.release_gold_layer(_versions(spark, "gold", "release", base), t.dealerships, t.vehicle_sales, t.service_orders, t.parts_stock)
+
+
+def change_audit_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Every value that changed between versions of sales, service orders and ERP records."""
+    t = _t(spark, base)
+    return audit.change_audit_trail({name: t.read(name) for name in audit.AUDITED_TABLES})
+
+
+def material_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Materials that are ordered together, with confidence and lift."""
+    t = _t(spark, base)
+    return affinity.material_affinity(t.erp_doc_items, t.erp_materials)
+
+
+def brand_partner_shares(spark: SparkSession, base: str, key: bytes | None = None) -> DataFrame:
+    """Each brand's own vehicles' sales and services, written to a folder per brand under pseudonyms.
+
+    ``key`` is secret and keeps pseudonyms the same from run to run; without one, each run draws its own.
+    """
+    t = _t(spark, base)
+    path = f"{sinks.storage_root(spark)}/{sinks.layer_db('gold')}.db/brand_partner_shares/run-{sinks.run_id()}"
+    return partners.write_brand_shares(partners.shared_events(t.vehicle_sales, t.service_orders, t.dealerships), key or secrets.token_bytes(32), path)

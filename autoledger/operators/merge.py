@@ -57,6 +57,10 @@ class TableVersions:
         path = self.current()["tables"].get(name)
         return self.spark.read.parquet(path) if path else None
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """All tables as one record names them, so that they belong together."""
+        return {name: self.spark.read.parquet(path) for name, path in self.current()["tables"].items()}
+
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the next version of a table and return it. It becomes current with ``commit``."""
         self.staged[name] = f"{self.root}/{name}/v-{run_id()}"

@@ -180,6 +180,33 @@ def kpi_layer_reconciliation_sql() -> str:
     return build(DAILY_KPI_ROLLUP_SQL)
 
 
+# --------------------------------------------------------------------------- gaps in the KPIs
+
+#: ``{folder}`` stands for the folder of the tables.
+DAILY_KPI_GAP_REPORT_SQL = """
+WITH f AS (SELECT sale_date AS day, dealer_id FROM vehicle_sales UNION SELECT order_date, dealer_id FROM service_orders),
+p AS (SELECT DISTINCT day, country FROM f JOIN dealerships USING (dealer_id) WHERE dealer_id <> 99999),
+axis AS (SELECT CAST(UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM f),
+c AS (SELECT DISTINCT country FROM dealerships)
+SELECT axis.day AS kpi_date, c.country, '{folder}' AS source_folder
+FROM axis CROSS JOIN c WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.day = axis.day AND p.country = c.country)
+"""
+
+
+def kpi_gaps(kpis: DataFrame, source_folder: str, sales: DataFrame, service: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Days and countries that the daily KPI table ``kpis`` lacks, with the folder it was built from.
+
+    Expected is every calendar day from the first to the last sale or order, for every country
+    with a dealer. There are as many expected rows as days times countries, however large the facts.
+    """
+    ends = sales.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last")).unionByName(
+        service.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    first, last = ends.agg(F.min("first"), F.max("last")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("kpi_date")
+    expected = dealers.select("country").where("country is not null").distinct().select(days, "country")
+    return expected.join(kpis.select("kpi_date", "country"), ["kpi_date", "country"], "left_anti").withColumn("source_folder", F.lit(source_folder))
+
+
 # --------------------------------------------------------------------------- dealer monthly
 
 DEALER_MONTHLY_DATA_PRODUCT_SQL = """

@@ -83,18 +83,28 @@ def publish_table(df: DataFrame, layer: str, name: str, comment: str | None = No
     writer.save(path)
     table = register_table(spark, f"{db}.{name}", path, fmt, comment)
     if source:
-        spark.sql(f"ALTER TABLE {db}.{name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
+        spark.sql(f"ALTER TABLE {db}.{name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{_quoted(source)}')")
     return table
 
 
+def _quoted(text: str) -> str:
+    """``text`` for use between single quotes in SQL."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def published_table(spark: SparkSession, layer: str, name: str, source: str,
                     prefix: str = DEFAULT_PREFIX) -> DataFrame | None:
     """The published table ``name`` if it was built from ``source``, else None."""
+    found = table_source(spark, layer, name, prefix)
+    return spark.table(f"{layer_db(layer, prefix)}.{name}") if found == source else None
+
+
+def table_source(spark: SparkSession, layer: str, name: str, prefix: str = DEFAULT_PREFIX) -> str | None:
+    """What a published table was built from; None without the table or a record of it."""
     full_name = f"{layer_db(layer, prefix)}.{name}"
     if not spark.catalog.tableExists(full_name):
         return None
-    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()}
-    return spark.table(full_name) if properties.get(SOURCE_PROPERTY) == source else None
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()}.get(SOURCE_PROPERTY)
 
 
 def register_table(spark: SparkSession, full_name: str, path: str, fmt: str = "parquet",
@@ -124,8 +134,7 @@ def register_table(spark: SparkSession, full_name: str, path: str, fmt: str = "p
 
 def comment_table(spark: SparkSession, full_name: str, text: str) -> None:
     """Attach a description to a table."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"COMMENT ON TABLE {full_name} IS '{escaped}'")
+    spark.sql(f"COMMENT ON TABLE {full_name} IS '{_quoted(text)}'")
 
 
 def write_clustered(df: DataFrame, layer: str, name: str, by: Sequence[str],

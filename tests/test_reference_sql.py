@@ -6,7 +6,10 @@ from oracle import compare
 
 from autoledger import jobs
 from autoledger.operators import merge
-from autoledger.plans import credit, curate, erp, generate, inventory, ml, over_time, quality, quarantine, reports, saved_reports
+from autoledger.plans import (
+    affinity, audit, credit, curate, erp, generate, inventory, ml, over_time, partners, quality, quarantine, release, reports, saved_reports,
+)
+from autoledger.sources.tables import Tables
 from autoledger.streaming import jobs as streaming
 
 CASES = [
@@ -80,6 +83,9 @@ CASES = [
     (jobs.service_retention_cohorts, over_time.SERVICE_RETENTION_COHORTS_SQL),
     (jobs.dealer_sales_funnel_by_salesperson, over_time.SALESPERSON_FUNNEL_SQL),
     (jobs.erp_customer_credit_exposure, credit.CUSTOMER_CREDIT_EXPOSURE_SQL),
+    (jobs.gold_layer_release, release.GOLD_LAYER_RELEASE_SQL),
+    (jobs.change_audit_trail, audit.change_audit_trail_sql()),
+    (jobs.material_affinity, affinity.MATERIAL_AFFINITY_SQL),
 ]
 
 
@@ -96,3 +102,11 @@ def test_flattening_matches_reference_sql(spark):
             "customer_name", "customer_country", "material_id", "material_description", "sales_org", "plant",
             "surrogate_key"]
     compare(jobs.sales_document_flattening(spark, base), curate.SALES_DOCUMENT_FLATTENING_SQL, base, cols)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_kpi_gaps_and_brand_shares_match_reference_sql(spark, scale):
+    base = data(scale)
+    compare(jobs.daily_kpi_gap_report(spark, base), curate.DAILY_KPI_GAP_REPORT_SQL.format(folder=base), base)
+    t = Tables(spark, base)
+    compare(partners.shared_events(t.vehicle_sales, t.service_orders, t.dealerships), partners.BRAND_PARTNER_SHARES_SQL, base)
