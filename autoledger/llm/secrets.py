@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,23 @@ SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 CHARACTERS = 128
 
 
+def _bound(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: F.Column, combine: Callable[[F.Column, F.Column], F.Column]) -> F.Column:
+    """Each entry of an array combined with all before it.
+
+    Every pass reaches twice as far back as the one before, so that n entries take log(n) passes.
+    ``combine`` gets null in place of entries before the first.
+    """
+    reaches = F.array(*(F.lit(1 << n) for n in range(30)))
+    return _bound(values, lambda given: F.aggregate(
+        F.filter(reaches, lambda reach: reach < F.size(given)), given,
+        lambda so_far, reach: F.transform(so_far, lambda value, at: combine(value, F.get(so_far, at - reach)))))
+
+
 def spans(text: F.Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> F.Column:
     """Leftmost matches that do not overlap, with places in code points, end exclusive.
 
@@ -35,41 +53,45 @@ def spans(text: F.Column, kind: str, pattern: str, group: int = 0, least: int =
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    # Each entry ends where the lengths of all gaps and hits so far end.
-    pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value"))
-    placed = F.aggregate(
-        F.filter(pairs, lambda p: p["hit"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")),
-        lambda state, p: F.struct(
-            (state["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("at"),
-            F.when(
-                F.length(p["value"]) >= least,
-                F.concat(state["found"], F.array(F.struct(
-                    F.lit(kind).alias("kind"), (state["at"] + F.length(p["gap"])).alias("start"),
-                    (state["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("end"), p["value"].alias("value"),
-                ))),
-            ).otherwise(state["found"]).alias("found"),
-        ),
-    )["found"]
+    # Each match ends where the lengths of all gaps and matches so far end.
+    lengths = F.zip_with(F.split(text, pattern, -1), hits, lambda gap, hit: F.length(gap) + F.length(hit))
+    ends = _running(lengths, lambda length, before: length + F.coalesce(before, F.lit(0)))
+    matches = F.filter(F.arrays_zip(hits.alias("hit"), values.alias("value"), ends.alias("end")),
+                       lambda m: m["hit"].isNotNull() & (F.length(m["value"]) >= least))
+    placed = F.transform(matches, lambda m: F.struct(
+        F.lit(kind).alias("kind"), (m["end"] - F.length(m["hit"])).alias("start"), m["end"].alias("end"), m["value"].alias("value")))
     return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(SPAN))
 
 
+def in_order(found: F.Column) -> F.Column:
+    """Spans by start, then in the order of their kinds, those of the models last."""
+    rank = lambda s: F.coalesce(*(F.when(s["kind"] == kind, n) for n, kind in enumerate(PATTERNS)), F.lit(len(PATTERNS)))
+    placed = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s.alias("span"))))
+    return F.transform(placed, lambda p: p["span"])
+
+
 def pattern_spans(text: F.Column) -> F.Column:
     """Spans of the fixed patterns by start, then in the order of their kinds."""
-    found = F.concat(*(spans(text, kind, *rule) for kind, rule in PATTERNS.items()))
-    rank = {kind: n for n, kind in enumerate(PATTERNS)}
-    order = F.array_sort(F.transform(found, lambda s: F.struct(
-        s["start"].alias("start"), sum((F.when(s["kind"] == k, n).otherwise(0) for k, n in rank.items()), F.lit(0)).alias("rank"),
-        s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"),
-    )))
-    return F.transform(order, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+    return in_order(F.concat(*(spans(text, kind, *rule) for kind, rule in PATTERNS.items())))
+
+
+def clear_of(found: F.Column, others: F.Column) -> F.Column:
+    """Those of the spans ``found`` that overlap none of ``others``."""
+    # A span is clear if all others that start before its end also end by its start. Sorted by
+    # these places, an entry of ``found`` sees the furthest end of just those others.
+    none = F.lit(None).cast(SPAN[len("array<"):-1])
+    entry = lambda at, end, span: F.struct(at.alias("at"), end.alias("end"), span.alias("span"))
+    places = F.array_sort(F.concat(
+        F.transform(found, lambda s: entry(s["end"], F.lit(-1), s)), F.transform(others, lambda s: entry(s["start"], s["end"], none))))
+    clear = _bound(places, lambda sorted_: F.zip_with(
+        sorted_, _running(F.transform(sorted_, lambda p: p["end"]), F.greatest), lambda p, furthest: F.when(furthest <= p["span"]["start"], p["span"])))
+    return F.when((F.size(found) == 0) | (F.size(others) == 0), found).otherwise(F.array_compact(clear))
 
 
 def _codes(value: F.Column) -> F.Column:
     """The place of each pair of neighbouring characters in a model's table."""
-    code = lambda at: F.ascii(F.substring(value, at, F.lit(1)))
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda at: code(at) * CHARACTERS + code(at + 1))
+    codes = F.transform(F.split(value, ""), F.ascii)
+    return _bound(codes, lambda code: F.transform(F.sequence(F.lit(0), F.length(value) - 2), lambda at: F.get(code, at) * CHARACTERS + F.get(code, at + 1)))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -107,13 +129,8 @@ def find_secrets(docs: DataFrame, model: list[float], threshold: float = 0.5) ->
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.withColumns({"base_spans": pattern_spans(text), "_strings": spans(text, "markov", STRING)})
-    clear = lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter("_strings", lambda s: clear(s) & (log_ratio(s["value"], model) > threshold))
-    merged = F.concat("base_spans", added)
-    by_start = F.when(F.size(added) == 0, F.col("base_spans")).otherwise(
-        F.array_sort(merged, lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0))
-    )
-    return found.withColumn("secret_spans", by_start).drop("_strings")
+    added = F.filter(clear_of(F.col("_strings"), F.col("base_spans")), lambda s: log_ratio(s["value"], model) > threshold)
+    return found.withColumn("secret_spans", in_order(F.concat("base_spans", added))).drop("_strings")
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
