@@ -263,7 +263,7 @@ def test_reconciliation_reads_the_published_kpis(spark):
     # A made-up error of 500 in the published table.
     wrong = (F.col("kpi_date") == F.lit(picked["kpi_date"])) & (F.col("country") == picked["country"])
     altered = kpis.withColumn("vehicle_revenue_usd", F.col("vehicle_revenue_usd") + F.when(wrong, 500.0).otherwise(0.0))
-    sinks.publish_table(altered, "gold", "daily_kpis", source=jobs._source_key(base))
+    sinks.publish_table(altered, "gold", "daily_kpis", source=jobs._folder(base))
     found = jobs.kpi_layer_reconciliation(spark, base).where("status = 'mismatch'").collect()
     assert [(r["kpi_date"], r["country"]) for r in found] == [(picked["kpi_date"], picked["country"])]
     # The table of another folder isn't compared with these sales.
