@@ -88,8 +88,8 @@ def index_words(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     segments = docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).mapInArrow(build, SEGMENT)
     path = new_folder(spark, "word-positions")
-    # Small row groups: a reader holds one of them at a time.
-    segments.withColumn("segment", F.expr("uuid()")).write.option("parquet.block.size", 16 << 20).parquet(path)
+    # A reader holds a row group at a time. Parquet looks at the size only once in a hundred rows, so the rows are limited.
+    segments.withColumn("segment", F.expr("uuid()")).write.option("parquet.block.row.count.limit", 1).parquet(path)
     return spark.read.schema(f"{SEGMENT}, segment string").parquet(path)
 
 

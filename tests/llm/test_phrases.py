@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import pyarrow.dataset as ds
 import pytest
 from corpus import docs, odd_texts
 
@@ -97,3 +98,10 @@ def test_long_texts_empty_tables_and_words_covered(spark):
     nothing = docs(spark, ["x"]).limit(0)
     assert phrases.find_phrases(phrases.index_words(nothing), items(spark, [passage])).count() == 0
     assert {len(r.matches) for r in phrases.find_phrases(index, items(spark, ["x"]).limit(0)).collect()} == {0}
+
+
+def test_a_reader_of_the_index_holds_one_segment_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SEGMENT_BYTES", 20)
+    index = phrases.index_words(docs(spark, random_texts(40, 5)).coalesce(1))
+    groups = [group for part in ds.dataset([file.removeprefix("file://") for file in index.inputFiles()]).get_fragments() for group in part.row_groups]
+    assert len(groups) > 5 and {group.num_rows for group in groups} == {1}
