@@ -232,6 +232,24 @@ def test_forest_models_reach_quality_gate(spark):
     assert len(cmp) == 2 and all(x["passed"] for x in cmp)
 
 
+def test_forest_trains_on_a_bounded_number_of_combined_rows(spark, monkeypatch):
+    monkeypatch.setattr(ml, "FOREST_ROWS", 2_000)
+    rows = spark.range(40_000).select(
+        (F.col("id") % 997).cast("double").alias("a"), (F.col("id") % 89).cast("double").alias("b"),
+        (F.col("id") % 100 == 0).cast("double").alias("rare"))
+    rows = rows.withColumn("y", F.col("a") + 2 * F.col("b") + 5_000 * F.col("rare"))
+    for copies in (1, 4):
+        train = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        combined = ml.combined_rows(train, ["a", "b", "rare"], "y")[2]
+        held = combined.agg(F.count("*").alias("n"), F.sum("weight").alias("rows"), F.sum(F.expr("weight * y")).alias("y")).first()
+        assert held["n"] <= 2_048 and held["rows"] == 40_000 * copies
+        assert math.isclose(held["y"], train.agg(F.sum("y")).first()[0], rel_tol=1e-9)
+    model = ml.fit_forest(rows, ["a", "b", "rare"], "y", trees=10, depth=8, seed=1)
+    metrics = ml.regression_metrics(model.transform(rows), label="y").first()
+    assert metrics["r2"] > 0.97
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(ml.held_out_metrics(model, rows, "y"), metrics, strict=True))
+
+
 def test_batch_scoring_publishes_every_clean_row(spark):
     base = data("sf0.01")
     out = jobs.batch_scoring_publication(spark, base)
