@@ -13,7 +13,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 21
+#: Bytes of text hashed at once. Each takes several 64-bit values meanwhile, and workers keep much of the
+#: memory that large arrays once took.
+BLOCK = 1 << 18
 WORDS_PER_SHINGLE = 5
 
 
@@ -102,7 +104,7 @@ def word_hashes(column: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.nd
         first[bounds] = inside[bounds]
         at = np.flatnonzero(first)
         if len(at):
-            powers, inverses = _powers(1 << max(21, int(end - position - 1).bit_length()))
+            powers, inverses = _powers(1 << max(BLOCK.bit_length(), int(end - position - 1).bit_length()))
             found.append(mix(np.add.reduceat(values * powers[: len(values)], at) * inverses[at]))
             counts_at.append(at + position)
         position = end

@@ -13,7 +13,7 @@ from autoledger.llm.common import staged, utf8
 from autoledger.llm.hashing import slices
 
 #: Bytes of text whose features are held at once.
-RUN = 1 << 20
+RUN = 1 << 18
 
 #: For a column of texts: the number of the text and the index of each feature, repeats included.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -31,6 +31,11 @@ class ProximalWeights:
         shrunk = np.sign(sums) * self.l1 - sums
         return np.where(np.abs(sums) > self.l1, shrunk / ((1 + np.sqrt(self.squares[index])) / self.rate + self.l2), 0.0)
 
+    def used(self) -> tuple[np.ndarray, np.ndarray]:
+        """The features whose weight isn't zero, and their weights."""
+        index = np.flatnonzero(np.abs(self.sums) > self.l1)
+        return index, self.at(index)
+
     def learn(self, index: np.ndarray, weights: np.ndarray, gradient: float) -> None:
         """Take in one example whose score had this gradient; each feature counts once."""
         before = self.squares[index]
@@ -66,14 +71,20 @@ def labelled_features(labelled: DataFrame, features: Features, most: int) -> Dat
 
 
 def examples(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Labels and feature lists of all rows of one task, in the order of ``place``."""
-    rows = [batch for batch in batches if batch.num_rows]
-    if not rows:
-        return np.zeros(0, np.int64), []
-    table = pa.Table.from_batches(rows).sort_by([("place", "ascending"), ("label", "ascending")]).combine_chunks()
-    lists = table["features"].chunk(0)
-    offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-    return table["label"].to_numpy(), [values[a:b] for a, b in zip(offsets, offsets[1:])]
+    """Labels and feature lists of all rows of one task, in the order of ``place``.
+
+    The lists are views of the batches, so that features are held once.
+    """
+    places, labels, lists = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+    for batch in batches:
+        features = batch.column("features")
+        offsets, values = features.offsets.to_numpy(), features.values.to_numpy()
+        places.append(batch.column("place").to_numpy())
+        labels.append(batch.column("label").to_numpy())
+        lists += [values[a:b] for a, b in zip(offsets, offsets[1:])]
+    label = np.concatenate(labels)
+    order = np.lexsort((label, np.concatenate(places)))
+    return label[order], [lists[n] for n in order]
 
 
 def scores(texts: pa.Array, features: Features, weights: np.ndarray) -> np.ndarray:

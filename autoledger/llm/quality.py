@@ -61,10 +61,9 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if grade < top:
                 thresholds[grade] += rate * min(lower * (1 - lower) / chance, 1.0)
             thresholds = np.maximum.accumulate(thresholds + np.arange(top) * 1e-9)
-    values = weights.at(np.arange(1 << SIZE_LOG2))
-    used = np.flatnonzero(values)
+    used, values = weights.used()
     places = np.concatenate((used, -1 - np.arange(top)))
-    yield pa.record_batch([pa.array(places), pa.array(np.concatenate((values[used], thresholds)))], names=["feature", "weight"])
+    yield pa.record_batch([pa.array(places), pa.array(np.concatenate((values, thresholds)))], names=["feature", "weight"])
 
 
 def fit(rated: DataFrame) -> list[tuple[int, float]]:

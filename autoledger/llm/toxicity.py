@@ -41,9 +41,8 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wrong = 1 / (1 + np.exp(-np.clip(bias + now.sum(), -30, 30))) - (label > 0)
             weights.learn(index, now, wrong)
             bias -= 0.02 / (1 + step) * wrong
-    values = weights.at(np.arange(1 << SIZE_LOG2))
-    used = np.flatnonzero(values)
-    yield pa.record_batch([pa.array(np.append(used, BIAS)), pa.array(np.append(values[used], bias))], names=["feature", "weight"])
+    used, values = weights.used()
+    yield pa.record_batch([pa.array(np.append(used, BIAS)), pa.array(np.append(values, bias))], names=["feature", "weight"])
 
 
 def fit(labelled: DataFrame) -> list[tuple[int, float]]:

@@ -1,11 +1,13 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import docs, odd_texts, words
 from pyspark.sql import functions as F
 
-from autoledger.llm import neighbours, quality, secrets, toxicity
+from autoledger.llm import linear, neighbours, quality, secrets, toxicity
 
 
 def rated(spark, marks, count=600):
@@ -45,6 +47,31 @@ def test_models_without_labels(spark):
     assert quality.grade(none, quality.fit(none), least=1).count() == 4
 
 
+def test_examples_are_ordered_views_of_their_batches():
+    draw = np.random.default_rng(4)
+    lists = [draw.integers(0, 99, size).tolist() for size in (3, 0, 5, 2, 4)]
+    rows = pa.table({"place": [7, 2, 7, 1, 7], "label": [1, 0, 0, 1, 1], "features": pa.array(lists, pa.list_(pa.int32()))})
+    batches = rows.to_batches(max_chunksize=2)
+    labels, found = linear.examples(iter(batches))
+    assert labels.tolist() == [1, 0, 0, 1, 1] and [x.tolist() for x in found] == [lists[n] for n in (3, 1, 2, 0, 4)]
+    held = [batch.column("features").values.to_numpy() for batch in batches]
+    assert all(any(np.shares_memory(x, values) for values in held) for x in found if len(x))
+    assert linear.examples(iter([]))[1] == []
+
+
+@pytest.mark.parametrize("features", [toxicity.word_features, quality.text_features])
+def test_scoring_memory_does_not_follow_the_texts(features):
+    texts = pa.array([" ".join(words(300, n % 50)).encode() for n in range(4_000)])
+    weights = np.ones(1 << 20, np.float32)
+    tracemalloc.start()
+    try:
+        found = linear.scores(texts, features, weights)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(texts) and texts.nbytes > 6e6 and most < 40e6
+
+
 def test_neighbours_reach_recall_and_leave_out_unusable_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(3000, 24))
