@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from autoledger.llm.chunks import ChunkTable
+from autoledger.llm.chunks import WordTable
 
 #: Words that a worker's table takes before it forgets old ones; each costs about 250 bytes, twice.
 MOST_WORDS = 250_000
@@ -33,71 +34,129 @@ SEQUENCE = 1024
 SEQUENCES_PER_BATCH = 256
 BATCH = SEQUENCE * SEQUENCES_PER_BATCH
 INDEX = "part int, file string, doc_id long, first long, n_tokens long"
+#: Bytes of text that are cut into words together, and characters of a longer text that are cut at a time.
+SLICE = 4 << 20
+WINDOW = 1 << 20
 
-
-#: Marks that never join the letters in front of them, and letters.
+#: Letters, and marks that never join letters and digits in front of them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 MARKS = ".,;:!?*#$%&|"
-LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+PLAIN = re.compile(f"[{LETTERS}]+|[0-9]+")
+ENDS = frozenset(filter(PLAIN.fullmatch, map(chr, range(0x250))))
+#: Stands for a cut; texts that hold it are encoded alone.
+CUT = "\x1f"
+SPACE = r"\x09-\x0D\x1C-\x20\x{85}\pZ"
+#: White space that can't be cut at every blank and line break: three in a row, or two at the end.
+WIDE = rf"[{SPACE}][{SPACE}](?:[{SPACE}]|\z)"
+#: Beginnings that no line break can be put in front of.
+INDENTED = rf"\A[{SPACE}](?:[{SPACE}]|\z)"
+BOUNDARY = re.compile(r" (?=\S)|(?=\n\S)")
 
 
 class Encoder:
     """Byte-level BPE ids of texts as the library gives them, from a table of distinct words.
 
-    The library's split pattern starts a new word at each blank in front of anything but white
-    space, so texts are cut there. A tokenizer with another split or with a normalizer
-    encodes whole texts.
+    The library's split pattern starts a new word where white space begins, and at the last white
+    space in front of other characters, so texts are cut at blanks and in front of line breaks.
+    Texts that hold a token of the tokenizer's own, such as an end mark, are encoded whole. So are
+    all texts of a tokenizer with another split or with a normalizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         split = self.tokenizer.pre_tokenizer
         self.apart = self.tokenizer.normalizer is None and split is not None and [
-            word for word, _ in split.pre_tokenize_str("a b,  c\n d ")
-        ] == ["a", "Ġb", ",", "Ġ", "Ġc", "Ċ", "Ġd", "Ġ"]
+            word for word, _ in split.pre_tokenize_str("a b,  c\n d\ne ")
+        ] == ["a", "Ġb", ",", "Ġ", "Ġc", "Ċ", "Ġd", "Ċ", "e", "Ġ"]
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.table = ChunkTable(self._encode_words, r" (?=\S)", r" (?!\S)", MOST_WORDS)
-        self.marks: dict[str, bytes] = {"": b""}
-        # How the library writes the bytes of letters, and of a blank, in its tokens.
-        self.written = {code: split.pre_tokenize_str(chr(code))[0][0] for code in [0x20, *range(0xC0, 0x250)]} if self.apart else {}
+        self.own = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.alone = "|".join([INDENTED, CUT, *map(re.escape, self.own)])
+        self.table = WordTable(self._encode_words, MOST_WORDS)
+        self.marks: dict[str, bytes] = {}
+        self.line = self._encode(["\n"])[0]
+        # How the library writes the bytes of letters in its tokens.
+        self.written = {code: split.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x250)} if self.apart else {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_letters(self, words: list[str], before: str = "") -> list[bytes]:
-        """Ids of words of plain letters behind ``before``. These need no split pattern."""
-        tokenize, code = self.tokenizer.model.tokenize, "H" if self.kind.itemsize == 2 else "I"
-        before = before.translate(self.written)
-        written = [before + (word if word.isascii() else word.translate(self.written)) for word in words]
-        return [array(code, [token.id for token in tokenize(word)]).tobytes() for word in written]
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words behind a blank. Marks behind plain letters are words of their own."""
-        stems = [word.rstrip(MARKS) for word in words]
-        plain = [LETTERS.fullmatch(stem) is not None for stem in stems]
-        stems = [stem if letters else word for word, stem, letters in zip(words, stems, plain)]
-        marks = [word[len(stem) :] for word, stem in zip(words, stems)]
+        """Ids of words behind a blank, or behind the line break that they start with."""
+        tokenize, code = self.tokenizer.model.tokenize, "H" if self.kind.itemsize == 2 else "I"
+        found, others = {}, []
+        for word in words:
+            first = word.startswith("\n")
+            if PLAIN.fullmatch(word, first):
+                # These need no split pattern.
+                written = word if word.isascii() else word.translate(self.written)
+                ids = array(code, [token.id for token in tokenize(written[1:] if first else "Ġ" + written)]).tobytes()
+                found[word] = self.line + ids if first else ids
+            else:
+                others.append(word)
+        found.update(zip(others, self._encode([word if word.startswith("\n") else " " + word for word in others])))
+        return [found[word] for word in words]
+
+    def _found(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks between two cuts. A few marks at the end are looked up apart from the word."""
+        stems, marks = [], []
+        for chunk in chunks:
+            stem = chunk.rstrip(MARKS)
+            if len(chunk) - len(stem) > 3 or stem[-1:] not in ENDS:
+                stem = chunk
+            stems.append(stem)
+            marks.append(chunk[len(stem) :])
         for mark in set(marks).difference(self.marks):
             self.marks[mark] = self._encode([mark])[0]
-        new = {stem: letters for stem, letters in zip(stems, plain)}
-        known = {stem: self.table.entries.get(stem) or self.table.former.get(stem) for stem in new}
-        missing: dict[bool, list[str]] = {True: [], False: []}
-        for stem, letters in new.items():
-            if known[stem] is None:
-                missing[letters].append(stem)
-        known.update(zip(missing[True], self._encode_letters(missing[True], " ")))
-        known.update(zip(missing[False], self._encode([" " + stem for stem in missing[False]])))
-        return [known[stem] + self.marks[mark] for stem, mark in zip(stems, marks)]
+        return [ids + self.marks[mark] for ids, mark in zip(self.table.found(stems), marks)]
 
-    def encode(self, text: str) -> bytes:
-        if not self.apart:
+    def _encode_alone(self, text: str) -> bytes:
+        """Ids of a long text, or one that can't be cut together with others."""
+        if any(token in text for token in self.own):
             return self._encode([text])[0]
-        # The first word has no blank in front.
-        cut = self.table.boundary.search(text)
-        if not cut:
-            return self._encode([text])[0]
-        first = text[: cut.start()]
-        rest = [b"".join(entries) for entries in self.table.rows(text[cut.end() :])]
-        return (self._encode_letters if LETTERS.fullmatch(first) else self._encode)([first])[0] + b"".join(rest)
+        found, start = [], 0
+        while start < len(text):
+            cut = BOUNDARY.search(text, start + WINDOW)
+            end = cut.start() if cut else len(text)
+            first, *rest = BOUNDARY.split(text[start:end])
+            found += self._encode([first]) + self._found(rest)
+            start = end
+        return b"".join(found)
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Words that the texts share are looked up once."""
+        if not self.apart:
+            return self._encode(texts.to_pylist())
+        texts = texts.cast(pa.string())
+        alone = pc.or_(pc.match_substring_regex(texts, self.alone), pc.greater(pc.binary_length(texts), WINDOW))
+        shared = pc.if_else(alone, "", texts)
+        cut = pc.replace_substring(pc.replace_substring(shared, " ", CUT), "\n", f"{CUT}\n")
+        wide = pc.match_substring_regex(shared, WIDE)
+        if pc.any(wide).as_py():
+            spaced = pc.if_else(wide, shared, "")
+            for space, mark in ((" ", CUT), ("\n", f"{CUT}\n")):
+                spaced = pc.replace_substring_regex(spaced, f"{space}([^{SPACE}])", rf"{mark}\1")
+            cut = pc.if_else(wide, spaced, cut)
+        # With a line break in front, the first word is one like those of other lines.
+        chunks = pc.split_pattern(pc.binary_join_element_wise("\n", cut, ""), CUT)
+        words = chunks.flatten().dictionary_encode()
+        ids = pa.array(self._found(words.dictionary.to_numpy(False).tolist()), pa.large_binary()).take(words.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[chunks.offsets.to_numpy()].tolist()
+        data = memoryview(data)
+        found = [bytes(data[start + len(self.line) : end]) for start, end in zip(ends, ends[1:])]
+        for at in np.flatnonzero(alone.to_numpy(False)).tolist():
+            found[at] = self._encode_alone(texts[at].as_py())
+        return found
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of texts of about SLICE bytes each."""
+    runs = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
+    return (texts.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
 def store_of(path: str) -> tuple[fs.FileSystem, str]:
@@ -187,10 +246,11 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
             if target is None and batch.num_rows:
                 target = SequenceFile(path, encoder.kind)
             counts = []
-            for text in batch.column("text"):
-                ids = np.frombuffer(encoder.encode(text.as_py()) + end, encoder.kind)
-                target.add(ids)
-                counts.append(len(ids))
+            for texts in slices(batch.column("text")):
+                for coded in encoder.encode_all(texts):
+                    ids = np.frombuffer(coded + end, encoder.kind)
+                    target.add(ids)
+                    counts.append(len(ids))
             ends = first + np.cumsum(counts, dtype=np.int64)
             yield pa.record_batch(
                 [pa.array([part] * len(counts), pa.int32()), pa.array([path] * len(counts), pa.string()), batch.column("doc_id"),

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from corpus import docs, odd_texts
@@ -42,6 +43,31 @@ def test_byte_level_ids_are_the_library_s():
         assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_of_one_batch_get_the_library_s_ids():
+    library = Tokenizer.from_file(BYTES)
+    with open(BYTES, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    # Made up for this test: white space in runs, end marks inside a text, and texts beyond one window.
+    draw = random.Random(7)
+    parts = ["a", "Word", "12", ".", "...", "?!", "'s", "é", "世", " ", " ", "\n", "\n", "\t", "\r\n", "\u3000", "\x1c", "\x85"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 15))) for _ in range(5000)]
+    texts += ["a  <|endoftext|>\n\n<|endoftext|> b", "end.  \n a word\nx " * 90_000, "x" * 5000 + "." * 5000]
+    expected = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+    for kind in (pa.string(), pa.large_string()):
+        found = [ids for part in token_files.slices(pa.array(texts, kind)) for ids in encoder.encode_all(part)]
+        assert [np.frombuffer(ids, encoder.kind).tolist() for ids in found] == expected
+
+
+def test_each_word_is_encoded_once_whatever_stands_around_it():
+    with open(BYTES, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    words = [f"{a}{b}on" for a in "bcdfg" for b in "aeiou"]
+    for first in words:
+        encoder.encode("\n".join(f"{first}.\n{second}, {first}; {second}!" for second in words))
+    # Behind a blank and at the start of a line.
+    assert len(encoder.table.entries) <= 2 * len(words)
+
+
 def test_pieces_keep_rows_and_columns(spark):
     found = pieces.encode_and_decode(docs(spark, odd_texts(), ids="x", decoded=3, _entry=1), PIECES).collect()
     assert [r.decoded for r in sorted(found, key=lambda r: r.doc_id)] == [t or "" for t in odd_texts()]
